@@ -4,14 +4,14 @@ import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions import rolling
 from barloom.functions.scalar import bands, price_ranges
 from barloom.operators.bars import clean_bars
 from barloom.operators.selection import drop_incomplete, filter_period
-from barloom.operators.series import with_series_columns
+from barloom.operators.series import spread, with_series_columns
 from barloom.operators.smoothing import (
     MACD_COLUMNS,
     STANDARD_SPANS,
@@ -44,24 +44,32 @@ def panel_bars(store: DataFrame, start: dt.date = PANEL_START) -> DataFrame:
     return clean_bars(filter_period(store, start))
 
 
-def with_bollinger_bands(
-    bars: DataFrame, period: int = BAND_PERIOD, width: float = BAND_WIDTH, population: bool = False
-) -> DataFrame:
-    """Add ``sma_<period>``, ``volatility_<period>``, ``bb_upper`` and ``bb_lower`` of the close."""
+def _moving_moments(period: int, population: bool = False) -> dict[str, Column]:
     series = rolling.daily_series()
-    moments = {
+    return {
         f"sma_{period}": rolling.sma("close", series, period),
         f"volatility_{period}": rolling.volatility("close", series, period, population),
     }
-    upper, lower = bands(*moments, width)
-    return bars.withColumns(moments).withColumns({"bb_upper": upper, "bb_lower": lower})
+
+
+def _bands(period: int, width: float) -> dict[str, Column]:
+    upper, lower = bands(f"sma_{period}", f"volatility_{period}", width)
+    return {"bb_upper": upper, "bb_lower": lower}
+
+
+def with_bollinger_bands(
+    bars: DataFrame, period: int = BAND_PERIOD, width: float = BAND_WIDTH, population: bool = False
+) -> DataFrame:
+    """Add ``sma_<period>``, ``volatility_<period>``, ``bb_upper`` and ``bb_lower`` of the close."""
+    moments = spread(bars, "symbol").withColumns(_moving_moments(period, population))
+    return moments.withColumns(_bands(period, width))
 
 
 def rolling_statistics(bars: DataFrame, period: int = BAND_PERIOD) -> DataFrame:
     """A one-deviation band around the moving average, and daily returns with their volatility."""
     series = rolling.daily_series()
-    returns = bars.withColumn("daily_return", rolling.daily_return("close", series))
-    return with_bollinger_bands(returns, period, width=1).select(
+    banded = with_bollinger_bands(bars, period, width=1)
+    return banded.withColumn("daily_return", rolling.daily_return("close", series)).select(
         *KEYS,
         F.col(f"sma_{period}").alias("rolling_mean"),
         F.col("bb_upper").alias("band_upper"),
@@ -73,17 +81,18 @@ def rolling_statistics(bars: DataFrame, period: int = BAND_PERIOD) -> DataFrame:
 
 def _with_window_indicators(bars: DataFrame) -> DataFrame:
     series = rolling.daily_series()
-    return with_bollinger_bands(bars).withColumns(
+    windowed = bars.withColumns(
         {
+            **_moving_moments(BAND_PERIOD),
             "rsi_14": rolling.rsi("close", series, MOMENTUM_PERIOD),
             "atr_14": rolling.atr("high", "low", "close", series, MOMENTUM_PERIOD),
             "obv": rolling.obv("close", "volume", series),
             **rolling.lags("close", series, CLOSE_LAGS),
             **rolling.lags("volume", series, VOLUME_LAGS),
             "daily_return": rolling.daily_return("close", series),
-            **price_ranges(),
         }
     )
+    return windowed.withColumns(_bands(BAND_PERIOD, BAND_WIDTH) | price_ranges())
 
 
 def indicator_panel(bars: DataFrame, columns: Sequence[str] = PANEL_NUMBERS) -> DataFrame:
@@ -92,7 +101,7 @@ def indicator_panel(bars: DataFrame, columns: Sequence[str] = PANEL_NUMBERS) ->
     Spark cannot prune columns across the Python step for MACD, so name the ``columns`` that are
     needed. Without a MACD column that step is left out.
     """
-    panel = _with_window_indicators(bars)
+    panel = _with_window_indicators(spread(bars, "symbol"))
     others = [name for name in columns if name not in MACD_COLUMNS]
     if len(others) < len(columns):
         panel = with_macd(panel.select(*KEYS, *dict.fromkeys([*others, "close"])))
@@ -107,13 +116,14 @@ def changed_panel_rows(bars: DataFrame, panel: DataFrame) -> DataFrame:
     """
     held = panel.select(*KEYS, F.struct(*BAR_VALUES).alias("held"))
     differs = ~F.struct(*BAR_VALUES).eqNullSafe(F.col("held"))
-    first_change = F.min(F.when(differs, F.col("date"))).over(rolling.whole(rolling.daily_series()))
+    changed_day = F.when(F.col("differs"), F.col("date"))
+    first_change = F.min(changed_day).over(rolling.whole(rolling.daily_series()))
     affected = (
-        bars.join(held, list(KEYS), "left")
+        spread(bars.join(held, list(KEYS), "left").withColumn("differs", differs), "symbol")
         .select(*DAILY_BARS.names, first_change.alias("first_change"))
         .where(F.col("first_change").isNotNull())
     )
-    rebuilt = indicator_panel(affected, (*PANEL_NUMBERS, "first_change"))
+    rebuilt = with_macd(_with_window_indicators(affected))
     return rebuilt.where(F.col("date") >= F.col("first_change")).select(PANEL.names)
 
 
@@ -142,9 +152,9 @@ def extend_panel(tail: DataFrame, bars: DataFrame) -> DataFrame:
     carried = [F.col(name).alias(f"carried_{name}") for name in ("date", "obv", *averages)]
     is_new = F.col("carried_date").isNull()
     is_later = F.col("date") > F.max("carried_date").over(rolling.whole(series))
+    both = tail.select(*DAILY_BARS.names, *carried).unionByName(bars, allowMissingColumns=True)
     rows = (
-        tail.select(*DAILY_BARS.names, *carried)
-        .unionByName(bars, allowMissingColumns=True)
+        spread(both, "symbol")
         .withColumn("in_order", ~is_new | F.coalesce(is_later, F.lit(True)))
         .where("in_order")
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.operators.quantiles import QUARTILES, exact_quantiles, long_values
+from barloom.operators.columns import long_values, per_column
+from barloom.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
 from barloom.operators.ranking import with_place
 from barloom.schemas import DOUBLE, INT, STRING, struct_of
 from barloom.sources.tables import literal_table
@@ -13,8 +14,7 @@ from barloom.sources.tables import literal_table
 QUARTILE_NAMES = ("q25", "q50", "q75")
 WHISKER_REACH = 1.5
 
-_COLUMN_NAMES = struct_of(slot=INT, column_name=STRING)
-_COLUMN_QUARTILES = struct_of(_COLUMN_NAMES, **dict.fromkeys(QUARTILE_NAMES, DOUBLE))
+_COLUMN_QUARTILES = struct_of(slot=INT, column_name=STRING, **dict.fromkeys(QUARTILE_NAMES, DOUBLE))
 
 
 def _moments(column: str) -> list[Column]:
@@ -42,26 +42,16 @@ def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``rows`` is read several times, so it should be a stored table.
     """
-    moments = long_values(rows, columns).groupBy("slot").agg(*_moments("value"))
-    described = _quartile_table(rows, columns).join(moments, "slot", "left").fillna(0, "n")
+    moments = per_column(rows, columns, *_moments("value"))
+    described = moments.join(_quartile_table(rows, columns), "column_name")
     return described.select("column_name", "n", "mean", "std", "min", *QUARTILE_NAMES, "max")
 
 
-def sketch_accuracy(rank_error: float) -> int:
-    """The accuracy that keeps a quantile sketch within ``rank_error``, with room for merging."""
-    return round(2 / rank_error)
-
-
-def approx_describe(
-    rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001
-) -> DataFrame:
-    """Count, mean and extremes per column in one pass, with quartiles of bounded rank error."""
-    sketch = F.percentile_approx("value", list(QUARTILES), sketch_accuracy(rank_error))
-    moments = long_values(rows, columns).groupBy("slot").agg(*_moments("value"), sketch.alias("q"))
-    names = literal_table(rows.sparkSession, enumerate(columns), _COLUMN_NAMES)
+def approx_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count, mean and extremes per column in one pass, with quartiles within 0.1% of their rank."""
+    sketched = per_column(rows, columns, *_moments("value"), sketch_quantiles(QUARTILES).alias("q"))
     quartiles = [F.col("q")[index].alias(name) for index, name in enumerate(QUARTILE_NAMES)]
-    described = names.join(moments, "slot", "left").fillna(0, "n")
-    return described.select("column_name", "n", "mean", "min", *quartiles, "max")
+    return sketched.select("column_name", "n", "mean", "min", *quartiles, "max")
 
 
 def box_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.scalar import ColumnOrName
 from barloom.schemas import INT, LONG, struct_of
-from barloom.sources import storage
+from barloom.sources.storage import checkpointed
 from barloom.sources.tables import literal_table
 
 
@@ -18,9 +18,8 @@ def sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     The cuts come from a sample, so the result is checkpointed: a task that is run again must
     find the same rows in its block.
     """
-    storage.shared_folder(rows.sparkSession)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn("block", F.spark_partition_id()).checkpoint()
+    return checkpointed(ordered.withColumn("block", F.spark_partition_id()))
 
 
 def with_place(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
@@ -29,7 +28,9 @@ def with_place(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "plac
     Each block numbers its own rows and is shifted by the sizes of the blocks before it. Only
     those sizes, one per partition, are collected and broadcast.
     """
-    blocks = sorted_blocks(rows, order).withColumn("row_id", F.monotonically_increasing_id())
+    # Sampling for the cuts would otherwise compute the rows a second time.
+    blocks = sorted_blocks(checkpointed(rows), order)
+    blocks = blocks.withColumn("row_id", F.monotonically_increasing_id())
     sizes = sorted(blocks.groupBy("block").agg(F.count("*"), F.min("row_id")).collect())
     first_places = accumulate((size for _, size, _ in sizes), initial=1)
     shifts = literal_table(

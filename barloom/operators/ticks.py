@@ -55,7 +55,7 @@ def tick_indicators(trades: DataFrame) -> DataFrame:
     """The moving average, MACD and on-balance volume at every valid trade, across all days."""
     blocks = sorted_blocks(valid_trades(trades), ("symbol", "traded_at", "trade_id"))
     summaries = blocks.drop("trade_id", "traded_at").mapInArrow(_summarise_block, _SUMMARY)
-    openings = trades.sparkSession.sparkContext.broadcast(_opening_states(summaries.collect()))
+    openings = _opening_states(summaries.collect())
 
     def scan_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, None
@@ -63,7 +63,7 @@ def tick_indicators(trades: DataFrame) -> DataFrame:
             parts = []
             for symbol, run in symbol_runs(batch):
                 if symbol != current:
-                    current, state = symbol, openings.value.get((batch["block"][0].as_py(), symbol))
+                    current, state = symbol, openings.get((batch["block"][0].as_py(), symbol))
                 columns, state = _advance(state, run)
                 parts.append(columns)
             added = [pa.array(np.concatenate(part), from_pandas=True) for part in zip(*parts)]

@@ -49,10 +49,12 @@ def nightly_run(
 
     ledger = Ledger(spark, f"{folder}/stages")
     ledger.run_once("ingest", ingest)
-    ledger.run_once("panel", panel)
-    ledger.run_once("coverage", lambda: audit_coverage(spark, store, f"{folder}/coverage"))
-    ledger.run_once(
-        "forecasts", lambda: forecast_next_close(spark, store, networks, f"{folder}/forecasts")
+    ledger.run_each_once(
+        {
+            "panel": panel,
+            "coverage": lambda: audit_coverage(spark, store, f"{folder}/coverage"),
+            "forecasts": lambda: forecast_next_close(spark, store, networks, f"{folder}/forecasts"),
+        }
     )
     ledger.run_once("status", lambda: write_table(_status(spark, folder), f"{folder}/status"))
     return spark.read.parquet(f"{folder}/status")

@@ -2,11 +2,13 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.concurrency import run_concurrently
 from barloom.schemas import LONG, STRING, struct_of
 from barloom.sources import storage
 
@@ -34,6 +36,11 @@ class Ledger:
         storage.write_marker(self.spark, self.folder, f"{stage}.json", json.dumps(record))
         log.info("Stage %(stage)s finished with %(row_count)d rows", record)
 
+    def run_each_once(self, stages: Mapping[str, Callable[[], DataFrame]]) -> None:
+        """``run_once`` for independent stages, side by side."""
+        steps = {stage: partial(self.run_once, stage, work) for stage, work in stages.items()}
+        run_concurrently(self.spark, steps)
+
     def stages(self) -> DataFrame:
         """The finished stages and their row counts."""
         return self.spark.read.schema(STAGES).json(self.folder)

@@ -4,23 +4,21 @@ A path that ends in ``.csv`` is a CSV file or a folder of CSV parts. Any other p
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from barloom.concurrency import run_concurrently
 from barloom.errors import SchemaError
 from barloom.functions.dates import utc_day
 from barloom.functions.scalar import parse_whole_number
 from barloom.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP
 from barloom.sources import storage
 
-CONCURRENT_WRITES = 8
-
 CSV_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -93,14 +91,14 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back."""
     reader = table.sparkSession.read.schema(table.schema)
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by)
+    writer = (table.coalesce(1) if table.isLocal() else table).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static")
     if is_csv(path):
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
         return reader.options(**CSV_READ_OPTIONS, multiLine=True).csv(path).select(table.columns)
-    # Computed doubles hardly ever repeat, so building dictionaries for them is wasted work.
+    # Prices and volumes hardly ever repeat, so building dictionaries for them is wasted work.
     for field in table.schema:
-        if field.dataType == DOUBLE:
+        if field.dataType in (DOUBLE, LONG):
             writer.option(f"parquet.enable.dictionary#{field.name}", False)
     writer.parquet(path)
     return reader.parquet(path).select(table.columns)
@@ -119,9 +117,8 @@ def write_tables(
         table = tables[name]
         return write_table(table if isinstance(table, DataFrame) else table(), f"{folder}/{name}")
 
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in tables}
-    return {name.removesuffix(".csv"): job.result() for name, job in jobs.items()}
+    writes = {name.removesuffix(".csv"): partial(write, name) for name in tables}
+    return run_concurrently(spark, writes)
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -94,13 +94,10 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
 
 def _lines_of_split_files(lines: DataFrame) -> DataFrame:
     """Number lines within each block of a file, then shift them by the earlier blocks' sizes."""
-    storage.shared_folder(lines.sparkSession)
-    lines = lines.select(
-        "file_path",
-        "block",
-        F.monotonically_increasing_id().alias("id"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    ).checkpoint()
+    line = F.regexp_replace("value", r"\r\z", "").alias("line")
+    lines = storage.checkpointed(
+        lines.select("file_path", "block", F.monotonically_increasing_id().alias("id"), line)
+    )
 
     in_file = Window.partitionBy("file_path").orderBy("block")
     blocks = (
