@@ -5,8 +5,8 @@ from pyspark.sql import SparkSession
 from barloom.operators import correlation, histograms, profile, quality
 from barloom.operators.indicators import rolling_statistics
 from barloom.operators.selection import select_features
-from barloom.plans.panel import read_panel
 from barloom.schemas import PANEL_NUMBERS
+from barloom.sources.panel import read_panel
 from barloom.sources.tables import Tables, write_table, write_tables
 
 KEY_INDICATORS = ("rsi_14", "macd", "atr_14")

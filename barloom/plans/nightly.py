@@ -31,11 +31,11 @@ def nightly_run(
     The tables of a run go to ``<output>/<run date>/``. Every finished stage is recorded there in
     ``stages`` with its row count, and a restart for the same date does only what is left.
     """
-    inputs = {constituents: SYMBOLS, feed: BAR_FEED, networks: SAVED_NETWORKS}
+    read_checked(spark, constituents, SYMBOLS)
+    read_checked(spark, feed, BAR_FEED)
+    read_checked(spark, networks, SAVED_NETWORKS)
     if storage.exists(spark, store):
-        inputs[store] = BAR_STORE
-    for path, schema in inputs.items():
-        read_checked(spark, path, schema)
+        read_checked(spark, store, BAR_STORE)
 
     folder = f"{output}/{run_date.isoformat()}"
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from barloom.operators import quality
 from barloom.operators.bars import clean_bars
 from barloom.operators.selection import filter_universe, finite_numbers
-from barloom.schemas import BAR_STORE, LONG, PANEL, SYMBOLS, struct_of
+from barloom.schemas import BAR_STORE, LONG, SYMBOLS, struct_of
 from barloom.sources.bar_files import read_by_symbol, write_by_symbol
+from barloom.sources.panel import read_panel
 from barloom.sources.tables import Tables, literal_table, read_checked, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,7 @@ def audit_coverage(
     spark: SparkSession, table: str, output: str, kind: Literal["store", "panel"] = "store"
 ) -> DataFrame:
     """Write each symbol's period and missing weekdays in a bar store or an indicator panel."""
-    rows = read_table(spark, table, {"store": BAR_STORE, "panel": PANEL}[kind])
+    rows = read_panel(spark, table) if kind == "panel" else read_table(spark, table, BAR_STORE)
     return write_table(quality.coverage_report(rows), output)
 
 

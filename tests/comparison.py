@@ -1,7 +1,10 @@
 """Comparing Spark results with SQL statements and with each other, in any row order."""
 
+from functools import cache
+
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,6 +21,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+@cache
+def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
+    """The result of a statement in pandas, ordered by symbol and date. It must not be changed."""
+    return run_sql(data_dir, statement).to_pandas().sort_values(["symbol", "date"], ignore_index=True)
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:
