@@ -62,7 +62,7 @@ def bars_due(
     feed: DataFrame, universe: DataFrame, store: DataFrame, run_date: dt.date
 ) -> DataFrame:
     """The members' latest answers for the days after their last stored one, up to yesterday."""
-    answers = one_answer_per_day(filter_universe(filter_period(feed, before=run_date), universe))
+    answers = filter_universe(one_answer_per_day(filter_period(feed, before=run_date)), universe)
     last_stored = F.col("last_stored")
     return (
         answers.join(last_stored_days(store), "symbol", "left")

@@ -58,19 +58,18 @@ def latest_predictions(log: DataFrame) -> DataFrame:
     return greatest_per_key(usable, PREDICTION_KEYS, ("logged_at", "predicted"))
 
 
-def true_closes(bars: DataFrame) -> DataFrame:
-    """Per symbol and ``target_date``, the ``actual`` close and the one before it as ``naive``."""
-    return bars.where(F.col("close").isNotNull()).select(
+def with_actuals(predictions: DataFrame, bars: DataFrame) -> DataFrame:
+    """The predictions whose ``target_date`` has a close, with that close as ``actual``.
+
+    ``naive`` is the latest earlier close among ``bars``. Spark skips it unless it is used.
+    """
+    closes = bars.where(F.col("close").isNotNull()).select(
         "symbol",
         F.col("date").alias("target_date"),
         F.col("close").alias("actual"),
         F.lag("close").over(rolling.daily_series()).alias("naive"),
     )
-
-
-def scored_predictions(log: DataFrame, bars: DataFrame) -> DataFrame:
-    """The ``latest_predictions`` whose day has a close, with the columns of ``true_closes``."""
-    return latest_predictions(log).join(true_closes(bars), ["symbol", "target_date"])
+    return predictions.join(closes, ["symbol", "target_date"])
 
 
 def model_leaderboard(runs: DataFrame, metrics: DataFrame) -> DataFrame:

@@ -62,9 +62,10 @@ def box_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     quartiles = _quartile_table(rows, columns)
     value, reach = F.col("value"), WHISKER_REACH * (F.col("q75") - F.col("q25"))
     fenced = value.between(F.col("q25") - reach, F.col("q75") + reach)
+    # The broadcast table has one row per column.
     whiskers = (
         long_values(rows, columns)
-        .join(quartiles, "slot")
+        .join(F.broadcast(quartiles), "slot")
         .groupBy("slot")
         .agg(
             F.count("*").alias("n"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from barloom.functions.dates import utc_day, utc_midnight
-from barloom.functions.scalar import finite
+from barloom.functions.scalar import ColumnOrName, finite
 from barloom.schemas import DATE, KEYS
 
 
@@ -40,9 +40,12 @@ def distinct_symbols(rows: DataFrame) -> DataFrame:
 
 
 def filter_universe(rows: DataFrame, universe: DataFrame | Iterable[str]) -> DataFrame:
-    """The rows whose symbol is in a table or list. Listing a symbol twice changes nothing."""
+    """The rows whose symbol is in a table or list. Listing a symbol twice changes nothing.
+
+    Spark broadcasts the table if it is small, and otherwise splits a hot symbol's partition.
+    """
     if isinstance(universe, DataFrame):
-        return rows.join(distinct_symbols(universe), "symbol", "left_semi").select(rows.columns)
+        return rows.join(universe.select("symbol"), "symbol", "left_semi").select(rows.columns)
     return rows.where(F.col("symbol").isin(list(universe)))
 
 
@@ -65,6 +68,15 @@ def filter_period(
     return rows
 
 
+def within_days_of(rows: DataFrame, other: DataFrame, day: ColumnOrName) -> DataFrame:
+    """The rows from the first to the last ``day`` of a smaller table, before joining the two.
+
+    The two days are collected and become a filter of the scan, which a join cannot.
+    """
+    first, after = other.agg(F.min(day), F.date_add(F.max(day), 1)).first()
+    return rows.limit(0) if first is None else filter_period(rows, first, after)
+
+
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows without a null in the named columns, by default in any."""
     return rows.dropna(subset=None if columns is None else list(columns))

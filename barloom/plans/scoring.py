@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barloom.operators import attribution, metrics, saved_networks, symbol_models
 from barloom.operators.bars import clean_bars
 from barloom.operators.samples import BAR_WINDOWS
+from barloom.operators.selection import within_days_of
 from barloom.schemas import BAR_STORE, FORECAST_LOG, RUN_CONFIGS, SAVED_NETWORKS
 from barloom.sources.saliency_files import read_feature_saliency, read_time_saliency
 from barloom.sources.tables import Tables, materialize, read_table, write_table, write_tables
@@ -43,8 +44,9 @@ def forecast_next_close(spark: SparkSession, store: str, networks: str, output:
 
 def score_forecast_log(spark: SparkSession, log: str, store: str, output: str) -> DataFrame:
     """Score every run's logged predictions against the true closes, into one folder per run."""
-    bars = clean_bars(read_table(spark, store, BAR_STORE))
-    scored = metrics.scored_predictions(read_table(spark, log, FORECAST_LOG), bars)
+    logged = read_table(spark, log, FORECAST_LOG)
+    bars = clean_bars(within_days_of(read_table(spark, store, BAR_STORE), logged, "target_date"))
+    scored = metrics.with_actuals(metrics.latest_predictions(logged), bars)
     by_run = metrics.regression_metrics(scored, by=["run_id", "symbol"], count="n")
     return write_table(by_run, output, partition_by=["run_id"])
 

@@ -67,6 +67,19 @@ FROM cells LEFT JOIN run_configs USING (run_id) WHERE kind = 'gradient' GROUP BY
 """
 
 
+def combined_feature_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features drive each run's predictions, with every symbol weighing the same."""
+    by_symbol = feature_saliency(spark, data_dir).withColumnRenamed("saliency_all", "saliency")
+    per_feature = ["run_id", "feature_index", "feature"]
+    return attribution.combined_saliency(by_symbol, per_feature, "n_symbols")
+
+
+COMBINED_FEATURE_SALIENCY_SQL = f"""
+SELECT run_id, feature_index, feature, count(*) AS n_symbols, avg(saliency_all) AS saliency
+FROM ({FEATURE_SALIENCY_SQL}) GROUP BY ALL
+"""
+
+
 def temporal_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which steps of the input window drive each run's predictions, across symbols."""
     by_symbol = attribution.temporal_saliency(inputs.table(spark, data_dir, "model_tensors"))

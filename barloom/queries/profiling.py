@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import correlation, histograms, profile, quality
-from barloom.operators.selection import filter_universe
+from barloom.operators.selection import filter_universe, finite_numbers
 from barloom.plans import publish
 from barloom.plans.exploration import KEY_INDICATORS, explore_panel
 from barloom.queries import inputs, sql
-from barloom.schemas import BAR_VALUES, PANEL, PANEL_NUMBERS
+from barloom.schemas import BAR_STORE, BAR_VALUES, PANEL, PANEL_NUMBERS
 from barloom.sources.storage import fresh_folder
 from barloom.sources.tables import materialize, write_tables
 
@@ -48,6 +48,34 @@ def missing_business_days(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_BUSINESS_DAYS_SQL = f"{_WITH_MISSING_DAYS} SELECT * FROM missing"
 
 
+def trading_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's own outages: runs of missing days on which most other symbols traded."""
+    return quality.trading_day_gaps(inputs.table(spark, data_dir, "bar_store"))
+
+
+TRADING_DAY_GAPS_SQL = f"""
+{_WITH_MISSING_DAYS},
+held AS (SELECT DISTINCT symbol, date FROM store WHERE isodow(date) <= 5),
+trading_days AS (
+    SELECT date FROM held GROUP BY date
+    HAVING count(*) > (SELECT count(*) FROM missing WHERE missing.date = held.date)
+)
+SELECT m.symbol, min(m.date) AS first_missing, max(m.date) AS last_missing, count(*) AS n_days
+FROM (FROM missing SEMI JOIN trading_days USING (date)) m
+ASOF LEFT JOIN (FROM held SEMI JOIN trading_days USING (date)) h
+    ON m.symbol = h.symbol AND m.date > h.date
+GROUP BY m.symbol, h.date
+"""
+
+
+def symbol_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored symbol with its first day, last day and number of rows."""
+    return quality.symbol_periods(inputs.table(spark, data_dir, "bar_store"))
+
+
+SYMBOL_PERIODS_SQL = f"{_WITH_MISSING_DAYS} SELECT * FROM periods"
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per symbol in the store filtered to the top list, against those in the panel."""
     store, top_list = (inputs.table(spark, data_dir, name) for name in ("bar_store", "top_list"))
@@ -88,6 +116,26 @@ GROUP BY symbol
 """
 
 
+def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw store at a glance: nulls per column, and its rows, symbols, period and repeats."""
+    store = finite_numbers(inputs.table(spark, data_dir, "bar_store"))
+    return quality.dataset_summary(store).drop("column_type")
+
+
+def _summary(table: str, columns: list[str]) -> str:
+    return f"""
+SELECT unnest({columns}) AS column_name, unnest(range({len(columns)}))::INT + 1 AS position,
+    unnest([{sql.each("count(*) - count({0})", columns)}]) AS null_count,
+    count(*) AS row_count, count(DISTINCT symbol) AS symbol_count, min(date) AS first_date,
+    max(date) AS last_date, count(*) - count(DISTINCT summarised) AS duplicate_rows
+FROM {table} AS summarised"""
+
+
+STORE_SUMMARY_SQL = _summary(
+    f"(SELECT date, symbol, {sql.FINITE_PRICES}, volume FROM bar_store)", BAR_STORE.names
+)
+
+
 def approx_trade_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap daily check of the raw tape: its rows, and estimated symbols, trades and price."""
     return quality.trade_profile(inputs.table(spark, data_dir, "trades"))
@@ -100,14 +148,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report["summary"].drop("column_type")
 
 
-EXPLORATION_REPORT_SQL = f"""
-{sql.WITH_PANEL}
-SELECT unnest({PANEL.names}) AS column_name, unnest(range(1, 28))::INT AS position,
-    unnest([{sql.each("count(*) - count({0})", PANEL.names)}]) AS null_count,
-    count(*) AS row_count, count(DISTINCT symbol) AS symbol_count, min(date) AS first_date,
-    max(date) AS last_date, count(*) - count(DISTINCT panel) AS duplicate_rows
-FROM panel
-"""
+EXPLORATION_REPORT_SQL = sql.WITH_PANEL + _summary("panel", PANEL.names)
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,7 +145,7 @@ SELECT *, row_number() OVER (ORDER BY rmse NULLS LAST, run_id)::INT AS place FRO
 def best_run_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's best tuning run, compared with simply repeating the previous close."""
     log, runs = (inputs.table(spark, data_dir, name) for name in ("forecast_log", "run_configs"))
-    scored = metrics.scored_predictions(log, inputs.bars(spark, data_dir))
+    scored = metrics.with_actuals(metrics.latest_predictions(log), inputs.bars(spark, data_dir))
     return metrics.best_run_per_symbol(scored, runs)
 
 

@@ -9,9 +9,9 @@ from barloom.operators.metrics import (
     PREDICTION_KEYS,
     error_aggregates,
     latest_predictions,
-    true_closes,
+    with_actuals,
 )
-from barloom.operators.selection import filter_universe
+from barloom.operators.selection import within_days_of
 from barloom.schemas import BAR_STORE, DATE, DOUBLE, FORECAST_LOG, LONG, STRING, struct_of
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import read_table
@@ -39,12 +39,10 @@ def stream_forecast_metrics(
         touched = arrived.select(*_RUN_SYMBOL).distinct()
         earlier = counted.read().join(touched, list(_RUN_SYMBOL), "left_semi")
         current = counted.upsert(latest_predictions(earlier.unionByName(arrived)))
-        closes = true_closes(clean_bars(filter_universe(stored, current)))
-        metrics.upsert(
-            current.join(closes, ["symbol", "target_date"])
-            .groupBy(*_RUN_SYMBOL)
-            .agg(F.count("*").alias("n"), F.max("target_date").alias("last_target"), *error_aggregates())
-        )
+        bars = clean_bars(within_days_of(stored, current, "target_date"))
+        counts = (F.count("*").alias("n"), F.max("target_date").alias("last_target"))
+        scored = with_actuals(current, bars).groupBy(*_RUN_SYMBOL)
+        metrics.upsert(scored.agg(*counts, *error_aggregates()))
 
     log = arriving_files(spark, inbox, FORECAST_LOG, files_per_batch)
     run_available(f"{output}/checkpoints", metrics=log.writeStream.foreachBatch(update))

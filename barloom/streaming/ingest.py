@@ -1,11 +1,10 @@
 """Appending the provider's answers to the bar store as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.functions.dates import utc_day
 from barloom.operators.ingest import finished_bars, new_rows
-from barloom.operators.selection import filter_period
+from barloom.operators.selection import within_days_of
 from barloom.schemas import BAR_FEED
 from barloom.sources.bar_store import append_bars, open_store
 from barloom.streaming.inbox import arriving_files, run_available
@@ -21,10 +20,8 @@ def stream_ingest(
     """
 
     def append_new_days(answers: DataFrame, _batch_id: int) -> None:
-        first_day = answers.agg(utc_day(F.min("date"))).first()[0]
-        if first_day is not None:
-            stored = filter_period(open_store(spark, store), first_day)
-            append_bars(new_rows(finished_bars(answers, earliest=True), stored), store)
+        stored = within_days_of(open_store(spark, store), answers, utc_day("date"))
+        append_bars(new_rows(finished_bars(answers, earliest=True), stored), store)
 
     feed = arriving_files(spark, inbox, BAR_FEED, files_per_batch)
     run_available(checkpoint, bars=feed.writeStream.foreachBatch(append_new_days))

@@ -55,7 +55,8 @@ def _bar_store() -> list:
     holes[105][3:5] = 1.0, 90.0
     bars = [
         *random_walk("LONG", 620, "2019-10-01", seed=1),
-        *holes,
+        *holes[:200],
+        *holes[203:],
         *random_walk("GONE", 200, "1999-09-01", seed=3),
         *random_walk("OLD", 30, "1969-12-15", seed=4),
         *random_walk("LATE", 130, "2021-06-01", seed=5),
