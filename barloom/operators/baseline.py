@@ -15,7 +15,6 @@ from barloom.operators.samples import (
     WindowLayout,
     complete_rows,
     fold_of,
-    number_tests,
     sample_date_split,
 )
 from barloom.schemas import DATE, DOUBLE, KEYS, LONG, SYMBOLS, struct_of
@@ -73,7 +72,7 @@ def refit_stale_lines(samples: DataFrame, models: DataFrame) -> DataFrame:
 def _tests_with_running_lines(samples: DataFrame, test_start: dt.date) -> DataFrame:
     """Each test with the line through all samples before it, from one running aggregate."""
     earlier = rolling.before(rolling.daily_series())
-    numbered = number_tests(sample_date_split(samples, 0, test_start))
+    numbered = sample_date_split(samples, 0, test_start)
     running = numbered.select("*", *_line(lambda aggregate: aggregate.over(earlier)))
     return running.where(F.col("split") == "test")
 

@@ -60,10 +60,24 @@ def complete_rows(
 def sample_date_split(
     rows: DataFrame, look_back: int, test_start: dt.date = TEST_START
 ) -> DataFrame:
-    """Add ``split``: 'lead_in' for rows that are no sample, else 'train' or 'test' by date."""
-    is_lead_in = F.row_number().over(rolling.daily_series()) <= look_back
-    split = F.when(is_lead_in, "lead_in").when(F.col("date") < test_start, "train")
-    return rows.withColumn("split", split.otherwise("test"))
+    """Split samples by their own date, keeping the symbols that have some on both sides.
+
+    Adds ``split``, which is 'train', 'test', or 'lead_in' for rows that are no sample, and
+    ``test_no``, which counts a symbol's tests from 0.
+    """
+    series, is_early = rolling.daily_series(), F.col("date") < test_start
+    counted = rows.withColumns(
+        {
+            "row_no": F.row_number().over(series),
+            "n_early": F.count_if(is_early).over(rolling.whole(series)),
+            "n_late": F.count_if(~is_early).over(rolling.whole(series)),
+        }
+    )
+    row_no, n_early = F.col("row_no"), F.col("n_early")
+    split = F.when(row_no <= look_back, "lead_in").when(is_early, "train").otherwise("test")
+    return counted.where((n_early > look_back) & (F.col("n_late") > 0)).select(
+        *rows.columns, split.alias("split"), F.when(~is_early, row_no - n_early - 1).alias("test_no")
+    )
 
 
 def ratio_split(
@@ -96,16 +110,6 @@ def is_fitting_row() -> Column:
     return F.col("split").isin("lead_in", "train")
 
 
-def number_tests(split_rows: DataFrame) -> DataFrame:
-    """Keep the symbols that have training samples and tests, and add ``test_no`` from 0."""
-    series, is_test = rolling.daily_series(), F.col("split") == "test"
-    everywhere = rolling.whole(series)
-    has_both = F.max(is_test).over(everywhere) & F.max(F.col("split") == "train").over(everywhere)
-    test_no = F.when(is_test, F.count_if(is_test).over(rolling.so_far(series)) - 1)
-    numbered = split_rows.withColumns({"test_no": test_no, "has_both": has_both})
-    return numbered.where("has_both").drop("has_both")
-
-
 def fold_of(retrain_step: int | Column | None) -> Column:
     """The fold of a numbered test; null on other rows. Without a step there is only fold 0."""
     test_no = F.col("test_no")
@@ -114,7 +118,7 @@ def fold_of(retrain_step: int | Column | None) -> Column:
 
 def walk_forward_folds(split_rows: DataFrame, retrain_step: int = RETRAIN_STEP) -> DataFrame:
     """Per symbol and fold, the size and dates of its tests and of all the samples before them."""
-    samples = number_tests(split_rows).where(F.col("split") != "lead_in")
+    samples = split_rows.where(F.col("split") != "lead_in")
     blocks = samples.groupBy("symbol", fold_of(retrain_step).alias("fold")).agg(
         F.count("*").alias("n_test"),
         F.min("date").alias("test_start"),
@@ -135,12 +139,15 @@ def walk_forward_folds(split_rows: DataFrame, retrain_step: int = RETRAIN_STEP)
     return folds.where(F.col("fold").isNotNull())
 
 
-def eligible_symbols(universe: DataFrame, split_rows: DataFrame) -> DataFrame:
-    """For every symbol of ``universe``, its sample counts and the ``reason`` if it has too few."""
-    counts = split_rows.groupBy("symbol").agg(
-        F.count("*").alias("complete_rows"),
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"),
+def eligible_symbols(
+    universe: DataFrame, rows: DataFrame, look_back: int, test_start: dt.date = TEST_START
+) -> DataFrame:
+    """For every symbol of ``universe``, its samples among complete ``rows`` and what it lacks."""
+    n_rows, n_early = F.count("*"), F.count_if(F.col("date") < test_start)
+    counts = rows.groupBy("symbol").agg(
+        n_rows.alias("complete_rows"),
+        F.greatest(n_early - look_back, F.lit(0)).alias("n_train"),
+        F.greatest(F.least(n_rows - n_early, n_rows - look_back), F.lit(0)).alias("n_test"),
     )
     reason = (
         F.when(F.col("complete_rows") == 0, "no_complete_rows")

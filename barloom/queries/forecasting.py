@@ -12,6 +12,7 @@ from barloom.operators.backtest import BacktestConfig, backtest
 from barloom.operators.features import TEST_START
 from barloom.operators.metrics import METRICS, backtest_metrics, metrics_summary
 from barloom.operators.samples import BAR_WINDOWS, VALIDATION_SHARE, WindowLayout
+from barloom.operators.smoothing import MACD_COLUMNS
 from barloom.plans import backtests, pooled, training
 from barloom.queries import inputs, sql
 from barloom.schemas import BAR_VALUES, DATE, DOUBLE, INT, KEYS, MODEL_FEATURES, SYMBOLS, struct_of
@@ -20,6 +21,10 @@ from barloom.sources.tables import literal_table, materialize, write_table
 
 RETRAIN_STEPS = (200, 100, 50, 25)
 
+# MACD is known wherever the moving average is, so finding the complete rows can do without it.
+_NULLABLE_FEATURES = tuple(name for name in MODEL_FEATURES if name not in MACD_COLUMNS)
+_PLANNING = BacktestConfig(WindowLayout(_NULLABLE_FEATURES))
+
 _BAR_BACKTEST = BacktestConfig(layout=BAR_WINDOWS)
 _PREDICTIONS = struct_of(SYMBOLS, date=DATE, actual=DOUBLE, predicted=DOUBLE)
 
@@ -65,14 +70,10 @@ FROM scaled QUALIFY i > 60
 """
 
 
-def _split_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return BacktestConfig().split_rows(inputs.panel(spark, data_dir, MODEL_FEATURES))
-
-
 def eligible_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored symbols can be backtested, and why the others cannot."""
     store = inputs.table(spark, data_dir, "bar_store")
-    return samples.eligible_symbols(store, _split_panel(spark, data_dir))
+    return _PLANNING.eligibility(store, inputs.panel(spark, data_dir, _NULLABLE_FEATURES))
 
 
 ELIGIBLE_SYMBOLS_SQL = f"""
@@ -87,7 +88,8 @@ FROM (SELECT DISTINCT symbol FROM store) LEFT JOIN complete USING (symbol) GROUP
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's expanding training periods and 200-day test folds."""
-    return samples.walk_forward_folds(_split_panel(spark, data_dir))
+    panel = inputs.panel(spark, data_dir, _NULLABLE_FEATURES)
+    return samples.walk_forward_folds(_PLANNING.split_rows(panel))
 
 
 WALK_FORWARD_FOLDS_SQL = f"""

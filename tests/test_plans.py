@@ -39,11 +39,11 @@ def plan(capsys):
         ("map_series_isolated", 2),
         ("rsi_histogram_by_symbol", 2),
         ("make_sequences", 2),
+        ("walk_forward_folds", 2),
         ("holdout_lag1", 2),
         ("walk_forward_lag1", 2),
         ("walk_forward_ridge", 2),
         ("fill_and_label", 3),
-        ("walk_forward_folds", 3),
         ("correlation_by_symbol", 3),
         ("approx_describe", 3),
     ],
