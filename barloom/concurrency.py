@@ -19,8 +19,8 @@ def run_concurrently(
 
     The steps keep the caller's job group, tags and scheduler pool.
     """
+    # Each step is wrapped on its own, so that no two threads share one set of properties.
+    inheriting = {name: inheritable_thread_target(spark)(step) for name, step in steps.items()}
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
-        }
+        running = {name: pool.submit(step) for name, step in inheriting.items()}
     return {name: step.result() for name, step in running.items()}

@@ -85,7 +85,10 @@ def flag_gap_fillers(answers: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def revisions(feed: DataFrame, bars: DataFrame) -> DataFrame:
-    """The finished bars with a close that ``bars`` lacks or holds otherwise, and their ``outcome``."""
+    """The feed's latest finished bars with a close that differ from ``bars``.
+
+    Their ``outcome`` is 'inserted' for a day that ``bars`` lacks, and otherwise 'updated'.
+    """
     held = bars.select(*KEYS, F.struct(*BAR_VALUES).alias("held"))
     outcome = F.when(F.col("held").isNull(), "inserted").otherwise("updated")
     return (

@@ -40,7 +40,7 @@ def regression_metrics(
 
 
 def backtest_metrics(predictions: DataFrame, by: Sequence[str] = ("symbol",)) -> DataFrame:
-    """``regression_metrics`` of walk-forward predictions, with the number of folds as ``n_fits``."""
+    """``regression_metrics`` of walk-forward predictions, with ``n_fits`` counting the folds."""
     counts = (F.count("*").alias("n_test"), (F.max("fold") + 1).alias("n_fits"))
     return predictions.groupBy(*by).agg(*counts, *error_aggregates())
 

@@ -75,9 +75,9 @@ def sample_date_split(
     )
     row_no, n_early = F.col("row_no"), F.col("n_early")
     split = F.when(row_no <= look_back, "lead_in").when(is_early, "train").otherwise("test")
-    return counted.where((n_early > look_back) & (F.col("n_late") > 0)).select(
-        *rows.columns, split.alias("split"), F.when(~is_early, row_no - n_early - 1).alias("test_no")
-    )
+    test_no = F.when(~is_early, row_no - n_early - 1)
+    on_both_sides = counted.where((n_early > look_back) & (F.col("n_late") > 0))
+    return on_both_sides.select(*rows.columns, split.alias("split"), test_no.alias("test_no"))
 
 
 def ratio_split(
@@ -161,7 +161,7 @@ def eligible_symbols(
 def make_sequences(
     rows: DataFrame, layout: WindowLayout = BAR_WINDOWS, horizon: int = 1
 ) -> DataFrame:
-    """One row per sample: its window ``x``, oldest row first, and the next ``horizon`` targets ``y``.
+    """One row per sample: its window ``x``, oldest row first, and ``horizon`` targets ``y``.
 
     A sample bears the date of its last target. ``rows`` must be complete.
     """
@@ -201,7 +201,7 @@ def flat_samples(split_rows: DataFrame, layout: WindowLayout = BAR_WINDOWS) -> D
 
 
 def scale_by_fitting_rows(split_rows: DataFrame, layout: WindowLayout) -> DataFrame:
-    """Min-max scale each symbol's features by its fitting rows, within the series' own partition."""
+    """Min-max scale each symbol's features by its fitting rows. A window saves a join here."""
     everywhere = rolling.whole(rolling.daily_series())
     extremes = symbol_extremes(layout.features, where=is_fitting_row())
     return (

@@ -103,7 +103,7 @@ def hidden_activations(evaluations: DataFrame) -> DataFrame:
 
 
 def readiness(bars: DataFrame, networks: DataFrame, min_rows: int) -> DataFrame:
-    """Per symbol its latest complete bar and a ``status``: 'ok', or the first thing that it lacks."""
+    """Per symbol its latest complete bar and a ``status``: 'ok', or the first thing it lacks."""
     is_complete = reduce(and_, (F.col(name).isNotNull() for name in BAR_VALUES))
     day = F.when(is_complete, F.col("date"))
     histories = bars.groupBy("symbol").agg(

@@ -30,8 +30,8 @@ def float_matrix(rows: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.nd
 def symbol_runs(batch: pa.RecordBatch) -> list[tuple[str, pa.RecordBatch]]:
     """The consecutive rows of each symbol in a sorted batch, without copying them."""
     runs = pc.run_end_encode(batch["symbol"])
-    bounds = pairwise([0, *runs.run_ends.to_pylist()])
-    return [(symbol, batch[start:end]) for symbol, (start, end) in zip(runs.values.to_pylist(), bounds)]
+    parts = [batch[start:end] for start, end in pairwise([0, *runs.run_ends.to_pylist()])]
+    return list(zip(runs.values.to_pylist(), parts, strict=True))
 
 
 def describe_error(error: Exception) -> str:
@@ -45,7 +45,8 @@ def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
     Stating the number of partitions keeps adaptive execution from merging them.
     """
     spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    configured = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = tasks_per_core * spark.sparkContext.defaultParallelism
     return rows.repartition(max(configured, wanted), *keys)
 

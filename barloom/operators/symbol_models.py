@@ -60,7 +60,8 @@ def train(
     """Fit on every sample among consecutive rows."""
     scaled = scaler.scale(rows)
     windows = sliding_windows(scaled[:-1], layout.look_back)
-    return ScaledModel(scaler, forecaster.fit(windows, scaled[layout.look_back :, layout.target_index]))
+    targets = scaled[layout.look_back :, layout.target_index]
+    return ScaledModel(scaler, forecaster.fit(windows, targets))
 
 
 def _predict(
@@ -144,12 +145,11 @@ def evaluate_models(
     layout: WindowLayout,
     scopes: tuple[str, ...] = ("all",),
 ) -> DataFrame:
-    """One row of ``EVALUATIONS`` per symbol with a model and held-out samples. Nothing is fitted."""
-    is_held_out = ~is_fitting_row()
-    feeds_held_out = F.lead(is_held_out, layout.look_back).over(rolling.daily_series())
-    is_near_end = F.lead("date", layout.look_back).over(rolling.daily_series()).isNull()
-    has_tests = F.max(F.col("split") == "test").over(rolling.whole(rolling.daily_series()))
-    needed = split_rows.withColumn("needed", has_tests & (feeds_held_out | is_near_end))
+    """One row of ``EVALUATIONS`` per symbol with a model and tests. Nothing is fitted."""
+    series = rolling.daily_series()
+    next_window_is_held_out = F.lead(~is_fitting_row(), layout.look_back, True).over(series)
+    has_tests = F.max(F.col("split") == "test").over(rolling.whole(series))
+    needed = split_rows.withColumn("needed", has_tests & next_window_is_held_out)
     return _apply_models(
         needed.where("needed").select(*KEYS, "split", *layout.features),
         models,
@@ -186,7 +186,8 @@ def saliency_by_feature(outcomes: DataFrame, layout: WindowLayout, scope: str) -
     """The mean absolute gradient per symbol and ``feature``."""
     gradients = tensors_of(outcomes, scope).where(F.col("kind") == "gradient")
     profile = tensor_profile(gradients, ["symbol", "channel"], "saliency")
-    return profile.select("symbol", name_at(layout.features, "channel").alias("feature"), "saliency")
+    feature = name_at(layout.features, "channel").alias("feature")
+    return profile.select("symbol", feature, "saliency")
 
 
 def saliency_by_step(outcomes: DataFrame, scope: str) -> DataFrame:

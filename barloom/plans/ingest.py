@@ -33,7 +33,8 @@ def ingest_daily_bars(
     """
     members = distinct_symbols(read_checked(spark, constituents, SYMBOLS))
     answers = read_table(spark, feed, BAR_FEED)
-    append_bars(ingest.bars_due(answers, members, open_store(spark, store), run_date), store, run_date)
+    due = ingest.bars_due(answers, members, open_store(spark, store), run_date)
+    append_bars(due, store, run_date)
 
     is_new = F.col("run_date").eqNullSafe(F.lit(run_date)).alias("is_new")
     stored = finite_numbers(open_store(spark, store)).select(*BAR_STORE.names, is_new)

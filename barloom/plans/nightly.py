@@ -15,6 +15,15 @@ from barloom.sources.ledger import Ledger
 from barloom.sources.tables import read_checked, read_table, write_table
 
 STATUS_INDICATORS = ("close", "sma_20", "rsi_14", "macd")
+STATUS_COLUMNS = (
+    "symbol",
+    "rows_added",
+    "end_date",
+    "missing_days",
+    *STATUS_INDICATORS,
+    "status",
+    "predicted",
+)
 
 
 def nightly_run(
@@ -73,7 +82,5 @@ def _status(spark: SparkSession, folder: str) -> DataFrame:
         .join(latest, "symbol", "left")
         .join(forecasts, "symbol", "left")
         .fillna(0, "rows_added")
-        .select(
-            "symbol", "rows_added", "end_date", "missing_days", *STATUS_INDICATORS, "status", "predicted"
-        )
+        .select(*STATUS_COLUMNS)
     )

@@ -22,7 +22,8 @@ _ROW_COUNTS = struct_of(rows_before=LONG, rows_after=LONG)
 def filter_top_symbols(spark: SparkSession, store: str, symbol_list: str, output: str) -> Tables:
     """Publish the store's rows of the listed symbols as ``bars.csv``, and report the row counts."""
     stored = read_table(spark, store, BAR_STORE)
-    kept, counted = filter_universe(stored, read_checked(spark, symbol_list, SYMBOLS)), Observation()
+    kept = filter_universe(stored, read_checked(spark, symbol_list, SYMBOLS))
+    counted = Observation()
     observed = finite_numbers(kept).observe(counted, F.count("*").alias("rows"))
     bars = write_table(observed, f"{output}/bars.csv")
 

@@ -51,7 +51,9 @@ def score_forecast_log(spark: SparkSession, log: str, store: str, output: str) -
     return write_table(by_run, output, partition_by=["run_id"])
 
 
-def publish_leaderboard(spark: SparkSession, runs: str, log: str, store: str, output: str) -> Tables:
+def publish_leaderboard(
+    spark: SparkSession, runs: str, log: str, store: str, output: str
+) -> Tables:
     """Write the ``metrics`` of all tuning runs, and rank the runs in ``leaderboard.csv``."""
     configs = read_table(spark, runs, RUN_CONFIGS)
     by_run = score_forecast_log(spark, log, store, f"{output}/metrics")
@@ -80,7 +82,8 @@ def compare_saliency(spark: SparkSession, folder: str, output: str) -> Tables:
     """
     by_run = materialize(attribution.saliency_by_run(read_feature_saliency(spark, folder)))
     comparison = attribution.compare_saliency(by_run)
-    run, feature = ("model_type", "hyperparam_set", "folder"), ("feature_rank", "feature", "overall")
+    run = ("model_type", "hyperparam_set", "folder")
+    feature = ("feature_rank", "feature", "overall")
     tables = {
         "summary": attribution.side_by_side(by_run, run, "feature", "saliency"),
         "comparison": comparison,

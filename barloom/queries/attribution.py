@@ -42,7 +42,8 @@ _WITH_FOLDER_SALIENCY = f"""{_WITH_FILE_LINES},
 by_file AS (
     SELECT folder, file_path, feature, avg(try_cast(cell AS DOUBLE)) AS saliency
     FROM (
-        SELECT *, unnest(string_split(header, ',')) AS feature, unnest(string_split(line, ',')) AS cell
+        SELECT *, unnest(string_split(header, ',')) AS feature,
+            unnest(string_split(line, ',')) AS cell
         FROM lines
         WHERE NOT is_temporal AND len(string_split(header, ',')) = len(string_split(line, ','))
     )
@@ -55,7 +56,7 @@ by_folder AS (
 
 def feature_saliency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dumped input gradients, reduced to one saliency per run, symbol and feature."""
-    tensors, runs = (inputs.table(spark, data_dir, name) for name in ("model_tensors", "run_configs"))
+    tensors, runs = inputs.tables(spark, data_dir, "model_tensors", "run_configs")
     return attribution.feature_saliency(tensors, runs)
 
 

@@ -47,7 +47,8 @@ def refresh_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_INDICATOR_PANEL_SQL = f"""
-{sql.WITH_BARS}, {sql.FEED}, {sql.BACKFILLED}, {sql.panel_of("(FROM bars UNION ALL FROM backfilled)")}
+{sql.WITH_BARS}, {sql.FEED}, {sql.BACKFILLED},
+{sql.panel_of("(FROM bars UNION ALL FROM backfilled)")}
 SELECT panel.*, backfilled.symbol IS NOT NULL AS is_new
 FROM panel LEFT JOIN backfilled USING (symbol, date)
 """

@@ -25,9 +25,9 @@ CLEAN_BARS_SQL = f"{sql.WITH_BARS} SELECT * FROM bars"
 def load_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the index members and the top list as CSV, and merge those into one symbol list."""
     folder = fresh_folder(spark, "universe")
-    names = ("constituents", "top_list")
-    write_tables(spark, folder, {f"{name}.csv": inputs.table(spark, data_dir, name) for name in names})
-    return read_universe(spark, *(f"{folder}/{name}.csv" for name in names))
+    members, top_list = inputs.tables(spark, data_dir, "constituents", "top_list")
+    write_tables(spark, folder, {"constituents.csv": members, "top_list.csv": top_list})
+    return read_universe(spark, f"{folder}/constituents.csv", f"{folder}/top_list.csv")
 
 
 LOAD_UNIVERSE_SQL = r"""
@@ -44,7 +44,7 @@ WHERE symbol <> ''
 
 def ingest_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days to fetch for each index member, given what the store already holds."""
-    members, store = (inputs.table(spark, data_dir, name) for name in ("constituents", "bar_store"))
+    members, store = inputs.tables(spark, data_dir, "constituents", "bar_store")
     return ingest.ingest_ranges(members, store, RUN_DATE)
 
 
@@ -97,9 +97,11 @@ FROM backfilled b
 
 def merge_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean bars after the provider's revisions, each with what the merge did to it."""
-    feed, store = (inputs.path(data_dir, name) for name in ("bar_feed", "bar_store"))
+    feed, store = inputs.paths(data_dir, "bar_feed", "bar_store")
     folder = fresh_folder(spark, "revised-bars")
-    merged = ingest_jobs.merge_revised_bars(spark, feed, store, f"{folder}/bars", f"{folder}/report")
+    merged = ingest_jobs.merge_revised_bars(
+        spark, feed, store, f"{folder}/bars", f"{folder}/report"
+    )
     return merged["bars"]
 
 
@@ -124,7 +126,8 @@ def load_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_jobs.load_bar_files(spark, folder, fresh_folder(spark, "loaded-bars"))["bars"]
 
 
-_READABLE = f"(regexp_full_match({{0}}, {sql.DECIMAL}) OR lower({{0}}) IN ('', 'nan', 'inf', '-inf'))"
+_READABLE = f"""(regexp_full_match({{0}}, {sql.DECIMAL})
+    OR lower({{0}}) IN ('', 'nan', 'inf', '-inf'))"""
 _CELL = "coalesce(trim(fields[list_position(names, '{0}')], ' '), '') AS {0}"
 _DATE_TEXT = r"'\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d[+-]\d\d:\d\d)?'"
 
@@ -143,7 +146,8 @@ cells AS (
 ),
 typed AS (
     SELECT file_path, symbol,
-        if(len(date) = 10, try_cast(date AS DATE), {sql.day("try_cast(date AS TIMESTAMPTZ)")}) AS date,
+        if(len(date) = 10, try_cast(date AS DATE),
+            {sql.day("try_cast(date AS TIMESTAMPTZ)")}) AS date,
         {sql.each("try_cast({0} AS DOUBLE) AS {0}", PRICES)}, try_cast(volume AS BIGINT) AS volume
     FROM cells
     WHERE symbol <> '' AND regexp_full_match(date, {_DATE_TEXT})
@@ -165,7 +169,8 @@ SELECT download_id, ticker AS symbol, date,
     {sql.each("max(amount) FILTER (lower(field) = '{0}') AS {0}", PRICES)},
     try_cast(trunc(max(amount) FILTER (field = 'Volume')) AS BIGINT) AS volume
 FROM (SELECT download_id, date, unnest(cells, recursive := true) FROM wide_downloads)
-WHERE field IN ('Open', 'High', 'Low', 'Close', 'Volume') AND ticker IS NOT NULL AND isfinite(amount)
+WHERE field IN ('Open', 'High', 'Low', 'Close', 'Volume')
+    AND ticker IS NOT NULL AND isfinite(amount)
 GROUP BY ALL
 """
 
@@ -181,7 +186,7 @@ DAILY_BARS_FROM_TRADES_SQL = f"WITH {sql.VALID_TRADES}, {sql.trade_bars('valid')
 
 def union_bar_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the store and the feed, matched by column name and tagged with their origin."""
-    store, feed = (inputs.table(spark, data_dir, name) for name in ("bar_store", "bar_feed"))
+    store, feed = inputs.tables(spark, data_dir, "bar_store", "bar_feed")
     return finite_numbers(union_tagged({"store": store, "feed": feed}))
 
 
@@ -198,7 +203,7 @@ FROM (
 
 def filter_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows of the top list's symbols, as read back from the published CSV."""
-    store, top_list = (inputs.path(data_dir, name) for name in ("bar_store", "top_list"))
+    store, top_list = inputs.paths(data_dir, "bar_store", "top_list")
     return publish.filter_top_symbols(spark, store, top_list, fresh_folder(spark, "top"))["bars"]
 
 

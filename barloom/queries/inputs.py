@@ -36,11 +36,21 @@ def path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def paths(data_dir: str, *names: str) -> list[str]:
+    """Where several tables lie."""
+    return [path(data_dir, name) for name in names]
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, with its declared schema."""
     return read_table(spark, path(data_dir, name), TABLE_SCHEMAS[name])
 
 
+def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, with their declared schemas."""
+    return [table(spark, data_dir, name) for name in names]
+
+
 def bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean bar per stored symbol and day."""
     return clean_bars(table(spark, data_dir, "bar_store"))

@@ -28,7 +28,8 @@ NIGHTLY_RUN_SQL = f"""
 WITH extended AS MATERIALIZED ({INGEST_DAILY_BARS_SQL})
 FROM (
     WITH bar_store AS (FROM extended)
-    SELECT symbol, rows_added, end_date, missing_days, close, sma_20, rsi_14, macd, status, predicted
+    SELECT symbol, rows_added, end_date, missing_days, close, sma_20, rsi_14, macd,
+        status, predicted
     FROM (SELECT symbol, count(*) FILTER (is_new) AS rows_added FROM extended GROUP BY symbol)
     JOIN ({COVERAGE_REPORT_SQL}) USING (symbol)
     JOIN ({FORECAST_NEXT_CLOSE_SQL}) USING (symbol)

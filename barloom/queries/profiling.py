@@ -78,7 +78,7 @@ SYMBOL_PERIODS_SQL = f"{_WITH_MISSING_DAYS} SELECT * FROM periods"
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per symbol in the store filtered to the top list, against those in the panel."""
-    store, top_list = (inputs.table(spark, data_dir, name) for name in ("bar_store", "top_list"))
+    store, top_list = inputs.tables(spark, data_dir, "bar_store", "top_list")
     folder = fresh_folder(spark, "reconciliation")
     tables = {
         "filtered": filter_universe(store, top_list),
@@ -167,7 +167,7 @@ FROM names LEFT JOIN cells USING (column_name) GROUP BY column_name
 
 
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-pass profile of every numeric panel column, with quartiles within 0.1% of their rank."""
+    """Every numeric panel column in one pass, with quartiles within 0.1% of their rank."""
     return profile.approx_describe(inputs.panel(spark, data_dir), PANEL_NUMBERS)
 
 

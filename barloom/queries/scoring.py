@@ -9,10 +9,6 @@ from barloom.sources.storage import fresh_folder
 from barloom.sources.tables import write_table
 
 
-def _store_and_networks(data_dir: str) -> tuple[str, str]:
-    return inputs.path(data_dir, "bar_store"), inputs.path(data_dir, "saved_models")
-
-
 def _evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     networks = inputs.table(spark, data_dir, "saved_models")
     return saved_networks.evaluate_networks(inputs.bars(spark, data_dir), networks)
@@ -62,8 +58,9 @@ _WITH_TEST_STATES = _with_hidden_states("i < n AND i - 60 >= (n - 60) * 8 // 10"
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of each symbol's saved network on the latest fifth of its samples."""
+    store, networks = inputs.paths(data_dir, "bar_store", "saved_models")
     folder = fresh_folder(spark, "network-scores")
-    return scoring.score_saved_networks(spark, *_store_and_networks(data_dir), folder)["metrics"]
+    return scoring.score_saved_networks(spark, store, networks, folder)["metrics"]
 
 
 SCORE_SAVED_MODELS_SQL = f"""
@@ -99,8 +96,8 @@ WHERE step > 0 GROUP BY ALL
 
 def forecast_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored symbol's next close by its saved network, or why that is impossible."""
-    folder = fresh_folder(spark, "forecasts")
-    return scoring.forecast_next_close(spark, *_store_and_networks(data_dir), folder)
+    store, networks = inputs.paths(data_dir, "bar_store", "saved_models")
+    return scoring.forecast_next_close(spark, store, networks, fresh_folder(spark, "forecasts"))
 
 
 FORECAST_NEXT_CLOSE_SQL = f"""
@@ -117,18 +114,19 @@ LEFT JOIN (FROM complete WHERE i = n) USING (symbol) LEFT JOIN outputs USING (sy
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of every tuning run's logged predictions against the true closes, per symbol."""
-    log, store = (inputs.path(data_dir, name) for name in ("forecast_log", "bar_store"))
+    log, store = inputs.paths(data_dir, "forecast_log", "bar_store")
     return scoring.score_forecast_log(spark, log, store, fresh_folder(spark, "run-metrics"))
 
 
-_RUN_METRICS = f"SELECT run_id, symbol, count(*) AS n, {sql.ERRORS} FROM scored GROUP BY run_id, symbol"
+_RUN_METRICS = f"""
+SELECT run_id, symbol, count(*) AS n, {sql.ERRORS} FROM scored GROUP BY run_id, symbol"""
 
 REGRESSION_METRICS_SQL = f"{sql.WITH_SCORED} {_RUN_METRICS}"
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All model types and configurations, ranked by their mean error across symbols."""
-    paths = (inputs.path(data_dir, name) for name in ("run_configs", "forecast_log", "bar_store"))
+    paths = inputs.paths(data_dir, "run_configs", "forecast_log", "bar_store")
     tables = scoring.publish_leaderboard(spark, *paths, fresh_folder(spark, "leaderboard"))
     return tables["leaderboard"]
 
@@ -144,7 +142,7 @@ SELECT *, row_number() OVER (ORDER BY rmse NULLS LAST, run_id)::INT AS place FRO
 
 def best_run_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's best tuning run, compared with simply repeating the previous close."""
-    log, runs = (inputs.table(spark, data_dir, name) for name in ("forecast_log", "run_configs"))
+    log, runs = inputs.tables(spark, data_dir, "forecast_log", "run_configs")
     scored = metrics.with_actuals(metrics.latest_predictions(log), inputs.bars(spark, data_dir))
     return metrics.best_run_per_symbol(scored, runs)
 

@@ -41,6 +41,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
     """Create a small file that appears whole or not at all."""
     file_system, target = _locate(spark, f"{folder}/{name}")

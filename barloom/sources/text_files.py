@@ -37,10 +37,9 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
                     stream.write(body.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
+    storage.make_folder(spark, folder)
     files = archive.select("file_path", "body").hint("rebalance")
-    n_files = files.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
-    storage.write_marker(spark, folder, "_SUCCESS")
-    return n_files
+    return files.mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
 
 
 def _percent_encoded(match: re.Match) -> str:

@@ -25,11 +25,18 @@ def instant(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.UTC)
 
 
-def bars_of(symbol: str, closes: Sequence, volumes: Sequence = (), start: str = "2020-01-01") -> list:
+def bars_of(
+    symbol: str, closes: Sequence, volumes: Sequence = (), start: str = "2020-01-01"
+) -> list:
     """Clean bars on consecutive weekdays that open at the close and reach 1 to either side."""
     days = pd.bdate_range(start, periods=len(closes)).date
     return [
-        (symbol, date, *((None,) * 4 if close is None else (close, close + 1, close - 1, close)), size)
+        (
+            symbol,
+            date,
+            *((None,) * 4 if close is None else (close, close + 1, close - 1, close)),
+            size,
+        )
         for date, close, size in zip(days, closes, volumes or [100] * len(closes), strict=True)
     ]
 

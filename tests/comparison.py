@@ -24,7 +24,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 @cache
 def sql_frame(data_dir: str, statement: str) -> pd.DataFrame:
     """The result of a statement in pandas, ordered by symbol and date. It must not be changed."""
-    return run_sql(data_dir, statement).to_pandas().sort_values(["symbol", "date"], ignore_index=True)
+    return run_sql(data_dir, statement).to_pandas().sort_values(
+        ["symbol", "date"], ignore_index=True
+    )
 
 
 def assert_same_rows(

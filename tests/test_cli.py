@@ -11,14 +11,19 @@ def test_options_are_converted_to_the_parameters_types():
     paths = ["--panel", "in", "--output", "out"]
     options = parse(["preprocess-panel", *paths, "--test-start", "2020-05-01", "--scale-first"])
     assert (options.test_start, options.scale_first) == (day("2020-05-01"), True)
-    options = parse(["hyperparameter-sweep", *paths, "--grid", "barloom.plans.backtests:EPOCH_GRID"])
-    assert options.grid is backtests.EPOCH_GRID and options.forecaster is backtests.DEFAULT_FORECASTER
+    options = parse(
+        ["hyperparameter-sweep", *paths, "--grid", "barloom.plans.backtests:EPOCH_GRID"]
+    )
+    assert options.grid is backtests.EPOCH_GRID
+    assert options.forecaster is backtests.DEFAULT_FORECASTER
 
 
 def test_a_job_runs_and_shows_its_tables(spark, setting, small_dir, tmp_path, capsys):
     setting("spark.sql.session.timeZone", "UTC")
     store = inputs.path(small_dir, "bar_store")
-    assert cli.main(["build-panel", "--store", store, "--output", str(tmp_path), "--show", "1"]) == 0
+    assert cli.main(
+        ["build-panel", "--store", store, "--output", str(tmp_path), "--show", "1"]
+    ) == 0
     assert "macd_hist_slope" in capsys.readouterr().out
     assert not spark.read.parquet(f"{tmp_path}/panel").isEmpty()
 

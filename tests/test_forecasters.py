@@ -35,7 +35,8 @@ def samples():
 def test_the_planted_feature_is_learned_and_ranks_first(samples, forecaster):
     windows, targets = samples
     fit = forecaster.fit(windows[:500], targets[:500])
-    assert mean_squared(forecaster.predict(fit, windows[500:]) - targets[500:]) < 0.1 * targets.var()
+    errors = forecaster.predict(fit, windows[500:]) - targets[500:]
+    assert mean_squared(errors) < 0.1 * targets.var()
     reliance = forecaster.explain(fit, windows[500:]).get("gradient", fit.weights.get("importance"))
     assert reliance.argmax() == (STEPS - 1) * FEATURES + PLANTED
 
@@ -44,7 +45,8 @@ def test_recurrent_gradient_equals_central_differences(samples):
     random, network = np.random.default_rng(1), RecurrentNetwork()
     sizes = {"w_input": 4 * FEATURES, "w_state": 16, "bias": 4, "w_out": 4, "intercept": 1}
     fit = Fit({name: random.normal(0, 0.6, size) for name, size in sizes.items()})
-    exact, numeric = network.explain(fit, samples[0][:4]), Predictor.explain(network, fit, samples[0][:4])
+    exact = network.explain(fit, samples[0][:4])
+    numeric = Predictor.explain(network, fit, samples[0][:4])
     np.testing.assert_allclose(exact["gradient"], numeric["gradient"], atol=1e-7)
 
 

@@ -57,7 +57,9 @@ def store(tmp_path) -> str:
 
 
 def predictions(spark, bars: list, config: BacktestConfig):
-    return symbol_models.predictions_of(backtest(bar_table(spark, bars), Ridge(), config), "fold", "n_train")
+    return symbol_models.predictions_of(
+        backtest(bar_table(spark, bars), Ridge(), config), "fold", "n_train"
+    )
 
 
 @pytest.mark.parametrize("rescale", [False, True])
@@ -97,7 +99,9 @@ def test_a_backtest_with_the_users_estimator_writes_all_its_tables(spark, panel,
     ]
     closes = [bar[5] for bar in BARS[153:190]]
     np.testing.assert_allclose(frame(tables["predictions"], "date").predicted, closes[:-1])
-    assert tuples(tables["metrics"], "symbol", "n_test", "n_fits", "retrain_step") == [("AAA", 36, 4, 10)]
+    assert tuples(tables["metrics"], "symbol", "n_test", "n_fits", "retrain_step") == [
+        ("AAA", 36, 4, 10)
+    ]
     assert tables["summary"].first().mae == pytest.approx(np.abs(np.diff(closes)).mean())
     assert tuples(tables["losses"], "fold", "epoch") == [(fold, 1) for fold in range(4)]
     assert tuples(tables["models"], "symbol", "n_train") == [("AAA", 151)]
@@ -108,11 +112,14 @@ def test_a_backtest_with_the_users_estimator_writes_all_its_tables(spark, panel,
     assert by_step == pytest.approx({0: 0, 1: 0, 2: 1 / 2})
 
 
-def test_a_restarted_sweep_keeps_finished_sets_and_adds_none_twice(spark, panel, tmp_path, monkeypatch):
+def test_a_restarted_sweep_keeps_finished_sets_and_adds_none_twice(
+    spark, panel, tmp_path, monkeypatch
+):
     grid = [SweepSet(1, 200, {"epochs": 1}), SweepSet(2, 20, {"epochs": 2})]
 
     def sweep(sets):
-        return backtests.hyperparameter_sweep(spark, panel, str(tmp_path), MiniBatchLinear(learning_rate=1e-4), sets)
+        forecaster = MiniBatchLinear(learning_rate=1e-4)
+        return backtests.hyperparameter_sweep(spark, panel, str(tmp_path), forecaster, sets)
 
     sweep(grid[:1])
     finished = data_files(tmp_path / "results")
@@ -121,19 +128,22 @@ def test_a_restarted_sweep_keeps_finished_sets_and_adds_none_twice(spark, panel,
         sweep(grid)
     tables = sweep(grid)
     assert finished.items() <= data_files(tmp_path / "results").items()
-    assert tuples(tables["summary"], "hyperparam_set", "n_symbols", "n_fits") == [(1, 2, 2), (2, 2, 4)]
+    assert tuples(tables["summary"], "hyperparam_set", "n_symbols", "n_fits") == [
+        (1, 2, 2),
+        (2, 2, 4),
+    ]
     assert spark.read.parquet(f"{tmp_path}/predictions").count() == 2 * (36 + 28)
 
 
 def test_held_out_rows_influence_neither_scaler_nor_weights(spark, tmp_path):
-    first_validation_day, saved = BARS[60 + 93][1], []
-    for name, bars in (("calm", BARS[:190]), ("wild", shocked_from(BARS[:190], first_validation_day))):
+    calm, first_validation_day, saved = BARS[:190], BARS[60 + 93][1], []
+    for name, bars in (("calm", calm), ("wild", shocked_from(calm, first_validation_day))):
         store = write_rows(tmp_path / f"{name}.parquet", as_stored(bars), BAR_STORE)
         saved.append(training.train_symbol_models(spark, store, f"{tmp_path}/{name}").collect())
     assert saved[0] == saved[1] and saved[0][0].n_train == 93
 
 
-def test_evaluation_uses_saved_models_only_and_reports_failures(spark, store, tmp_path):
+def test_evaluation_uses_saved_models_only_and_reports_failures(spark, store, tmp_path, caplog):
     @dataclass(frozen=True)
     class Choosy(Ridge):
         least_samples: int = 0
@@ -144,9 +154,14 @@ def test_evaluation_uses_saved_models_only_and_reports_failures(spark, store, tm
             return super().fit(windows, targets)
 
     training.train_symbol_models(spark, store, str(tmp_path), Choosy(least_samples=90))
-    tables = training.evaluate_symbol_models(spark, store, str(tmp_path), Choosy(least_samples=10**9))
+    assert "1 of 2 models failed" in caplog.text
+    never_fits = Choosy(least_samples=10**9)
+    tables = training.evaluate_symbol_models(spark, store, str(tmp_path), never_fits)
     assert tuples(tables["metrics"], "symbol", "n_test") == [("AAA", 26)]
-    assert tuples(tables["skipped"]) == [("BBB", "failed: ValueError: too few"), ("YOUNG", "no_model")]
+    assert tuples(tables["skipped"]) == [
+        ("BBB", "failed: ValueError: too few"),
+        ("YOUNG", "no_model"),
+    ]
     assert tables["saliency"].count() == tables["mean_saliency"].count() == 5
 
 
@@ -162,7 +177,9 @@ def test_pooled_training_resumes_after_its_last_saved_epoch(spark, store, tmp_pa
     undisturbed = pooled.pooled_linear_training(spark, store, f"{tmp_path}/whole", epochs=9)
     pooled.pooled_linear_training(spark, store, f"{tmp_path}/resumed", epochs=4)
     saved = data_files(tmp_path / "resumed" / "epochs")
-    assert_same_rows(pooled.pooled_linear_training(spark, store, f"{tmp_path}/resumed", epochs=9), undisturbed)
+    assert_same_rows(
+        pooled.pooled_linear_training(spark, store, f"{tmp_path}/resumed", epochs=9), undisturbed
+    )
     assert saved.items() <= data_files(tmp_path / "resumed" / "epochs").items()
 
 
@@ -175,8 +192,12 @@ def test_only_symbols_with_new_data_are_refitted(spark, store, tmp_path):
 
 
 def test_scoring_says_why_each_symbol_is_skipped(spark, odd_dir, tmp_path):
-    paths = (inputs.path(odd_dir, name) for name in ("bar_store", "saved_models"))
+    paths = inputs.paths(odd_dir, "bar_store", "saved_models")
     tables = scoring.score_saved_networks(spark, *paths, str(tmp_path))
     reasons = dict(tuples(tables["skipped"]))
     assert tuples(tables["metrics"], "symbol") == [("FLAT",), ("LONG",), ("ONE",)]
-    assert [reasons[symbol] for symbol in ("7", "HOLE", "SIXTY")] == ["no_model", "bad_model", "short_history"]
+    assert [reasons[symbol] for symbol in ("7", "HOLE", "SIXTY")] == [
+        "no_model",
+        "bad_model",
+        "short_history",
+    ]

@@ -54,7 +54,9 @@ def test_shuffles(spark, small_dir, plan, name, shuffles):
     assert not [operator for operator in NEVER if operator in text]
 
 
-def test_the_panel_pushes_its_start_down_and_reduces_rows_before_the_first_shuffle(spark, small_dir, plan):
+def test_the_panel_pushes_its_start_down_and_reduces_rows_before_the_first_shuffle(
+    spark, small_dir, plan
+):
     text = plan(inputs.panel(spark, small_dir))
     assert "GreaterThanOrEqual(date" in text
     assert text.rindex("partial_max") > text.rindex("Exchange")

@@ -41,10 +41,13 @@ def preprocessed(labelled: pd.DataFrame) -> pd.DataFrame:
 
     clamped = ["macd", "atr_14", "daily_return"]
     repeats = table.columns[(np.triu(table[train].corr().abs(), 1) > 0.95).any(axis=0)]
-    table[repeats.difference([*clamped, "volatility_20", "pc1", "rsi_14", "macd_hist_slope"])] = np.nan
+    protected = [*clamped, "volatility_20", "pc1", "rsi_14", "macd_hist_slope"]
+    table[repeats.difference(protected)] = np.nan
     for name in clamped:
         ordered = np.sort(table.loc[train, name])
-        table[name] = table[name].clip(ordered[len(ordered) // 100], ordered[-1 - len(ordered) // 100])
+        table[name] = table[name].clip(
+            ordered[len(ordered) // 100], ordered[-1 - len(ordered) // 100]
+        )
 
     days = pd.to_datetime(labelled.date).dt
     return table.assign(
@@ -58,9 +61,9 @@ def preprocessed(labelled: pd.DataFrame) -> pd.DataFrame:
 
 
 def test_feature_table_matches_pandas(spark, data_dir):
-    labelled, carried = sql_frame(data_dir, queries.FILL_AND_LABEL_SQL), ["symbol", "date", "split", "next_close"]
+    labelled = sql_frame(data_dir, queries.FILL_AND_LABEL_SQL)
     actual = frame(queries.preprocess_features(spark, data_dir), "symbol", "date")
-    expected = labelled[carried].join(preprocessed(labelled))
+    expected = labelled[["symbol", "date", "split", "next_close"]].join(preprocessed(labelled))
     pd.testing.assert_frame_equal(actual, expected, check_dtype=False, rtol=1e-8, atol=1e-8)
 
 
@@ -76,14 +79,18 @@ def test_price_components_match_a_singular_value_decomposition(spark, data_dir):
 def preprocess(spark, tmp_path):
     def run(bars: list, name: str = "run", **options):
         write_table(indicator_panel(bar_table(spark, bars)), f"{tmp_path}/{name}/panel")
-        return preprocess_panel(spark, f"{tmp_path}/{name}/panel", f"{tmp_path}/{name}/out", **options)
+        return preprocess_panel(
+            spark, f"{tmp_path}/{name}/panel", f"{tmp_path}/{name}/out", **options
+        )
 
     return run
 
 
 def test_test_rows_influence_nothing_and_saved_parameters_reproduce_the_table(spark, preprocess):
     bars = random_walk("AAA", 200, "2020-06-01") + random_walk("BBB", 200, "2020-06-01", seed=1)
-    shocked = [bar if str(bar[1]) < "2021-01-05" else (*bar[:2], 1e4, 2e4, 9e3, 1e4, 1) for bar in bars]
+    shocked = [
+        bar if str(bar[1]) < "2021-01-05" else (*bar[:2], 1e4, 2e4, 9e3, 1e4, 1) for bar in bars
+    ]
     calm, wild = preprocess(bars, "calm"), preprocess(shocked, "wild")
     assert_same_rows(*(tables["features"].where("split = 'train'") for tables in (calm, wild)))
 
@@ -100,8 +107,12 @@ def test_without_training_rows_there_is_no_output_unless_all_rows_fit(preprocess
 
 
 def test_scaling_first_clips_the_scaled_return(spark):
-    labelled = materialize(features.fill_and_label(indicator_panel(bar_table(spark, random_walk("AAA", 90)))))
-    table = frame(apply_features(labelled, fit_features(labelled, scale_first=True), scale_first=True))
+    labelled = materialize(
+        features.fill_and_label(indicator_panel(bar_table(spark, random_walk("AAA", 90))))
+    )
+    table = frame(
+        apply_features(labelled, fit_features(labelled, scale_first=True), scale_first=True)
+    )
     assert table.daily_return.max() == 0.3 and table.volume.isna().any()
 
 
@@ -119,8 +130,13 @@ def test_impute_with_a_constant_or_the_mean(spark):
 
 
 def test_a_constant_column_scales_to_zero_and_null_stays_null(spark):
-    fitted_on, later = (bar_table(spark, bars_of("A", closes)) for closes in ([2.0, 2.0], [None, 5.0]))
-    for fit, scale in ((scaling.fit_standard, scaling.standard_scale), (scaling.fit_minmax, scaling.minmax_scale)):
+    fitted_on, later = (
+        bar_table(spark, bars_of("A", closes)) for closes in ([2.0, 2.0], [None, 5.0])
+    )
+    for fit, scale in (
+        (scaling.fit_standard, scaling.standard_scale),
+        (scaling.fit_minmax, scaling.minmax_scale),
+    ):
         parameters = fit(fitted_on, ["close"])
         assert tuples(scale(later, parameters), "close") == [(None,), (0.0,)]
         assert tuples(scale(later, parameters, flat_to_zero=False), "close") == [(None,), (3.0,)]

@@ -53,7 +53,12 @@ def test_coverage_lists_missing_weekdays_only(spark):
         ("FULL", []),
         ("GAP", [day("2024-01-05"), day("2024-01-08")]),
     ]
-    assert tuples(quality.symbol_periods(bars))[1] == ("GAP", day("2024-01-04"), day("2024-01-09"), 2)
+    assert tuples(quality.symbol_periods(bars))[1] == (
+        "GAP",
+        day("2024-01-04"),
+        day("2024-01-09"),
+        2,
+    )
 
 
 def test_nulls_and_repeats_are_counted_with_nulls_being_equal(spark):
@@ -61,4 +66,6 @@ def test_nulls_and_repeats_are_counted_with_nulls_being_equal(spark):
     assert tuples(quality.duplicate_count(bars)) == [(4,)]
     assert dict(tuples(quality.null_counts(bars), "column_name", "null_count"))["close"] == 3
     summary = quality.dataset_summary(bars).where("column_name = 'close'")
-    assert tuples(summary, "null_count", "row_count", "symbol_count", "duplicate_rows") == [(3, 6, 1, 4)]
+    assert tuples(summary, "null_count", "row_count", "symbol_count", "duplicate_rows") == [
+        (3, 6, 1, 4)
+    ]

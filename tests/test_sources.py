@@ -25,7 +25,9 @@ COUNTS = struct_of(SYMBOLS, n=LONG)
 @pytest.mark.parametrize("name", ["bars.csv", "bars"])
 def test_a_round_trip_keeps_every_digit_null_and_instant(spark, tmp_path, name):
     stamp = instant("2021-11-07 08:30:00.000001")
-    rows = [(stamp, symbol, 0.1 + 0.2, 5e-324, None, -1e308, 2**63 - 1) for symbol in AWKWARD_SYMBOLS]
+    rows = [
+        (stamp, symbol, 0.1 + 0.2, 5e-324, None, -1e308, 2**63 - 1) for symbol in AWKWARD_SYMBOLS
+    ]
     table = literal_table(spark, [*rows, (None,) * 7], BAR_STORE)
     assert_same_rows(write_table(table, f"{tmp_path}/{name}"), table, tolerance=0)
 
@@ -33,7 +35,9 @@ def test_a_round_trip_keeps_every_digit_null_and_instant(spark, tmp_path, name):
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     file = tmp_path / "bars.csv"
     header = "Volume,Date,Note,Close,Low,High,Open,SYMBOL\n"
-    file.write_text(f'{header}500.0,2024-01-05,"a, b",4,1,5,2,AAA\n,2024-01-05 21:00:00-05:00,,,,,,BBB\n')
+    file.write_text(
+        f'{header}500.0,2024-01-05,"a, b",4,1,5,2,AAA\n,2024-01-05 21:00:00-05:00,,,,,,BBB\n'
+    )
     assert tuples(read_table(spark, str(file), DAILY_BARS)) == [
         ("AAA", day("2024-01-05"), 2, 5, 1, 4, 500),
         ("BBB", day("2024-01-06"), *[None] * 5),
@@ -75,11 +79,24 @@ def test_unpacked_files_stay_inside_their_folder(spark, tmp_path):
 
 def test_bad_export_lines_are_quarantined_with_a_reason(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    lines = ["2024-01-05,AAA,1,2", "2024-01-05,AAA", "2024-01-05,,1,2", "soon,AAA,1,2", "2024-01-05,AAA,#REF!,2", "2024-01-05,AAA,1,2.5"]
+    lines = [
+        "2024-01-05,AAA,1,2",
+        "2024-01-05,AAA",
+        "2024-01-05,,1,2",
+        "soon,AAA,1,2",
+        "2024-01-05,AAA,#REF!,2",
+        "2024-01-05,AAA,1,2.5",
+    ]
     (tmp_path / "in" / "a.csv").write_text("\n".join(["date,symbol,close,volume", *lines]))
     for _ in range(2):
         tables = load_bar_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    reasons = ["wrong_field_count", "empty_symbol", "unreadable_date", "unreadable_close", "unreadable_volume"]
+    reasons = [
+        "wrong_field_count",
+        "empty_symbol",
+        "unreadable_date",
+        "unreadable_close",
+        "unreadable_volume",
+    ]
     assert tuples(tables["quarantine"]) == list(zip(["a.csv"] * 5, range(2, 7), reasons, lines[1:]))
     assert tables["bars"].count() == 1
     with pytest.raises(MissingInputError):
@@ -89,7 +106,9 @@ def test_bad_export_lines_are_quarantined_with_a_reason(spark, tmp_path):
 def test_an_export_has_one_sorted_file_per_symbol_and_no_stale_one(spark, tmp_path):
     for symbols in (["OLD", "AAA"], ["AAA", "BRK-B"]):
         rows = [row for symbol in symbols for row in as_stored(bars_of(symbol, [1.0, None]))[::-1]]
-        export_by_symbol(spark, write_rows(tmp_path / "store.parquet", rows, BAR_STORE), f"{tmp_path}/out")
+        export_by_symbol(
+            spark, write_rows(tmp_path / "store.parquet", rows, BAR_STORE), f"{tmp_path}/out"
+        )
     files = sorted((tmp_path / "out").rglob("*.csv"))
     assert [file.parent.name for file in files] == ["symbol=AAA", "symbol=BRK-B"]
     assert files[0].read_text().splitlines() == [
@@ -100,7 +119,8 @@ def test_an_export_has_one_sorted_file_per_symbol_and_no_stale_one(spark, tmp_pa
 
 
 def test_upserts_keep_the_latest_row_across_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, f"{tmp_path}/t", COUNTS, ("symbol",), max_change_folders=2), {}
+    table = KeyedTable(spark, f"{tmp_path}/t", COUNTS, ("symbol",), max_change_folders=2)
+    expected = {}
     assert not table.exists() and table.read().isEmpty()
     for changes in ({"A": 1, "B": 1}, {"B": 9, "C": 2}, {"B": None}, {"D": 4}, {}, {"A": 0}):
         table.upsert(literal_table(spark, changes.items(), COUNTS))
@@ -122,7 +142,9 @@ def test_an_upsert_that_stops_before_its_commit_is_never_seen(spark, tmp_path, m
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    configured = SimpleNamespace(
+        sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"}
+    )
     assert storage.shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -49,7 +49,9 @@ def forget_last_commit(folder: Path) -> None:
 def test_the_earliest_finished_answer_is_stored_once(spark, tmp_path, deliver):
     def run(answers: list) -> list:
         inbox = deliver(answers, BAR_FEED)
-        return tuples(stream_ingest(spark, inbox, f"{tmp_path}/store", f"{tmp_path}/state"), "close")
+        return tuples(
+            stream_ingest(spark, inbox, f"{tmp_path}/store", f"{tmp_path}/state"), "close"
+        )
 
     assert run(as_fetched(bars_of("AAA", [1.0, 2.0]), 1, "2020-01-02 15:00")) == [(1.0,)]
     forget_last_commit(tmp_path)
@@ -58,7 +60,9 @@ def test_the_earliest_finished_answer_is_stored_once(spark, tmp_path, deliver):
 
 
 def test_a_day_is_published_exactly_at_its_deadline_and_never_again(spark, tmp_path, deliver):
-    def trade(trade_id: int, traded_at: str, price: float, reported_at: str = "", symbol: str = "AAA"):
+    def trade(
+        trade_id: int, traded_at: str, price: float, reported_at: str = "", symbol: str = "AAA"
+    ):
         return (trade_id, symbol, instant(traded_at), instant(reported_at or traded_at), price, 10)
 
     def run(*trades):
@@ -84,19 +88,31 @@ def test_a_day_is_published_exactly_at_its_deadline_and_never_again(spark, tmp_p
 
 def test_indicators_resume_after_a_replayed_batch_and_a_long_silence(spark, tmp_path, deliver):
     steady, silent = random_walk("AAA", 90), random_walk("BBB", 30, seed=1)
-    portions = (steady[:30] + silent, steady[30:31], steady[31:] + random_walk("BBB", 5, "2024-01-01"))
+    portions = (
+        steady[:30] + silent,
+        steady[30:31],
+        steady[31:] + random_walk("BBB", 5, "2024-01-01"),
+    )
     for portion in portions:
-        panel = stream_indicators(spark, deliver(as_stored(portion) * 2, BAR_STORE), f"{tmp_path}/out")
+        panel = stream_indicators(
+            spark, deliver(as_stored(portion) * 2, BAR_STORE), f"{tmp_path}/out"
+        )
         forget_last_commit(tmp_path)
-    assert_same_rows(panel, indicator_panel(bar_table(spark, [bar for part in portions for bar in part])))
+    assert_same_rows(
+        panel, indicator_panel(bar_table(spark, [bar for part in portions for bar in part]))
+    )
 
 
 def test_a_correction_replaces_a_prediction_and_a_stale_one_does_not(spark, tmp_path, deliver):
-    store = write_rows(tmp_path / "store.parquet", as_stored(bars_of("AAA", [10.0, 20.0])), BAR_STORE)
+    store = write_rows(
+        tmp_path / "store.parquet", as_stored(bars_of("AAA", [10.0, 20.0])), BAR_STORE
+    )
 
     def run(*predictions) -> list:
         rows = [(1, "AAA", day(target), value, instant(at)) for target, value, at in predictions]
-        metrics = stream_forecast_metrics(spark, deliver(rows, FORECAST_LOG), store, f"{tmp_path}/out")
+        metrics = stream_forecast_metrics(
+            spark, deliver(rows, FORECAST_LOG), store, f"{tmp_path}/out"
+        )
         return tuples(metrics, "n", "mae")
 
     assert run(("2020-01-01", 14.0, "2022-01-02"), ("2020-01-02", 22.0, "2022-01-02")) == [(2, 3.0)]
