@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from barloom.functions import rolling
 from barloom.functions.scalar import bands, price_ranges
 from barloom.operators.bars import clean_bars
+from barloom.operators.partitioning import spread
 from barloom.operators.selection import drop_incomplete, filter_period
-from barloom.operators.series import spread, with_series_columns
+from barloom.operators.series import with_series_columns
 from barloom.operators.smoothing import (
     MACD_COLUMNS,
     STANDARD_SPANS,

@@ -7,21 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.scalar import ColumnOrName
+from barloom.operators.partitioning import sorted_blocks
 from barloom.schemas import INT, LONG, struct_of
 from barloom.sources.storage import checkpointed
 from barloom.sources.tables import literal_table
 
 
-def sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Cut the sorted table into partitions of similar size, numbered in ``block``.
-
-    The cuts come from a sample, so the result is checkpointed: a task that is run again must
-    find the same rows in its block.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpointed(ordered.withColumn("block", F.spark_partition_id()))
-
-
 def with_place(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
     """Number all rows from 1 in the given order, as a long.
 

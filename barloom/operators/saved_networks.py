@@ -11,8 +11,8 @@ from barloom.functions import rolling
 from barloom.functions.scalar import is_finite, name_at
 from barloom.operators import symbol_models
 from barloom.operators.attribution import tensor_profile
+from barloom.operators.partitioning import spread
 from barloom.operators.samples import BAR_WINDOWS, complete_rows, ratio_split
-from barloom.operators.series import spread
 from barloom.schemas import BAR_VALUES, VECTOR
 
 SCOPES = ("all", "last")

@@ -39,18 +39,6 @@ def describe_error(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
-    """Partition by ``keys`` for work that costs far more than its bytes suggest.
-
-    Stating the number of partitions keeps adaptive execution from merging them.
-    """
-    spark = rows.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    configured = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = tasks_per_core * spark.sparkContext.defaultParallelism
-    return rows.repartition(max(configured, wanted), *keys)
-
-
 def with_series_columns(
     panel: DataFrame,
     compute: Callable[..., Sequence[np.ndarray]],

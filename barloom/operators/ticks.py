@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from barloom.operators.bars import valid_trades
-from barloom.operators.ranking import sorted_blocks
+from barloom.operators.partitioning import sorted_blocks
 from barloom.operators.series import symbol_runs
 from barloom.operators.smoothing import STANDARD_SPANS, exponential_average
 from barloom.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, VECTOR, struct_of

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import utc_day
+from barloom.operators.partitioning import task_count
 from barloom.queries import inputs, sql
 from barloom.schemas import DAILY_BARS, KEYS
 from barloom.sources.storage import fresh_folder, scratch_folder
@@ -49,13 +50,14 @@ QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at, {sql.M
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the days that are over, from trades arriving in reporting order."""
+    trades = inputs.table(spark, data_dir, "trades")
     inbox, output = scratch_folder(spark), fresh_folder(spark, "live-bars")
-    return replay(
-        inputs.table(spark, data_dir, "trades"),
-        inbox,
-        arrival=F.unix_seconds("reported_at"),
-        run=lambda: daily_bars.stream_daily_bars(spark, inbox, output)["bars"],
-    )
+
+    def run() -> DataFrame:
+        tasks = task_count(trades)
+        return daily_bars.stream_daily_bars(spark, inbox, output, state_partitions=tasks)["bars"]
+
+    return replay(trades, inbox, arrival=F.unix_seconds("reported_at"), run=run)
 
 
 STREAM_DAILY_BARS_SQL = f"""

@@ -2,12 +2,14 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.dates import SECONDS_PER_DAY, utc_day, utc_midnight
 from barloom.operators.bars import bar_aggregates, is_valid_trade
 from barloom.schemas import TRADES
+from barloom.session import temporary_settings
 from barloom.sources.tables import Tables
-from barloom.streaming.inbox import arriving_files, run_available
+from barloom.streaming.inbox import arriving_files, await_all, start_available
 
 GRACE_SECONDS = 3_600
 
@@ -56,21 +58,28 @@ def stream_daily_bars(
     output: str,
     grace_seconds: int = GRACE_SECONDS,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> Tables:
     """Append each closed day to ``bars``, and late or invalid trades to ``rejected``, exactly once.
 
-    Files must arrive in order of ``reported_at``. Open days wait in the checkpoint.
+    Files must arrive in order of ``reported_at``. Open days wait in the checkpoint, whose number
+    of ``state_partitions`` the first run fixes; it defaults to the session's shuffle partitions.
     """
     trades = arriving_files(spark, inbox, TRADES, files_per_batch)
     streams = {
         "bars": closed_daily_bars(trades, grace_seconds),
         "rejected": trades.withColumn("reason", rejection(grace_seconds)).dropna(subset="reason"),
     }
-    writers = {
-        name: stream.writeStream.format("parquet").option("path", f"{output}/{name}")
-        for name, stream in streams.items()
-    }
-    run_available(f"{output}/checkpoints", **writers)
+
+    def start(name: str) -> StreamingQuery:
+        writer = streams[name].writeStream.format("parquet").option("path", f"{output}/{name}")
+        return start_available(writer, f"{output}/checkpoints/{name}")
+
+    # A stream keeps the settings that the session has when it starts.
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    with temporary_settings(spark, partitions):
+        queries = [start(name) for name in streams]
+    await_all(*queries)
     return {
         name: spark.read.schema(stream.schema).parquet(f"{output}/{name}")
         for name, stream in streams.items()

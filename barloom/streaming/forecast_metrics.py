@@ -15,7 +15,7 @@ from barloom.operators.selection import within_days_of
 from barloom.schemas import BAR_STORE, DATE, DOUBLE, FORECAST_LOG, LONG, STRING, struct_of
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import read_table
-from barloom.streaming.inbox import arriving_files, run_available
+from barloom.streaming.inbox import arriving_files, await_all, start_available
 
 _RUN_SYMBOL = ("run_id", "symbol")
 LIVE_METRICS = struct_of(
@@ -45,5 +45,5 @@ def stream_forecast_metrics(
         metrics.upsert(scored.agg(*counts, *error_aggregates()))
 
     log = arriving_files(spark, inbox, FORECAST_LOG, files_per_batch)
-    run_available(f"{output}/checkpoints", metrics=log.writeStream.foreachBatch(update))
+    await_all(start_available(log.writeStream.foreachBatch(update), f"{output}/checkpoint"))
     return metrics.read()

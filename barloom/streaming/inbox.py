@@ -5,7 +5,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from barloom.sources import storage
@@ -22,13 +22,14 @@ def arriving_files(
     return reader.parquet(inbox)
 
 
-def run_available(checkpoint: str, **writers: DataStreamWriter) -> None:
-    """Run named streams side by side until they have caught up, and raise any failure."""
-    queries = []
+def start_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start a stream that takes what has arrived since its checkpoint and then stops."""
+    return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until the streams have caught up. If one fails, stop the others and raise its error."""
     try:
-        for name, writer in writers.items():
-            writer.option("checkpointLocation", f"{checkpoint}/{name}")
-            queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:

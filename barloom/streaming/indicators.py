@@ -14,7 +14,7 @@ from barloom.operators.indicators import (
 from barloom.schemas import BAR_STORE, PANEL
 from barloom.sources import storage
 from barloom.sources.tables import literal_table, read_table, write_table
-from barloom.streaming.inbox import arriving_files, run_available
+from barloom.streaming.inbox import arriving_files, await_all, start_available
 
 
 def stream_indicators(
@@ -44,5 +44,5 @@ def stream_indicators(
         write_table(panel_tail(tail.unionByName(published)), f"{output}/tail/{batch_id % 2}")
 
     raw = arriving_files(spark, inbox, BAR_STORE, files_per_batch)
-    run_available(f"{output}/checkpoints", panel=raw.writeStream.foreachBatch(extend))
+    await_all(start_available(raw.writeStream.foreachBatch(extend), f"{output}/checkpoint"))
     return read_if_written("panel").select(PANEL.names)

@@ -7,7 +7,7 @@ from barloom.operators.ingest import finished_bars, new_rows
 from barloom.operators.selection import within_days_of
 from barloom.schemas import BAR_FEED
 from barloom.sources.bar_store import append_bars, open_store
-from barloom.streaming.inbox import arriving_files, run_available
+from barloom.streaming.inbox import arriving_files, await_all, start_available
 
 
 def stream_ingest(
@@ -24,5 +24,5 @@ def stream_ingest(
         append_bars(new_rows(finished_bars(answers, earliest=True), stored), store)
 
     feed = arriving_files(spark, inbox, BAR_FEED, files_per_batch)
-    run_available(checkpoint, bars=feed.writeStream.foreachBatch(append_new_days))
+    await_all(start_available(feed.writeStream.foreachBatch(append_new_days), checkpoint))
     return open_store(spark, store)

@@ -1,10 +1,11 @@
 """The shared session and data folders."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from barloom.session import build_session
+from barloom.session import build_session, temporary_settings
 from tests.odd_market import write_odd_market
 
 
@@ -54,12 +55,5 @@ def data_dir(request) -> str:
 @pytest.fixture
 def setting(spark):
     """Changes session settings for one test."""
-    earlier = {}
-
-    def change(name: str, value) -> None:
-        earlier.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: value}))
