@@ -2,7 +2,7 @@
 
 
 class InputError(Exception):
-    """An input cannot be used. The message says which one and why."""
+    """An argument or input cannot be used. The message says which one and why."""
 
 
 class MissingInputError(InputError, FileNotFoundError):
@@ -15,3 +15,7 @@ class SchemaError(InputError, ValueError):
 
 class NoDataError(InputError, ValueError):
     """An input exists but has no row that the job can work on."""
+
+
+class OccupiedOutputError(InputError, FileExistsError):
+    """An output path holds something other than an earlier table."""

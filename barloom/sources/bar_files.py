@@ -64,6 +64,7 @@ def write_by_symbol(rows: DataFrame, folder: str) -> None:
 
     Symbols are URL-encoded in the path, so that any symbol makes a valid folder name.
     """
+    storage.require_replaceable(rows.sparkSession, folder)
     (
         rows.withColumn("symbol", F.url_encode("symbol"))
         .repartition("symbol")

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.errors import MissingInputError
+from barloom.errors import MissingInputError, OccupiedOutputError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,6 +41,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``OccupiedOutputError`` unless the path is free or holds only what Spark writes.
+
+    This keeps a mistyped output path from costing anyone their files.
+    """
+    for name in children(spark, path):
+        if not name.startswith(("part-", "_", ".")) and "=" not in name:
+            raise OccupiedOutputError(f"Will not replace {path}: {name} is not part of a table")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless it exists."""
     file_system, location = _locate(spark, folder)

@@ -90,6 +90,7 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back."""
+    storage.require_replaceable(table.sparkSession, path)
     reader = table.sparkSession.read.schema(table.schema)
     writer = (table.coalesce(1) if table.isLocal() else table).write.partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
-from barloom.errors import MissingInputError, SchemaError
+from barloom.errors import MissingInputError, OccupiedOutputError, SchemaError
 from barloom.plans.ingest import load_bar_files
 from barloom.plans.publish import export_by_symbol
 from barloom.schemas import BAR_STORE, DAILY_BARS, FILE_ARCHIVE, LONG, SYMBOLS, struct_of
@@ -59,6 +59,14 @@ def test_missing_tables_and_columns_are_clear_errors(spark, tmp_path):
         read_checked(spark, days, BAR_STORE)
 
 
+def test_only_tables_are_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(OccupiedOutputError, match="notes.txt"):
+            write_table(literal_table(spark, [("A", 1)], COUNTS), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_large_files_are_split_without_changing_their_lines(spark, tmp_path, setting):
     body = "head\r\n" + "".join(f"{number}\r\n" if number % 7 else "\n" for number in range(1, 600))
     (tmp_path / "large.csv").write_bytes(body.encode())
