@@ -4,6 +4,9 @@ Periods count rows, not days. Every function takes the ordered window that defin
 any number of indicators over the same window share one shuffle and one sort.
 """
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -41,19 +44,26 @@ def whole(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def moving(
+    aggregate: Callable[[Column], Column], value: ColumnOrName, series: WindowSpec, period: int
+) -> Column:
+    """An arithmetic aggregate of the latest ``period`` values; null unless all are known."""
+    # Spark aggregates a sliding frame anew for every row. Letting NaN spoil the frames that have a
+    # gap is much cheaper than counting their values as well.
+    result = aggregate(F.coalesce(value, F.lit(math.nan))).over(trailing(series, period))
+    return F.when(F.row_number().over(series) >= period, F.nanvl(result, F.lit(None)))
+
+
 def sma(value: ColumnOrName, series: WindowSpec, period: int = 20) -> Column:
     """Simple moving average; null unless all ``period`` values are known."""
-    frame = trailing(series, period)
-    return F.when(F.count(value).over(frame) == period, F.sum(value).over(frame) / period)
+    return moving(F.sum, value, series, period) / period
 
 
 def volatility(
     value: ColumnOrName, series: WindowSpec, period: int = 20, population: bool = False
 ) -> Column:
     """Moving standard deviation; null unless all ``period`` values are known."""
-    frame = trailing(series, period)
-    deviation = F.stddev_pop(value) if population else F.stddev_samp(value)
-    return F.when(F.count(value).over(frame) == period, deviation.over(frame))
+    return moving(F.stddev_pop if population else F.stddev_samp, value, series, period)
 
 
 def first_difference(value: ColumnOrName, series: WindowSpec, fill: float | None = None) -> Column:

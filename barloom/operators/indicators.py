@@ -1,9 +1,8 @@
-"""The indicator panel: building it, carrying it on and bringing it up to date."""
+"""The indicator panel and the moving bands."""
 
 import datetime as dt
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +10,9 @@ from barloom.functions import rolling
 from barloom.functions.scalar import bands, price_ranges
 from barloom.operators.bars import clean_bars
 from barloom.operators.partitioning import spread
-from barloom.operators.selection import drop_incomplete, filter_period
-from barloom.operators.series import with_series_columns
-from barloom.operators.smoothing import (
-    MACD_COLUMNS,
-    STANDARD_SPANS,
-    mean_seeded_average,
-    with_macd,
-)
-from barloom.schemas import (
-    BAR_VALUES,
-    DAILY_BARS,
-    DOUBLE,
-    KEYS,
-    PANEL,
-    PANEL_NUMBERS,
-    struct_of,
-)
+from barloom.operators.selection import filter_period
+from barloom.operators.smoothing import MACD_COLUMNS, with_macd
+from barloom.schemas import KEYS, PANEL_NUMBERS, RESUMABLE_PANEL
 
 PANEL_START = dt.date(2000, 1, 1)
 CLOSE_LAGS = (1, 2, 3, 5)
@@ -36,9 +21,6 @@ BAND_PERIOD = 20
 BAND_WIDTH = 2
 MOMENTUM_PERIOD = 14
 
-# A panel that can be carried on also keeps the two averages behind its MACD line.
-RESUMABLE_PANEL = struct_of(PANEL, **dict.fromkeys(STANDARD_SPANS.average_columns, DOUBLE))
-
 
 def panel_bars(store: DataFrame, start: dt.date = PANEL_START) -> DataFrame:
     """The clean bars that a panel is built from. Earlier rows influence nothing."""
@@ -80,7 +62,8 @@ def rolling_statistics(bars: DataFrame, period: int = BAND_PERIOD) -> DataFrame:
     )
 
 
-def _with_window_indicators(bars: DataFrame) -> DataFrame:
+def with_window_indicators(bars: DataFrame) -> DataFrame:
+    """Add all of the panel's indicators but the four MACD columns, which are recursive."""
     series = rolling.daily_series()
     windowed = bars.withColumns(
         {
@@ -102,107 +85,13 @@ def indicator_panel(bars: DataFrame, columns: Sequence[str] = PANEL_NUMBERS) ->
     Spark cannot prune columns across the Python step for MACD, so name the ``columns`` that are
     needed. Without a MACD column that step is left out.
     """
-    panel = _with_window_indicators(spread(bars, "symbol"))
+    panel = with_window_indicators(spread(bars, "symbol"))
     others = [name for name in columns if name not in MACD_COLUMNS]
     if len(others) < len(columns):
         panel = with_macd(panel.select(*KEYS, *dict.fromkeys([*others, "close"])))
     return panel.select(*KEYS, *columns)
 
 
-def changed_panel_rows(bars: DataFrame, panel: DataFrame) -> DataFrame:
-    """The rows to upsert so that ``panel`` equals the panel of ``bars``.
-
-    These are each symbol's rows from its first new or revised bar on. Indicators are computed
-    only for symbols that have such a bar.
-    """
-    held = panel.select(*KEYS, F.struct(*BAR_VALUES).alias("held"))
-    differs = ~F.struct(*BAR_VALUES).eqNullSafe(F.col("held"))
-    changed_day = F.when(F.col("differs"), F.col("date"))
-    first_change = F.min(changed_day).over(rolling.whole(rolling.daily_series()))
-    affected = (
-        spread(bars.join(held, list(KEYS), "left").withColumn("differs", differs), "symbol")
-        .select(*DAILY_BARS.names, first_change.alias("first_change"))
-        .where(F.col("first_change").isNotNull())
-    )
-    rebuilt = with_macd(_with_window_indicators(affected))
-    return rebuilt.where(F.col("date") >= F.col("first_change")).select(PANEL.names)
-
-
-def panel_tail(panel: DataFrame) -> DataFrame:
-    """The rows of a resumable panel that later indicators still depend on.
-
-    These are a symbol's last 20 rows, reaching further back if need be to the last row that has
-    both a close and a volume, from which the averages and on-balance volume carry on.
-    """
-    series = rolling.daily_series()
-    is_anchor = F.col("close").isNotNull() & F.col("volume").isNotNull()
-    anchor = F.max(F.when(is_anchor, F.col("date"))).over(rolling.whole(series))
-    is_recent = F.lead("date", BAND_PERIOD).over(series).isNull()
-    needed = is_recent | F.coalesce(F.col("date") >= anchor, F.lit(True))
-    return panel.withColumn("needed", needed).where("needed").select(RESUMABLE_PANEL.names)
-
-
-def extend_panel(tail: DataFrame, bars: DataFrame) -> DataFrame:
-    """The resumable panel rows of ``bars``, carrying on from the ``panel_tail`` of earlier rows.
-
-    The work grows with the new bars, not with the history. A bar that is not later than its
-    symbol's tail would change published rows and is left to ``changed_panel_rows``.
-    """
-    series = rolling.daily_series()
-    averages = (*STANDARD_SPANS.average_columns, "macd_signal")
-    carried = [F.col(name).alias(f"carried_{name}") for name in ("date", "obv", *averages)]
-    is_new = F.col("carried_date").isNull()
-    is_later = F.col("date") > F.max("carried_date").over(rolling.whole(series))
-    both = tail.select(*DAILY_BARS.names, *carried).unionByName(bars, allowMissingColumns=True)
-    rows = (
-        spread(both, "symbol")
-        .withColumn("in_order", ~is_new | F.coalesce(is_later, F.lit(True)))
-        .where("in_order")
-    )
-    obv_before_tail = rolling.last_known(F.col("carried_obv") - F.col("obv"), series)
-    windowed = _with_window_indicators(rows).withColumn(
-        "obv", F.col("obv") + F.coalesce(obv_before_tail, F.lit(0))
-    )
-    extended = with_macd(windowed, resume_from=tuple(f"carried_{name}" for name in averages))
-    return extended.where(is_new).select(RESUMABLE_PANEL.names)
-
-
-def wilder_indicators(bars: DataFrame) -> DataFrame:
-    """The textbook flavour of the indicators, over bars with a high, low, close and volume.
-
-    RSI and ATR use Wilder's smoothing, every average is seeded by a simple mean, the bands use
-    the population deviation, and on-balance volume starts at the first volume.
-    """
-    series = rolling.daily_series()
-    complete = drop_incomplete(bars, ("high", "low", "close", "volume"))
-    first_volume = F.first("volume").over(rolling.so_far(series))
-    windowed = with_bollinger_bands(complete, population=True).select(
-        *KEYS,
-        "close",
-        "bb_upper",
-        "bb_lower",
-        rolling.true_range("high", "low", "close", series).alias("true_range"),
-        (first_volume + rolling.obv("close", "volume", series)).alias("obv"),
-    )
-    smoothed = ("rsi_14", "atr_14", "macd", "macd_signal", "macd_hist")
-    result = with_series_columns(windowed, _wilder_averages, ("close", "true_range"), smoothed)
-    return result.select(*KEYS, *smoothed, "bb_upper", "bb_lower", "obv")
-
-
-def _wilder_averages(close: np.ndarray, true_range: np.ndarray) -> list[np.ndarray]:
-    def wilder(values: np.ndarray) -> np.ndarray:
-        return mean_seeded_average(values, 1 / MOMENTUM_PERIOD, MOMENTUM_PERIOD, MOMENTUM_PERIOD)
-
-    change = np.diff(close, prepend=np.nan)
-    gain, movement = wilder(np.maximum(change, 0)), wilder(np.abs(change))
-    strength = 100 * np.divide(gain, movement, out=np.zeros_like(gain), where=movement != 0)
-
-    spans = STANDARD_SPANS
-    fast_weight, slow_weight, signal_weight = spans.weights
-    line_start = spans.slow - 1
-    fast = mean_seeded_average(close, fast_weight, spans.fast, line_start)
-    slow = mean_seeded_average(close, slow_weight, spans.slow, line_start)
-    signal_start = line_start + spans.signal - 1
-    signal = mean_seeded_average(fast - slow, signal_weight, spans.signal, signal_start)
-    line = np.where(np.isnan(signal), np.nan, fast - slow)
-    return [strength, wilder(true_range), line, signal, line - signal]
+def resumable_panel(bars: DataFrame) -> DataFrame:
+    """The panel with the two averages behind its MACD line, from which it can be carried on."""
+    return with_macd(with_window_indicators(spread(bars, "symbol"))).select(RESUMABLE_PANEL.names)

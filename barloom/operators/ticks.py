@@ -55,6 +55,7 @@ def tick_indicators(trades: DataFrame) -> DataFrame:
     """The moving average, MACD and on-balance volume at every valid trade, across all days."""
     blocks = sorted_blocks(valid_trades(trades), ("symbol", "traded_at", "trade_id"))
     summaries = blocks.drop("trade_id", "traded_at").mapInArrow(_summarise_block, _SUMMARY)
+    # One short row per block, however many trades and symbols there are.
     openings = _opening_states(summaries.collect())
 
     def scan_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

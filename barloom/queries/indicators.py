@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.errors import NoDataError
 from barloom.functions import rolling
-from barloom.operators import indicators, ticks
+from barloom.operators import indicators, ticks, wilder
 from barloom.operators.selection import melt
 from barloom.operators.series import map_series
 from barloom.operators.smoothing import with_macd
@@ -137,7 +137,7 @@ FROM (SELECT *, {sql.DAILY_RETURN} AS daily_return FROM steps)
 
 def wilder_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The textbook flavour: Wilder-smoothed RSI and ATR, mean-seeded MACD, population bands."""
-    return indicators.wilder_indicators(inputs.bars(spark, data_dir))
+    return wilder.wilder_indicators(inputs.bars(spark, data_dir))
 
 
 WILDER_INDICATORS_SQL = f"""

@@ -122,6 +122,9 @@ PANEL = struct_of(
 PANEL_NUMBERS = tuple(name for name in PANEL.names if name not in KEYS)
 INDICATORS = tuple(name for name in PANEL_NUMBERS if name not in BAR_VALUES)
 
+# A panel that can be carried on also keeps the two averages behind its MACD line.
+RESUMABLE_PANEL = struct_of(PANEL, ema_12=DOUBLE, ema_26=DOUBLE)
+
 # What a forecaster sees of the panel.
 MODEL_FEATURES = ("close", *INDICATORS)
 

@@ -4,14 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.operators.indicators import (
-    PANEL_START,
-    RESUMABLE_PANEL,
-    extend_panel,
-    panel_bars,
-    panel_tail,
-)
-from barloom.schemas import BAR_STORE, PANEL
+from barloom.operators.indicators import PANEL_START, panel_bars
+from barloom.operators.panel_updates import extend_panel, panel_tail
+from barloom.schemas import BAR_STORE, PANEL, RESUMABLE_PANEL
 from barloom.sources import storage
 from barloom.sources.tables import literal_table, read_table, write_table
 from barloom.streaming.inbox import arriving_files, await_all, start_available

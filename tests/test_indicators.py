@@ -1,16 +1,19 @@
 """Indicators on hand-computed series, and the properties that any series must have."""
 
+import random
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from barloom.functions import rolling
 from barloom.operators import indicators
+from barloom.operators.panel_updates import changed_panel_rows, extend_panel, panel_tail
 from barloom.operators.series import map_series
 from barloom.operators.smoothing import with_ema
 from barloom.queries import indicators as queries
 from barloom.queries.ingest import CLEAN_BARS_SQL
-from barloom.schemas import DATE, DOUBLE, INDICATORS, PANEL, struct_of
+from barloom.schemas import DATE, DOUBLE, INDICATORS, PANEL, RESUMABLE_PANEL, struct_of
 from barloom.sources.tables import literal_table, materialize
 from tests.builders import bar_table, bars_of, frame, random_walk, tuples
 from tests.comparison import assert_same_rows, run_sql, sql_frame
@@ -97,10 +100,10 @@ def test_a_panel_carries_on_across_gaps_longer_than_its_tail(spark):
         bar[5] = None
     for bar in bars[70:100]:
         bar[6] = None
-    tail = extended = literal_table(spark, [], indicators.RESUMABLE_PANEL)
+    tail = extended = literal_table(spark, [], RESUMABLE_PANEL)
     for portion in (bars[:2], bars[2:58], bars[58:98], bars[90:]):
-        rows = materialize(indicators.extend_panel(tail, bar_table(spark, portion)))
-        tail, extended = materialize(indicators.panel_tail(tail.union(rows))), extended.union(rows)
+        rows = materialize(extend_panel(tail, bar_table(spark, portion)))
+        tail, extended = materialize(panel_tail(tail.union(rows))), extended.union(rows)
     assert_same_rows(
         extended.select(PANEL.names), indicators.indicator_panel(bar_table(spark, bars))
     )
@@ -109,12 +112,29 @@ def test_a_panel_carries_on_across_gaps_longer_than_its_tail(spark):
 
 def test_only_rows_from_the_first_changed_bar_are_rewritten(spark):
     first, second, third = (random_walk(symbol, 40) for symbol in "ABC")
-    panel = materialize(indicators.indicator_panel(bar_table(spark, first + second[:30] + third)))
+    panel = materialize(indicators.resumable_panel(bar_table(spark, first + second[:30] + third)))
     third[37] = (*third[37][:5], 1.0, 5)
-    changed = indicators.changed_panel_rows(bar_table(spark, first + second + third), panel)
+    changed = changed_panel_rows(bar_table(spark, first + second + third), panel)
     assert tuples(changed, "symbol", "date") == [bar[:2] for bar in second[30:] + third[37:]]
 
 
+def test_changed_rows_equal_a_rebuild_wherever_gaps_and_changes_fall(spark):
+    chance, old, new = random.Random(0), [], []
+    for number in range(60):
+        bars = [list(bar) for bar in random_walk(f"S{number}", 90, seed=number)]
+        for column in (5, 6):
+            first = chance.randrange(-20, 90)
+            for bar in bars[max(first, 0) : first + chance.randrange(20, 50)]:
+                bar[column] = None
+        first_missing = chance.randrange(90)
+        old += bars[:first_missing] + bars[first_missing + chance.randrange(1, 90) :]
+        new += bars
+    panel = materialize(indicators.resumable_panel(bar_table(spark, old)))
+    changed = materialize(changed_panel_rows(bar_table(spark, new), panel))
+    refreshed = panel.join(changed, ["symbol", "date"], "left_anti").union(changed)
+    assert_same_rows(refreshed, indicators.resumable_panel(bar_table(spark, new)), tolerance=0)
+
+
 @pytest.mark.parametrize(("blocks", "batch_rows"), [(1, 7), (3, 10_000), (120, 4)])
 def test_tick_indicators_do_not_depend_on_the_cuts(spark, odd_dir, setting, blocks, batch_rows):
     setting("spark.sql.shuffle.partitions", blocks)
