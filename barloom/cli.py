@@ -43,6 +43,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str) -> DataFra
 JOBS = (
     ingest.ingest_daily_bars,
     ingest.backfill_bars,
+    ingest.import_bars,
     ingest.merge_revised_bars,
     ingest.load_bar_files,
     ingest.bars_from_trades,

@@ -4,11 +4,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barloom.operators import ingest
-from barloom.operators.bars import clean_bars, daily_bars
+from barloom.operators.bars import clean_bars, daily_bars, normalize_bars
 from barloom.operators.selection import distinct_symbols, finite_numbers
-from barloom.schemas import BAR_FEED, BAR_STORE, DAILY_BARS, KEYS, SYMBOLS, TRADES
+from barloom.schemas import BAR_FEED, BAR_STORE, DAILY_BARS, KEYS, SYMBOLS, TIMESTAMP, TRADES
 from barloom.sources.bar_files import read_bar_exports
 from barloom.sources.bar_store import append_bars, open_store
 from barloom.sources.keyed_table import KeyedTable
@@ -57,6 +58,22 @@ def backfill_bars(spark: SparkSession, feed: str, store: str) -> DataFrame:
     return appended.withColumn("date", F.col("day")).select(*DAILY_BARS.names, "fills_gap")
 
 
+def import_bars(
+    spark: SparkSession, source: str, store: str, symbol: str | None = None
+) -> DataFrame:
+    """Append the days that the store lacks from any table of raw bars, and return those bars.
+
+    This is how a CSV store or a single download comes in. ``symbol`` labels a source that has no
+    symbol column.
+    """
+    columns = StructType([field for field in BAR_STORE if symbol is None or field.name != "symbol"])
+    bars = normalize_bars(read_checked(spark, source, columns), symbol).dropna(subset="symbol")
+    answers = ingest.one_answer_per_day(bars.withColumn("fetched_at", F.lit(None).cast(TIMESTAMP)))
+    appended = materialize(ingest.new_rows(answers, open_store(spark, store)))
+    append_bars(appended, store)
+    return appended.select(BAR_STORE.names)
+
+
 def merge_revised_bars(
     spark: SparkSession, feed: str, store: str, table: str, report: str
 ) -> Tables:

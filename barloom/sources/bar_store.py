@@ -14,7 +14,7 @@ from barloom.sources.tables import is_csv, literal_table, read_table
 def open_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored rows with their ``fetched_at`` and ``run_date``; none if there is no store yet."""
     if is_csv(path):
-        raise InputError(f"Cannot append to {path}: convert it to Parquet first")
+        raise InputError(f"Cannot append to {path}: import it into a Parquet store first")
     if not storage.exists(spark, path):
         return literal_table(spark, [], TRACED_BAR_STORE)
     return read_table(spark, path, TRACED_BAR_STORE)

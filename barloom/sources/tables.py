@@ -16,7 +16,7 @@ from barloom.concurrency import run_concurrently
 from barloom.errors import SchemaError
 from barloom.functions.dates import utc_day
 from barloom.functions.scalar import parse_whole_number
-from barloom.schemas import DATE, DOUBLE, LONG, STRING, TIMESTAMP
+from barloom.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP
 from barloom.sources import storage
 
 CSV_WRITE_OPTIONS = {
@@ -60,9 +60,10 @@ def read_csv(
     if absent := [name for name in schema.names if name not in header]:
         raise SchemaError(f"{path} has no column named {', '.join(absent)}")
 
-    read_as = {LONG: STRING, DATE: TIMESTAMP}
-    kinds = {field.name: read_as.get(field.dataType, field.dataType) for field in schema}
-    in_header_order = StructType([StructField(name, kinds.get(name, STRING)) for name in header])
+    instants = {field.name for field in schema if field.dataType in (DATE, TIMESTAMP)}
+    in_header_order = StructType(
+        [StructField(name, TIMESTAMP if name in instants else STRING) for name in header]
+    )
     cells = spark.read.options(**options).csv(path, in_header_order, mode="FAILFAST")
     return cells.select([_declared_value(field, path).alias(field.name) for field in schema])
 
@@ -71,11 +72,13 @@ def _declared_value(field: StructField, path: str) -> Column:
     cell = F.col(field.name)
     if field.dataType == DATE:
         return utc_day(cell)
-    if field.dataType == LONG:
-        problem = F.raise_error(F.concat(F.lit(f"{path}: {field.name} is not whole: "), cell))
-        number = F.coalesce(cell.try_cast("long"), parse_whole_number(cell), problem)
-        return F.when(cell.isNotNull(), number)
-    return cell
+    if field.dataType in (STRING, TIMESTAMP):
+        return cell
+    readings = [cell.try_cast(field.dataType)]
+    if field.dataType in (INT, LONG):
+        readings.append(parse_whole_number(cell).try_cast(field.dataType))
+    problem = F.raise_error(F.concat(F.lit(f"{path}: unreadable {field.name}: "), cell))
+    return F.when(cell.isNotNull(), F.coalesce(*readings, problem))
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

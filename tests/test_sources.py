@@ -43,7 +43,7 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
         ("BBB", day("2024-01-06"), *[None] * 5),
     ]
     file.write_text(f"{header}0.5,2024-01-05,,4,1,5,2,AAA\n")
-    with pytest.raises(PySparkException, match="volume is not whole"):
+    with pytest.raises(PySparkException, match="unreadable volume: 0.5"):
         read_table(spark, str(file), DAILY_BARS).collect()
 
 
