@@ -49,14 +49,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
 ) -> DataFrame:
-    """A headed CSV table. A missing column or an unreadable cell is an error.
+    """A headed CSV table. A missing column, an unreadable cell or unequal headers are errors.
 
     Whole numbers may be written as '500.0' and days as timestamps. ``multi_line`` allows line
     breaks inside quotes, at the price that a file is no longer split between tasks.
     """
     storage.require(spark, path)
     options = {**CSV_READ_OPTIONS, "multiLine": multi_line}
-    header = [name.lower() for name in spark.read.options(**options).csv(path).columns]
+    untyped = spark.read.options(**options).csv(path)
+    header = [name.lower() for name in untyped.columns]
     if absent := [name for name in schema.names if name not in header]:
         raise SchemaError(f"{path} has no column named {', '.join(absent)}")
 
@@ -64,6 +65,8 @@ def read_csv(
     in_header_order = StructType(
         [StructField(name, TIMESTAMP if name in instants else STRING) for name in header]
     )
+    # A schema binds by position, so where there are several files, Spark must check each header.
+    options["enforceSchema"] = len(untyped.inputFiles()) == 1
     cells = spark.read.options(**options).csv(path, in_header_order, mode="FAILFAST")
     return cells.select([_declared_value(field, path).alias(field.name) for field in schema])
 
