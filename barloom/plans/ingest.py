@@ -86,11 +86,12 @@ def merge_revised_bars(
     bars = KeyedTable(spark, table, DAILY_BARS, KEYS)
     if not bars.exists():
         bars.replace(clean_bars(read_table(spark, store, BAR_STORE)))
-    changes = materialize(ingest.revisions(answers, bars.read()))
+    held = bars.read()
+    changes = materialize(ingest.revisions(answers, held))
     bars.upsert(changes)
 
-    merged = bars.read().join(changes.select(*KEYS, "outcome"), list(KEYS), "left")
-    merged = merged.fillna("unchanged", "outcome")
+    unchanged = held.join(changes, list(KEYS), "left_anti")
+    merged = unchanged.withColumn("outcome", F.lit("unchanged")).unionByName(changes)
     counts = merged.groupBy("outcome").agg(F.count("*").alias("n_bars"))
     return {"bars": merged, "report": write_table(counts, report)}
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.sources import storage
 
-WHOLE_FILE_BYTES = 32 << 20
+WHOLE_FILE_BYTES = 8 << 20
 
 # Characters that file systems refuse, and name beginnings that Spark hides or that leave a folder.
 _UNSAFE_IN_PATH = re.compile(r"[^A-Za-z0-9_./-]|(?:^|(?<=/))[_./]|/\Z")
@@ -87,8 +87,10 @@ def _relative_path(folder_uri: str) -> Column:
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
     lines = files.select("file_path", F.split("value", r"\r?\n").alias("lines"))
-    headed = lines.withColumn("header", F.get("lines", 0))
-    return headed.select("file_path", "header", F.posexplode("lines").alias("line_no", "line"))
+    # Anything that may be null here makes Spark add a filter that splits the file once more.
+    headed = lines.withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
+    numbered = F.posexplode_outer("lines").alias("line_no", "line")
+    return headed.select("file_path", "header", numbered)
 
 
 def _lines_of_split_files(lines: DataFrame) -> DataFrame:
