@@ -26,16 +26,28 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    """Five symbols of generated market data."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    """Generated tables with five symbols."""
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """Thirty symbols of generated market data."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    """Generated tables with thirty symbols."""
+    return _generated("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Generated tables with three hundred symbols."""
+    return _generated("sf0.1")
 
 
 @pytest.fixture(scope="session")
