@@ -22,7 +22,7 @@ from barloom.functions.scalar import ColumnOrName
 from barloom.llm import arrays, segments
 from barloom.llm.workers import once_per_worker
 
-STEM_LENGTH = 4
+STEM_LENGTHS = range(4, 9)
 
 _PASSAGE = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "e_value": pa.float64()}
@@ -66,9 +66,10 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(words.dictionary, words.indices.to_numpy(), start - shift, end - shift, offsets)
 
 
-def stems_of(words: pa.Array) -> pa.Array:
-    """The first letters of each word, which its inflected forms share."""
-    return pc.utf8_slice_codeunits(words, 0, STEM_LENGTH)
+def stem_numbers(words: pa.Array, stems: pa.Array) -> pa.Array:
+    """For each word, the position of the stem that it begins with; null if there is none."""
+    beginnings = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
+    return pc.coalesce(*(pc.index_in(beginning, stems) for beginning in beginnings))
 
 
 @dataclass(frozen=True)
@@ -110,11 +111,10 @@ class ToxicityModel:
         ]
 
     def _word_scores(self, words: pa.Array) -> np.ndarray:
-        found = [
-            scores.take(pc.index_in(terms, known))
-            for terms, (known, scores) in zip((words, stems_of(words)), self._lookups)
-        ]
-        return pc.coalesce(*found, self.neutral).to_numpy()
+        (known, word_scores), (stems, stem_scores) = self._lookups
+        by_word = word_scores.take(pc.index_in(words, known))
+        by_stem = stem_scores.take(stem_numbers(words, stems))
+        return pc.coalesce(by_word, by_stem, self.neutral).to_numpy()
 
     def _scan(self, scores: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[float, list]:
         """The summed surprise of the significant passages, or else of the best one, and those."""

@@ -9,13 +9,14 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from barloom.llm import arrays, segments
-from barloom.llm.toxicity import ToxicityModel, stems_of, tokenize, toxicity
-from barloom.sources.tables import materialize
+from barloom.llm.toxicity import STEM_LENGTHS, ToxicityModel, stem_numbers, tokenize, toxicity
+from barloom.schemas import STRING, struct_of
+from barloom.sources.tables import literal_table, materialize
 
 _FAMILY_MARKS = 4
 
@@ -27,13 +28,15 @@ class TrainingConfig:
     At most ``max_examples`` labelled documents are used, drawn by a hash of their ids, and one in
     ``calibration_every`` of them only calibrates the result. The model keeps at most ``max_terms``
     words and as many stems, the best attested first. These bounds limit all that is collected or
-    broadcast. The Dirichlet prior gives each term ``prior_count`` occurrences, shared between the
-    classes by their sizes, so that a term starts from log-odds of 0.
+    broadcast. A term is tried if ``min_documents`` hold it. The Dirichlet prior gives each term
+    ``prior_count`` occurrences, shared between the classes by their sizes, so that it starts from
+    log-odds of 0.
     """
 
     max_examples: int = 200_000
-    calibration_every: int = 5
+    calibration_every: int = 10
     max_terms: int = 100_000
+    min_documents: int = 4
     prior_count: float = 1.0
     min_log_odds: float = 1.0
     seed: int = 42
@@ -55,6 +58,8 @@ def fit_toxicity(
     examples = _one_per_family(_sampled_examples(documents, labels, config))
     calibrates = F.pmod(F.xxhash64(F.lit(config.seed), "text"), config.calibration_every) == 0
     model = _token_model(examples.where(~calibrates), config)
+    if not model.words and not model.stems:
+        return model
     judged = examples.where(calibrates).select(toxicity("text", model)["evidence"], "toxic")
     evidence, toxic = np.array(sorted(judged.collect()), float).reshape(-1, 2).T
     return replace(model, calibration=_logistic_fit(np.log1p(evidence), toxic, model.calibration))
@@ -98,15 +103,16 @@ def _family_marks(texts: pa.Array) -> pa.Array:
 
 def _token_model(examples: DataFrame, config: TrainingConfig) -> ToxicityModel:
     word_counts = _term_counts(examples, lambda words: words)
-    n_words, *sizes = word_counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-    if not all(sizes):
+    is_tried = F.col("toxic") + F.col("clean") >= config.min_documents
+    n_tried, *sizes = word_counts.agg(F.count_if(is_tried), *_class_totals()).first()
+    if not n_tried or not all(sizes):
         return ToxicityModel()
-    words = _toxic_terms(word_counts, sizes, n_words, config)
-    known = pa.array([row.term for row in words], pa.large_string())
-    stem_counts = _term_counts(
-        examples, lambda words: pc.if_else(pc.is_in(words, known), None, stems_of(words))
-    )
-    stems = _toxic_terms(stem_counts, sizes, n_words, config)
+
+    def significant(counts: DataFrame) -> list[Row]:
+        return _toxic_terms(counts.where(is_tried), sizes, n_tried, config)
+
+    words = significant(word_counts)
+    stems = _toxic_stems(examples, word_counts, [row.term for row in words], significant)
 
     counts = np.array([(row.toxic, row.clean) for row in words + stems], float).reshape(-1, 2)
     counts = np.vstack([counts, sizes - counts.sum(axis=0)])
@@ -121,13 +127,50 @@ def _token_model(examples: DataFrame, config: TrainingConfig) -> ToxicityModel:
     )
 
 
+def _toxic_stems(
+    examples: DataFrame,
+    word_counts: DataFrame,
+    scored_words: list[str],
+    significant: Callable[[DataFrame], list[Row]],
+) -> list[Row]:
+    """Beginnings that mark the remaining words as toxic. No one of them begins another.
+
+    Summed word counts propose them, the purest first. These count a document once per word, so
+    the proposals are then counted again by document.
+    """
+    scored = literal_table(examples.sparkSession, zip(scored_words), struct_of(term=STRING))
+    beginnings = F.array_distinct(F.array(*(F.left("term", F.lit(n)) for n in STEM_LENGTHS)))
+    remaining = word_counts.join(F.broadcast(scored), "term", "left_anti")
+    remaining = remaining.where(F.length("term") >= min(STEM_LENGTHS))
+    summed = remaining.withColumn("term", F.explode(beginnings)).groupBy("term")
+
+    proposed, covered = set(), set()
+    candidates = significant(summed.agg(*_class_totals()))
+    for stem, *_ in sorted(candidates, key=lambda row: (row.clean + 1) / row.toxic):
+        own = {stem[:length] for length in STEM_LENGTHS}
+        if stem not in covered and proposed.isdisjoint(own):
+            proposed.add(stem)
+            covered |= own
+    if not proposed:
+        return []
+    stems, known = (pa.array(sorted(terms), pa.large_string()) for terms in (proposed, scored_words))
+
+    def stem_of(words: pa.Array) -> pa.Array:
+        return pc.if_else(pc.is_in(words, known), None, stems.take(stem_numbers(words, stems)))
+
+    return significant(_term_counts(examples, stem_of))
+
+
+def _class_totals() -> list[Column]:
+    return [F.sum(label).alias(label) for label in ("toxic", "clean")]
+
+
 def _term_counts(examples: DataFrame, term_of: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """In how many ``toxic`` and how many ``clean`` examples each ``term`` occurs."""
     partial_counts = examples.select("text", "toxic").mapInArrow(
         partial(_count_slices, term_of=term_of), "term string, toxic long, clean long"
     )
-    totals = [F.sum(label).alias(label) for label in ("toxic", "clean")]
-    return materialize(partial_counts.groupBy("term").agg(*totals))
+    return materialize(partial_counts.groupBy("term").agg(*_class_totals()))
 
 
 def _count_slices(
