@@ -67,8 +67,8 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 def stem_numbers(words: pa.Array, stems: pa.Array) -> pa.Array:
-    """For each word, the position of the stem that it begins with; null if there is none."""
-    beginnings = (pc.utf8_slice_codeunits(words, 0, length) for length in STEM_LENGTHS)
+    """For each word, the position of the longest stem that it begins with, or null."""
+    beginnings = (pc.utf8_slice_codeunits(words, 0, length) for length in reversed(STEM_LENGTHS))
     return pc.coalesce(*(pc.index_in(beginning, stems) for beginning in beginnings))
 
 

@@ -15,8 +15,7 @@ from xxhash import xxh64_intdigest
 
 from barloom.llm import arrays, segments
 from barloom.llm.toxicity import STEM_LENGTHS, ToxicityModel, stem_numbers, tokenize, toxicity
-from barloom.schemas import STRING, struct_of
-from barloom.sources.tables import literal_table, materialize
+from barloom.sources.tables import materialize
 
 _FAMILY_MARKS = 4
 
@@ -104,15 +103,21 @@ def _family_marks(texts: pa.Array) -> pa.Array:
 def _token_model(examples: DataFrame, config: TrainingConfig) -> ToxicityModel:
     word_counts = _term_counts(examples, lambda words: words)
     is_tried = F.col("toxic") + F.col("clean") >= config.min_documents
-    n_tried, *sizes = word_counts.agg(F.count_if(is_tried), *_class_totals()).first()
+    n_tried, *sizes = word_counts.agg(F.count_if(is_tried), *_totals()).first()
     if not n_tried or not all(sizes):
         return ToxicityModel()
 
-    def significant(counts: DataFrame) -> list[Row]:
+    def significant(counts: DataFrame, n_tried: int) -> list[Row]:
         return _toxic_terms(counts.where(is_tried), sizes, n_tried, config)
 
-    words = significant(word_counts)
-    stems = _toxic_stems(examples, word_counts, [row.term for row in words], significant)
+    def terms(rows: list[Row]) -> pa.Array:
+        return pa.array([row.term for row in rows], pa.large_string())
+
+    words = significant(word_counts, n_tried)
+    # These sums count a document once per word, so they only propose the stems to count properly.
+    if stems := significant(_summed_by_stem(word_counts), n_tried):
+        stem_of = partial(_stem_unless_known, known=terms(words), stems=terms(stems))
+        stems = significant(_term_counts(examples, stem_of), len(stems))
 
     counts = np.array([(row.toxic, row.clean) for row in words + stems], float).reshape(-1, 2)
     counts = np.vstack([counts, sizes - counts.sum(axis=0)])
@@ -127,41 +132,17 @@ def _token_model(examples: DataFrame, config: TrainingConfig) -> ToxicityModel:
     )
 
 
-def _toxic_stems(
-    examples: DataFrame,
-    word_counts: DataFrame,
-    scored_words: list[str],
-    significant: Callable[[DataFrame], list[Row]],
-) -> list[Row]:
-    """Beginnings that mark the remaining words as toxic. No one of them begins another.
-
-    Summed word counts propose them, the purest first. These count a document once per word, so
-    the proposals are then counted again by document.
-    """
-    scored = literal_table(examples.sparkSession, zip(scored_words), struct_of(term=STRING))
+def _summed_by_stem(word_counts: DataFrame) -> DataFrame:
     beginnings = F.array_distinct(F.array(*(F.left("term", F.lit(n)) for n in STEM_LENGTHS)))
-    remaining = word_counts.join(F.broadcast(scored), "term", "left_anti")
-    remaining = remaining.where(F.length("term") >= min(STEM_LENGTHS))
-    summed = remaining.withColumn("term", F.explode(beginnings)).groupBy("term")
-
-    proposed, covered = set(), set()
-    candidates = significant(summed.agg(*_class_totals()))
-    for stem, *_ in sorted(candidates, key=lambda row: (row.clean + 1) / row.toxic):
-        own = {stem[:length] for length in STEM_LENGTHS}
-        if stem not in covered and proposed.isdisjoint(own):
-            proposed.add(stem)
-            covered |= own
-    if not proposed:
-        return []
-    stems, known = (pa.array(sorted(terms), pa.large_string()) for terms in (proposed, scored_words))
+    long_enough = word_counts.where(F.length("term") >= min(STEM_LENGTHS))
+    return long_enough.withColumn("term", F.explode(beginnings)).groupBy("term").agg(*_totals())
 
-    def stem_of(words: pa.Array) -> pa.Array:
-        return pc.if_else(pc.is_in(words, known), None, stems.take(stem_numbers(words, stems)))
 
-    return significant(_term_counts(examples, stem_of))
+def _stem_unless_known(words: pa.Array, known: pa.Array, stems: pa.Array) -> pa.Array:
+    return pc.if_else(pc.is_in(words, known), None, stems.take(stem_numbers(words, stems)))
 
 
-def _class_totals() -> list[Column]:
+def _totals() -> list[Column]:
     return [F.sum(label).alias(label) for label in ("toxic", "clean")]
 
 
@@ -170,7 +151,7 @@ def _term_counts(examples: DataFrame, term_of: Callable[[pa.Array], pa.Array]) -
     partial_counts = examples.select("text", "toxic").mapInArrow(
         partial(_count_slices, term_of=term_of), "term string, toxic long, clean long"
     )
-    return materialize(partial_counts.groupBy("term").agg(*_class_totals()))
+    return materialize(partial_counts.groupBy("term").agg(*_totals()))
 
 
 def _count_slices(
