@@ -29,6 +29,8 @@ CSV_WRITE_OPTIONS = {
 }
 # An empty cell always reads as null. Naming another null marker keeps a quoted "" a string.
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0", "timeZone": "UTC"}
+_NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+_PARSED_AS = {DATE: TIMESTAMP, TIMESTAMP: TIMESTAMP, DOUBLE: DOUBLE}
 
 Tables = dict[str, DataFrame]
 
@@ -55,16 +57,14 @@ def read_csv(
     breaks inside quotes, at the price that a file is no longer split between tasks.
     """
     storage.require(spark, path)
-    options = {**CSV_READ_OPTIONS, "multiLine": multi_line}
+    options = {**CSV_READ_OPTIONS, **_NON_FINITE, "multiLine": multi_line}
     untyped = spark.read.options(**options).csv(path)
     header = [name.lower() for name in untyped.columns]
     if absent := [name for name in schema.names if name not in header]:
         raise SchemaError(f"{path} has no column named {', '.join(absent)}")
 
-    instants = {field.name for field in schema if field.dataType in (DATE, TIMESTAMP)}
-    in_header_order = StructType(
-        [StructField(name, TIMESTAMP if name in instants else STRING) for name in header]
-    )
+    parsed_as = {field.name: _PARSED_AS.get(field.dataType, STRING) for field in schema}
+    in_header_order = StructType([StructField(name, parsed_as.get(name, STRING)) for name in header])
     # A schema binds by position, so where there are several files, Spark must check each header.
     options["enforceSchema"] = len(untyped.inputFiles()) == 1
     cells = spark.read.options(**options).csv(path, in_header_order, mode="FAILFAST")
@@ -75,7 +75,7 @@ def _declared_value(field: StructField, path: str) -> Column:
     cell = F.col(field.name)
     if field.dataType == DATE:
         return utc_day(cell)
-    if field.dataType in (STRING, TIMESTAMP):
+    if field.dataType in (STRING, TIMESTAMP, DOUBLE):
         return cell
     readings = [cell.try_cast(field.dataType)]
     if field.dataType in (INT, LONG):
@@ -112,13 +112,18 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
 
 
 def write_tables(
-    spark: SparkSession, folder: str, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
+    spark: SparkSession,
+    folder: str,
+    tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
+    csv: bool = False,
 ) -> Tables:
     """Write independent tables as concurrent Spark jobs, each to ``folder/<name>``.
 
     A table may be given as a function if building it already runs jobs. The tables are returned
-    as read back, under their names without any ``.csv``.
+    as read back, under their names without any ``.csv``. ``csv`` adds that ending to all names.
     """
+    if csv:
+        tables = {f"{name}.csv": table for name, table in tables.items()}
 
     def write(name: str) -> DataFrame:
         table = tables[name]
@@ -137,3 +142,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
     """A few rows, such as fitted parameters, as a local relation that costs no task to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def evaluated(parameters: DataFrame) -> DataFrame:
+    """A table whose size depends on columns and not on rows, computed now and kept as literals."""
+    return literal_table(parameters.sparkSession, parameters.collect(), parameters.schema)

@@ -6,14 +6,16 @@ from collections.abc import Iterator
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.sources import storage
+from barloom.sources.task_files import task_folder
 
 WHOLE_FILE_BYTES = 8 << 20
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 # Characters that file systems refuse, and name beginnings that Spark hides or that leave a folder.
 _UNSAFE_IN_PATH = re.compile(r"[^A-Za-z0-9_./-]|(?:^|(?<=/))[_./]|/\Z")
 
@@ -25,10 +27,10 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
     in a path are percent-encoded, so no file lands outside the folder; ``read_lines`` decodes them.
     """
     spark = archive.sparkSession
-    uri = storage.qualified(spark, folder)
+    place = task_folder(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
+        file_system, root = place.connect()
         for batch in batches:
             for path, body in zip(batch["file_path"].to_pylist(), batch["body"], strict=True):
                 target = f"{root}/{_UNSAFE_IN_PATH.sub(_percent_encoded, path)}"
@@ -52,11 +54,11 @@ def read_lines(
     """The lines below the header of every file whose name matches the glob, at any depth.
 
     Columns: ``file_path`` relative to the folder, the file's ``header``, ``line_no`` from 1 for
-    the line after the header, and ``line``. Lines end in LF or CRLF. Empty lines keep their
-    number but give no row.
+    the line after the header, and ``line``. Lines end in LF or CRLF, and a leading byte-order
+    mark is no part of the header. Empty lines keep their number but give no row.
 
     A file of up to ``whole_file_bytes`` is read in one piece and needs no shuffle. Larger files
-    are split between tasks.
+    are split between tasks, which gives the same rows.
     """
     storage.require(spark, folder)
     file_path = _relative_path(storage.qualified(spark, folder)).alias("file_path")
@@ -71,7 +73,8 @@ def read_lines(
     lines = _lines_of_whole_files(files.where(is_small).select(file_path, "value"))
     if not files.where(~is_small).isEmpty():
         block = F.col("_metadata.file_block_start").alias("block")
-        large = scan(lineSep="\n").where(~is_small).select(file_path, block, "value")
+        large = scan(lineSep="\n").where(~is_small)
+        large = large.select(file_path, block, "_metadata.file_size", "value")
         lines = lines.unionByName(_lines_of_split_files(large))
     return lines.where((F.col("line_no") > 0) & (F.col("line") != ""))
 
@@ -86,7 +89,8 @@ def _relative_path(folder_uri: str) -> Column:
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    lines = files.select("file_path", F.split("value", r"\r?\n").alias("lines"))
+    text = F.regexp_replace("value", f"^{_BYTE_ORDER_MARK}", "")
+    lines = files.select("file_path", F.split(text, r"\r?\n").alias("lines"))
     # Anything that may be null here makes Spark add a filter that splits the file once more.
     headed = lines.withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
     numbered = F.posexplode_outer("lines").alias("line_no", "line")
@@ -95,21 +99,32 @@ def _lines_of_whole_files(files: DataFrame) -> DataFrame:
 
 def _lines_of_split_files(lines: DataFrame) -> DataFrame:
     """Number lines within each block of a file, then shift them by the earlier blocks' sizes."""
-    line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    lines = storage.checkpointed(
-        lines.select("file_path", "block", F.monotonically_increasing_id().alias("id"), line)
+    lines = storage.checkpointed(lines.withColumn("id", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file_path", "block", "file_size").agg(
+        F.count("*").alias("size"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.min(F.struct("id", "value")).alias("first"),
     )
 
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(F.count("*").alias("size"), F.min(F.struct("id", "line")).alias("first"))
-        .select(
-            "file_path",
-            "block",
-            F.first("first.line").over(in_file).alias("header"),
-            (F.sum("size").over(in_file) - F.col("size") - F.col("first.id")).alias("shift"),
-        )
+    whole_file = Window.partitionBy("file_path")
+    in_file = whole_file.orderBy("block")
+    # The line reader hides any byte-order mark, and whether the last line had its LF. One byte too
+    # many, with or without the mark's, shows that it had none, so that a CR there ends no line.
+    surplus = F.sum("bytes").over(whole_file) - F.col("file_size")
+    is_cut = surplus.isin(1, 1 - len(_BYTE_ORDER_MARK.encode()))
+    blocks = blocks.select(
+        "file_path",
+        "block",
+        F.first("first.value").over(in_file).alias("header"),
+        (F.sum("size").over(in_file) - F.col("size") - F.col("first.id")).alias("shift"),
+        F.when(is_cut, F.sum("size").over(whole_file) - 1).alias("cut_line"),
+    )
+
+    def ended(text: str) -> Column:
+        return F.regexp_replace(text, r"\r\z", "")
+
+    line_no = F.col("id") + F.col("shift")
+    line = F.when(line_no == F.col("cut_line"), F.col("value")).otherwise(ended("value"))
+    return lines.join(blocks, ["file_path", "block"]).select(
+        "file_path", ended("header").alias("header"), line_no.alias("line_no"), line.alias("line")
     )
-    line_no = (F.col("id") + F.col("shift")).alias("line_no")
-    return lines.join(blocks, ["file_path", "block"]).select("file_path", "header", line_no, "line")
