@@ -2,8 +2,9 @@
 
 import pickle
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 import numpy as np
@@ -43,13 +44,16 @@ class Predictor(ABC):
         'gradient' is the absolute derivative of the prediction by each input. This default takes
         central differences, so it works for any model.
         """
-        shape = windows.shape[1:]
-        nudges = _NUDGE * np.eye(np.prod(shape)).reshape(-1, *shape)
-        total = sum(
-            np.abs(self.predict(fit, window + nudges) - self.predict(fit, window - nudges))
-            for window in windows
-        )
-        return {"gradient": total.reshape(shape) / (2 * _NUDGE * len(windows))}
+        return _central_differences(partial(self.predict, fit), windows)
+
+
+def _central_differences(
+    predict: Callable[[np.ndarray], np.ndarray], windows: np.ndarray
+) -> Tensors:
+    shape = windows.shape[1:]
+    nudges = _NUDGE * np.eye(np.prod(shape)).reshape(-1, *shape)
+    total = sum(np.abs(predict(window + nudges) - predict(window - nudges)) for window in windows)
+    return {"gradient": total.reshape(shape) / (2 * _NUDGE * len(windows))}
 
 
 class Forecaster(Predictor):
@@ -59,6 +63,36 @@ class Forecaster(Predictor):
     def fit(self, windows: np.ndarray, targets: np.ndarray) -> Fit:
         """Train a fresh model on samples in date order."""
 
+    def fit_epochs(self, windows: np.ndarray, targets: np.ndarray) -> Iterator[Fit]:
+        """The model as it stands after each epoch. One that is solved at once has one epoch."""
+        yield self.fit(windows, targets)
+
+
+class IterativeForecaster(Forecaster):
+    """A forecaster that is trained in epochs, so that it can be validated after each."""
+
+    @abstractmethod
+    def fit_epochs(self, windows: np.ndarray, targets: np.ndarray) -> Iterator[Fit]: ...
+
+    def fit(self, windows: np.ndarray, targets: np.ndarray) -> Fit:
+        *_, final = self.fit_epochs(windows, targets)
+        return final
+
+
+class Ensemble(Forecaster):
+    """A forecaster of independent members, which several tasks can share between them."""
+
+    @abstractmethod
+    def fit_part(self, windows: np.ndarray, targets: np.ndarray, part: int, n_parts: int) -> Fit:
+        """Train one of ``n_parts`` shares of the members."""
+
+    @abstractmethod
+    def combine(self, fits: Sequence[Fit]) -> Fit:
+        """The model that consists of the given parts, in their order."""
+
+    def fit(self, windows: np.ndarray, targets: np.ndarray) -> Fit:
+        return self.fit_part(windows, targets, 0, 1)
+
 
 def flattened(windows: np.ndarray) -> np.ndarray:
     """Each window as one vector, oldest step first."""
@@ -90,5 +124,11 @@ class EstimatorForecaster(Forecaster):
     def predict(self, fit: Fit, windows: np.ndarray) -> np.ndarray:
         return np.ravel(pickle.loads(fit.payload).predict(self._inputs(windows)))
 
+    def explain(self, fit: Fit, windows: np.ndarray) -> Tensors:
+        estimator = pickle.loads(fit.payload)
+        return _central_differences(
+            lambda nudged: np.ravel(estimator.predict(self._inputs(nudged))), windows
+        )
+
     def _inputs(self, windows: np.ndarray) -> np.ndarray:
         return np.array(flattened(windows) if self.flatten else windows)

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructType
 
-from barloom.forecasters.base import Forecaster, Predictor
+from barloom.forecasters.base import Ensemble, Forecaster, Predictor, mean_squared
 from barloom.forecasters.scaled import ScaledModel, Scaler, sliding_windows
 from barloom.functions import rolling
 from barloom.functions.scalar import name_at
 from barloom.operators.attribution import tensor_profile
+from barloom.operators.partitioning import spread
 from barloom.operators.samples import WindowLayout, is_fitting_row
 from barloom.operators.series import describe_error, float_matrix
 from barloom.schemas import DATE, DOUBLE, KEYS, LONG, MATRIX, STRING, SYMBOLS, VECTOR, struct_of
@@ -42,9 +43,13 @@ OUTCOMES = struct_of(
 )
 
 MODELS = struct_of(SYMBOLS, MODEL_STATE, error=STRING)
+VALIDATED_MODELS = struct_of(MODELS, n_validation=LONG, train_loss=VECTOR, validation_loss=VECTOR)
 EVALUATIONS = struct_of(SYMBOLS, OUTCOMES, error=STRING)
 _NEXT_VALUES = struct_of(SYMBOLS, predicted=DOUBLE, error=STRING)
 
+# An ensemble is cut into one part for every so many training rows.
+ROWS_PER_PART = 500
+
 
 def isolated(work: Callable[[], dict], **keys) -> dict:
     """The row that ``work`` returns, or else its error, together with ``keys``."""
@@ -58,15 +63,18 @@ def train(
     forecaster: Forecaster, scaler: Scaler, rows: np.ndarray, layout: WindowLayout
 ) -> ScaledModel:
     """Fit on every sample among consecutive rows."""
-    scaled = scaler.scale(rows)
+    return ScaledModel(scaler, forecaster.fit(*_samples(scaler.scale(rows), layout)))
+
+
+def _samples(scaled: np.ndarray, layout: WindowLayout) -> tuple[np.ndarray, np.ndarray]:
     windows = sliding_windows(scaled[:-1], layout.look_back)
-    targets = scaled[layout.look_back :, layout.target_index]
-    return ScaledModel(scaler, forecaster.fit(windows, targets))
+    return windows, scaled[layout.look_back :, layout.target_index]
 
 
-def _predict(
+def predict_unscaled(
     predictor: Predictor, model: ScaledModel, windows: np.ndarray, layout: WindowLayout
 ) -> np.ndarray:
+    """The predictions for scaled windows, in the target's own units."""
     predicted = model.scaler.restore(predictor.predict(model.fit, windows), layout.target_index)
     if predicted.shape != (len(windows),) or not np.isfinite(predicted).all():
         raise ValueError("the model must give one finite prediction per window")
@@ -89,7 +97,7 @@ def evaluate(
         "date": samples["date"].cast(pa.int32()).to_numpy(),
         "split": splits,
         "actual": values[layout.look_back :, layout.target_index],
-        "predicted": _predict(predictor, model, windows, layout),
+        "predicted": predict_unscaled(predictor, model, windows, layout),
         "tensors": [
             {"kind": kind, "scope": scope, "cells": list(np.asarray(cells, np.float64))}
             for scope in scopes
@@ -99,22 +107,83 @@ def evaluate(
 
 
 def fit_models(split_rows: DataFrame, forecaster: Forecaster, layout: WindowLayout) -> DataFrame:
-    """One row of ``MODELS`` per symbol with a training sample. Only those fit model and scaler."""
-    schema = to_arrow_schema(MODELS)
+    """One row of ``VALIDATED_MODELS`` per symbol with a training sample.
+
+    Only those samples fit model and scaler. After each epoch the model's mean squared error, in
+    scaled units, is measured on them and on any validation samples. An ensemble has no epochs, and
+    is trained in parts instead.
+    """
+    if isinstance(forecaster, Ensemble):
+        return _fit_ensembles(split_rows.where(is_fitting_row()), forecaster, layout)
+    schema = to_arrow_schema(VALIDATED_MODELS)
 
     def fit_symbol(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
         rows = float_matrix(series.sort_by("date"), layout.features)
-        if len(rows) <= layout.look_back:
+        if not (n_train := series["split"].to_pylist().count("train")):
             return schema.empty_table()
         row = isolated(
-            lambda: train(forecaster, Scaler.fitted_on(rows), rows, layout).as_row(),
+            lambda: _train_validated(forecaster, rows, n_train, layout),
             symbol=key[0].as_py(),
-            n_train=len(rows) - layout.look_back,
+            n_train=n_train,
         )
         return pa.Table.from_pylist([row], schema)
 
-    fitting_rows = split_rows.where(is_fitting_row()).select(*KEYS, *layout.features)
-    return fitting_rows.groupBy("symbol").applyInArrow(fit_symbol, MODELS)
+    untested = split_rows.where(F.col("split") != "test").select(*KEYS, "split", *layout.features)
+    return untested.groupBy("symbol").applyInArrow(fit_symbol, VALIDATED_MODELS)
+
+
+def _train_validated(
+    forecaster: Forecaster, rows: np.ndarray, n_train: int, layout: WindowLayout
+) -> dict:
+    scaler = Scaler.fitted_on(rows[: layout.look_back + n_train])
+    windows, targets = _samples(scaler.scale(rows), layout)
+    splits = {"train_loss": slice(n_train), "validation_loss": slice(n_train, None)}
+    history = {name: [] for name in splits}
+    for fit in forecaster.fit_epochs(windows[:n_train], targets[:n_train]):
+        for name, split in splits.items():
+            if len(targets[split]):
+                errors = forecaster.predict(fit, windows[split]) - targets[split]
+                history[name].append(mean_squared(errors))
+    if not np.isfinite(history["train_loss"]).all():
+        raise ValueError("the training loss is not finite")
+    return ScaledModel(scaler, fit).as_row() | history | {"n_validation": len(targets) - n_train}
+
+
+def _fit_ensembles(fitting_rows: DataFrame, ensemble: Ensemble, layout: WindowLayout) -> DataFrame:
+    """Share each symbol's members between tasks, the more the longer its history is."""
+    part_schema = struct_of(MODELS, part=LONG)
+
+    def fit_part(key: tuple[pa.Scalar, ...], series: pa.Table) -> pa.Table:
+        symbol, part, n_parts = (value.as_py() for value in key)
+        rows = float_matrix(series.sort_by("date"), layout.features)
+
+        def work() -> dict:
+            scaler = Scaler.fitted_on(rows)
+            fit = ensemble.fit_part(*_samples(scaler.scale(rows), layout), part, n_parts)
+            return ScaledModel(scaler, fit).as_row()
+
+        row = isolated(work, symbol=symbol, n_train=len(rows) - layout.look_back, part=part)
+        return pa.Table.from_pylist([row], to_arrow_schema(part_schema))
+
+    def combine(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by([("error", "ascending"), ("part", "ascending")])
+        row = parts.select(["symbol", "n_train", "error"]).to_pylist()[0]
+        if row["error"] is None:
+            models = [ScaledModel.from_row(parts[index:]) for index in range(len(parts))]
+            fit = ensemble.combine([model.fit for model in models])
+            row |= ScaledModel(models[0].scaler, fit).as_row()
+        return pa.Table.from_pylist([row], to_arrow_schema(VALIDATED_MODELS))
+
+    n_rows = F.count("*").over(rolling.whole(rolling.daily_series()))
+    copies = (
+        fitting_rows.select(*KEYS, *layout.features, n_rows.alias("n_rows"))
+        .where(F.col("n_rows") > layout.look_back)
+        .withColumn("n_parts", F.ceil(F.col("n_rows") / ROWS_PER_PART))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    )
+    tasks = spread(copies, "symbol", "part", tasks_per_core=8).groupBy("symbol", "part", "n_parts")
+    parts = tasks.applyInArrow(fit_part, part_schema)
+    return parts.groupBy("symbol").applyInArrow(combine, VALIDATED_MODELS)
 
 
 def _apply_models(
@@ -165,7 +234,7 @@ def predict_next(
 
     def work(model: ScaledModel, rows: pa.Table) -> dict:
         window = model.scaler.scale(float_matrix(rows, layout.features))[np.newaxis]
-        return {"predicted": _predict(predictor, model, window, layout)[0]}
+        return {"predicted": predict_unscaled(predictor, model, window, layout)[0]}
 
     return _apply_models(latest_rows.select(*KEYS, *layout.features), models, work, _NEXT_VALUES)
 
@@ -202,6 +271,14 @@ def training_history(fits: DataFrame, *keys: str) -> DataFrame:
     return losses.select(*keys, (F.col("index") + 1).alias("epoch"), "n_train", "loss")
 
 
+def validation_history(models: DataFrame) -> DataFrame:
+    """The ``train_loss`` and ``validation_loss`` of ``VALIDATED_MODELS`` per ``epoch``, from 1."""
+    both = F.posexplode(F.arrays_zip("train_loss", "validation_loss")).alias("index", "both")
+    epochs = models.select("symbol", "n_train", "n_validation", both)
+    epoch = (F.col("index") + 1).alias("epoch")
+    return epochs.select("symbol", epoch, "n_train", "n_validation", "both.*")
+
+
 def failures_of(results: DataFrame) -> DataFrame:
     """One row per symbol with an ``error``, as a ``reason`` for leaving it out."""
     failed = results.where(F.col("error").isNotNull()).groupBy("symbol")

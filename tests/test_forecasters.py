@@ -6,7 +6,7 @@ import pytest
 from barloom.forecasters import attention
 from barloom.forecasters.attention import GatedAttentionNetwork
 from barloom.forecasters.base import Fit, Predictor, flattened, mean_squared
-from barloom.forecasters.forest import RandomForest
+from barloom.forecasters.forest import NODE, RandomForest, tree_links
 from barloom.forecasters.linear import DistributedLagRidge, MiniBatchLinear, Ridge
 from barloom.forecasters.recurrent import RecurrentNetwork
 
@@ -68,7 +68,7 @@ def test_attention_gradients_equal_central_differences(samples):
 
 
 def test_attention_weights_add_up_to_one_and_training_stops_early(samples):
-    network = GatedAttentionNetwork(epochs=200, batch_size=600, learning_rate=1.0, patience=2)
+    network = GatedAttentionNetwork(epochs=200, batch_size=600, learning_rate=1.0, tolerance=0)
     fit = network.fit(*samples)
     assert len(fit.losses) == np.argmin(fit.losses) + 3
     tensors = network.explain(fit, samples[0][:3])
@@ -76,24 +76,48 @@ def test_attention_weights_add_up_to_one_and_training_stops_early(samples):
     np.testing.assert_allclose(tensors["time_attention"].sum(), 1, rtol=1e-5)
 
 
-def test_a_tree_takes_the_best_split_at_every_node(samples):
-    windows, targets = samples[0][:200], np.sin(9 * flattened(samples[0][:200]).sum(axis=1))
-    forest, inputs = RandomForest(trees=1, max_depth=3, bins=8), flattened(windows)
-    cuts = np.quantile(inputs, np.arange(1, 8) / 8, axis=0)
-    drawn = np.random.default_rng(forest.seed).integers(200, size=200)
+@pytest.mark.parametrize(("epochs", "expected"), [(100, 1), (0, 1 / STEPS)])
+def test_time_attention_moves_to_an_older_step_only_by_training(samples, epochs, expected):
+    network, windows = GatedAttentionNetwork(epochs=epochs, batch_size=32), samples[0]
+    fit = network.fit(windows[:500], windows[:500, 1, PLANTED])
+    weights = network.explain(fit, windows[500:])["time_attention"].ravel()
+    assert weights[1] == pytest.approx(expected, abs=0.05)
 
-    def error(rows: np.ndarray) -> float:
-        return targets[rows].var() * len(rows) if len(rows) else 0.0
 
-    def least_error(rows: np.ndarray, depth: int) -> float:
-        if depth == 0 or len(rows) < forest.min_samples_split:
-            return error(rows)
-        lefts = [inputs[rows, index] <= cut for (_, index), cut in np.ndenumerate(cuts)]
-        left = min(lefts, key=lambda side: error(rows[side]) + error(rows[~side]))
-        return least_error(rows[left], depth - 1) + least_error(rows[~left], depth - 1)
+def test_a_tree_takes_the_best_of_all_splits_until_its_leaves_are_pure(samples):
+    windows = samples[0][:150].round(1)
+    inputs, targets = flattened(windows), np.sin(9 * samples[0][:150].sum(axis=(1, 2)))
+    nodes = np.frombuffer(RandomForest(trees=1).fit(windows, targets).payload, NODE)
+    left_child = tree_links(nodes)[1]
 
-    residuals = forest.predict(forest.fit(windows, targets), windows[drawn]) - targets[drawn]
-    assert np.square(residuals).sum() == pytest.approx(least_error(drawn, 3))
+    def error(rows: np.ndarray, left: np.ndarray) -> float:
+        return sum(targets[side].var() * len(side) for side in (rows[left], rows[~left]))
+
+    def depth_below(node: int, rows: np.ndarray) -> int:
+        feature, value = nodes[node]
+        if feature < 0:
+            assert set(targets[rows]) == {value}
+            return 0
+        splits = [column <= cut for column in inputs[rows].T for cut in np.unique(column)[:-1]]
+        left, child = inputs[rows, feature] <= value, left_child[node]
+        assert error(rows, left) == pytest.approx(min(error(rows, split) for split in splits))
+        return 1 + max(depth_below(child, rows[left]), depth_below(child + 1, rows[~left]))
+
+    assert depth_below(0, np.random.default_rng([42, 0]).integers(150, size=150)) > 5
+
+
+def test_five_samples_are_enough_to_split(samples):
+    forest, windows = RandomForest(), samples[0][:5]
+    assert len(set(forest.predict(forest.fit(windows, samples[1][:5]), windows))) == 5
+
+
+@pytest.mark.parametrize("n_parts", [3, 9])
+def test_a_forest_is_the_same_however_its_trees_are_shared_out(samples, n_parts):
+    forest, examples = RandomForest(trees=7), [values[:80] for values in samples]
+    whole = forest.fit(*examples)
+    joined = forest.combine([forest.fit_part(*examples, part, n_parts) for part in range(n_parts)])
+    assert joined.payload == whole.payload
+    np.testing.assert_allclose(joined.weights["importance"], whole.weights["importance"])
 
 
 def test_a_forest_is_repeatable_and_stays_within_its_targets(samples):
