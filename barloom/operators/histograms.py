@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barloom.operators.partitioning import spread
+
 FLAT_RANGE = 1e-9
 
+_LARGEST_INT = 2**31 - 1
+_BINS_AT_ONCE = 1 << 16
+
 
 def _bin_of(value: Column, low: Column, high: Column, bins: Column) -> Column:
     return F.least(F.floor((value - low) / (high - low) * bins), bins - 1).cast("int")
@@ -38,7 +43,8 @@ def histogram_by_symbol(panel: DataFrame, column: str) -> DataFrame:
     """Each symbol's own histogram, with the ``bin_count`` of every bin, empty ones included.
 
     The number of bins is the greater of Sturges' and the Freedman-Diaconis rule. A symbol whose
-    values are all equal gets one bin that spans 0.5 to either side.
+    values are all equal gets one bin that spans 0.5 to either side. Far outliers can call for
+    millions of bins, so runs of bins are dealt out to tasks before they become rows.
     """
     value, symbol = F.col(column), Window.partitionBy("symbol")
     spreads = panel.where(value.isNotNull()).select(
@@ -53,10 +59,12 @@ def histogram_by_symbol(panel: DataFrame, column: str) -> DataFrame:
     freedman_diaconis = F.when(
         q75 - q25 >= FLAT_RANGE, (maximum - minimum) * F.cbrt("n") / (2 * (q75 - q25))
     )
+    bins = F.when(is_flat, 1).otherwise(F.ceil(F.greatest(sturges, freedman_diaconis)))
+    too_many = F.format_string("%s needs %d bins, more than an int can number", "symbol", bins)
     layout = {
         "low": F.when(is_flat, minimum - 0.5).otherwise(minimum),
         "high": F.when(is_flat, minimum + 0.5).otherwise(maximum),
-        "bins": F.when(is_flat, 1).otherwise(F.ceil(F.greatest(sturges, freedman_diaconis))),
+        "bins": F.when(bins > _LARGEST_INT, F.raise_error(too_many)).otherwise(bins),
     }
     span = [F.col(name) for name in layout]
     counts = (
@@ -66,6 +74,11 @@ def histogram_by_symbol(panel: DataFrame, column: str) -> DataFrame:
         .groupBy("symbol", *span)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
-    every_bin = F.explode(F.sequence(F.lit(0), F.col("bins").cast("int") - 1))
+    first, last = F.col("first_bin"), F.least(F.col("first_bin") + _BINS_AT_ONCE, "bins") - 1
+    starts = F.explode(F.sequence(F.lit(0), F.col("bins") - 1, F.lit(_BINS_AT_ONCE)))
+    own_counts = F.map_filter("counts", lambda number, _: number.between(first, last))
+    runs = counts.withColumn("first_bin", starts).withColumn("counts", own_counts)
+    every_bin = F.explode(F.sequence(first.cast("int"), last.cast("int")))
+    expanded = spread(runs, "symbol", "first_bin").withColumn("bin", every_bin)
     bin_count = F.coalesce(F.try_element_at("counts", "bin"), F.lit(0)).alias("bin_count")
-    return counts.withColumn("bin", every_bin).select("symbol", "bin", *_edges(*span), bin_count)
+    return expanded.select("symbol", "bin", *_edges(*span), bin_count)

@@ -50,15 +50,22 @@ def with_bollinger_bands(
 
 def rolling_statistics(bars: DataFrame, period: int = BAND_PERIOD) -> DataFrame:
     """A one-deviation band around the moving average, and daily returns with their volatility."""
-    series = rolling.daily_series()
-    banded = with_bollinger_bands(bars, period, width=1)
-    return banded.withColumn("daily_return", rolling.daily_return("close", series)).select(
+    daily_return = rolling.daily_return("close", rolling.daily_series())
+    moments = spread(bars, "symbol").withColumns(_moving_moments(period))
+    return rolling_series(moments.withColumn("daily_return", daily_return), period)
+
+
+def rolling_series(panel: DataFrame, period: int = BAND_PERIOD) -> DataFrame:
+    """``rolling_statistics`` of a panel that already holds the moving moments and the returns."""
+    upper, lower = bands(f"sma_{period}", f"volatility_{period}", 1)
+    volatility = rolling.volatility("daily_return", rolling.daily_series(), period)
+    return panel.select(
         *KEYS,
         F.col(f"sma_{period}").alias("rolling_mean"),
-        F.col("bb_upper").alias("band_upper"),
-        F.col("bb_lower").alias("band_lower"),
+        upper.alias("band_upper"),
+        lower.alias("band_lower"),
         "daily_return",
-        rolling.volatility("daily_return", series, period).alias("return_volatility"),
+        volatility.alias("return_volatility"),
     )
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from barloom.operators.columns import long_values, per_column
 from barloom.operators.quantiles import QUARTILES, exact_quantiles, sketch_quantiles
 from barloom.operators.ranking import with_place
-from barloom.schemas import DOUBLE, INT, STRING, struct_of
+from barloom.schemas import DOUBLE, STRING, struct_of
 from barloom.sources.tables import literal_table
 
 QUARTILE_NAMES = ("q25", "q50", "q75")
 WHISKER_REACH = 1.5
 
-_COLUMN_QUARTILES = struct_of(slot=INT, column_name=STRING, **dict.fromkeys(QUARTILE_NAMES, DOUBLE))
+_COLUMN_QUARTILES = struct_of(column_name=STRING, **dict.fromkeys(QUARTILE_NAMES, DOUBLE))
 
 
 def _moments(column: str) -> list[Column]:
@@ -27,24 +27,26 @@ def _moments(column: str) -> list[Column]:
     ]
 
 
-def _quartile_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def quartile_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The exact quartiles per ``column_name``, evaluated now so that several tables can use them."""
     found = exact_quantiles(rows, columns)
     unknown = [None] * len(QUARTILES)
-    quartiles = [
-        (slot, name, *(found[name].values if name in found else unknown))
-        for slot, name in enumerate(columns)
-    ]
+    quartiles = [(name, *(found[name].values if name in found else unknown)) for name in columns]
     return literal_table(rows.sparkSession, quartiles, _COLUMN_QUARTILES)
 
 
+def description(moments: DataFrame, quartiles: DataFrame) -> DataFrame:
+    """The table of ``describe_numeric`` from its two halves."""
+    described = quartiles.join(moments, "column_name", "left").fillna(0, "n")
+    return described.select("column_name", "n", "mean", "std", "min", *QUARTILE_NAMES, "max")
+
+
 def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per column.
 
     ``rows`` is read several times, so it should be a stored table.
     """
-    moments = per_column(rows, columns, *_moments("value"))
-    described = moments.join(_quartile_table(rows, columns), "column_name")
-    return described.select("column_name", "n", "mean", "std", "min", *QUARTILE_NAMES, "max")
+    return description(per_column(rows, columns, *_moments("value")), quartile_table(rows, columns))
 
 
 def approx_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,12 +56,16 @@ def approx_describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return sketched.select("column_name", "n", "mean", "min", *quartiles, "max")
 
 
-def box_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def box_stats(
+    rows: DataFrame, columns: Sequence[str], quartiles: DataFrame | None = None
+) -> DataFrame:
     """Exact quartiles, whiskers at the furthest values within 1.5 IQR, and outliers per column.
 
-    ``rows`` is read several times, so it should be a stored table.
+    Unless a ``quartile_table`` is given, ``rows`` is read several times and should be stored.
     """
-    quartiles = _quartile_table(rows, columns)
+    quartiles = quartile_table(rows, columns) if quartiles is None else quartiles
+    slot = F.array_position(F.lit(list(columns)), F.col("column_name")).cast("int") - 1
+    quartiles = quartiles.withColumn("slot", slot).where(F.col("slot") >= 0)
     value, reach = F.col("value"), WHISKER_REACH * (F.col("q75") - F.col("q25"))
     fenced = value.between(F.col("q25") - reach, F.col("q75") + reach)
     # The broadcast table has one row per column.

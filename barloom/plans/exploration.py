@@ -1,13 +1,15 @@
 """The exploratory report: a summary of the panel and the numbers behind every chart."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from barloom.concurrency import run_concurrently
 from barloom.operators import correlation, histograms, profile, quality
-from barloom.operators.indicators import rolling_statistics
+from barloom.operators.indicators import rolling_series
 from barloom.operators.selection import select_features
 from barloom.schemas import PANEL_NUMBERS
 from barloom.sources.panel import read_panel
-from barloom.sources.tables import Tables, write_table, write_tables
+from barloom.sources.tables import Tables, evaluated, materialize, write_tables
 
 KEY_INDICATORS = ("rsi_14", "macd", "atr_14")
 PRICE_BAND_SERIES = ("close", "sma_20", "bb_upper", "bb_lower")
@@ -17,20 +19,41 @@ MACD_SERIES = ("close", "macd", "macd_signal", "macd_hist")
 def explore_panel(spark: SparkSession, panel: str, output: str) -> Tables:
     """Profile a written panel. Every run replaces all tables of the report."""
     rows = read_panel(spark, panel)
-    tables = {
-        "numeric_statistics": lambda: profile.describe_numeric(rows, PANEL_NUMBERS),
-        "box_statistics": lambda: profile.box_stats(rows, KEY_INDICATORS),
+    direct = {
         "summary": lambda: quality.dataset_summary(rows),
-        "correlations": lambda: correlation.correlation_matrix(rows, PANEL_NUMBERS),
-        "correlations_by_symbol": lambda: correlation.correlation_by_symbol(rows, PANEL_NUMBERS),
         "volatility_ranking": lambda: profile.volatility_ranking(rows),
         "return_histogram": lambda: histograms.histogram(rows, "daily_return"),
         "rsi_histograms": lambda: histograms.histogram_by_symbol(rows, "rsi_14"),
-        "close_by_symbol": lambda: profile.symbol_stats(rows, "close"),
-        "rolling_series": lambda: rolling_statistics(rows),
+        "rolling_series": lambda: rolling_series(rows),
         "price_band_series": lambda: select_features(rows, PRICE_BAND_SERIES),
         "macd_series": lambda: select_features(rows, MACD_SERIES),
     }
-    report = write_tables(spark, output, tables)
-    strongest = correlation.top_correlations(report["correlations"], PANEL_NUMBERS)
-    return report | {"top_correlations": write_table(strongest, f"{output}/top_correlations")}
+    halves = {
+        "derived": lambda: _write_statistics(rows, output),
+        "direct": lambda: write_tables(spark, output, direct),
+    }
+    written = run_concurrently(spark, halves)
+    return written["derived"] | written["direct"]
+
+
+def _write_statistics(rows: DataFrame, output: str) -> Tables:
+    """The tables that follow from one search for the quartiles and one pass for the moments."""
+    spark, columns = rows.sparkSession, PANEL_NUMBERS
+    passes = {
+        "quartiles": lambda: profile.quartile_table(rows, columns),
+        "moments": lambda: materialize(correlation.symbol_moments(rows, columns)),
+    }
+    quartiles, by_symbol = run_concurrently(spark, passes).values()
+    overall = evaluated(correlation.merged_moments(by_symbol))
+    matrix = correlation.correlation_matrix(rows, columns, overall)
+    per_symbol = correlation.column_moments(by_symbol, columns, "symbol")
+    moments = correlation.column_moments(overall, columns)
+    tables = {
+        "numeric_statistics": profile.description(moments, quartiles),
+        "box_statistics": profile.box_stats(rows, KEY_INDICATORS, quartiles),
+        "correlations": matrix,
+        "top_correlations": correlation.top_correlations(matrix, columns),
+        "correlations_by_symbol": correlation.correlation_by_symbol(rows, columns, by_symbol),
+        "close_by_symbol": per_symbol.where(F.col("column_name") == "close").drop("column_name"),
+    }
+    return write_tables(spark, output, tables)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barloom.operators import correlation, histograms, outliers, profile
@@ -200,3 +201,15 @@ def test_top_correlations_can_list_pairs_both_ways(spark):
     matrix = correlation.correlation_matrix(rows, names)
     top = correlation.top_correlations(matrix, names, mirrored=True).where("side = 'highest'")
     assert tuples(top, "place", "col_a") == [(1, "close"), (2, "volume")]
+
+
+def test_far_outliers_get_millions_of_bins_or_an_error_that_names_the_symbol(spark):
+    def histogram(step: float):
+        closes = [0.0, 100.0, *(50 + step * number for number in range(100))]
+        return histograms.histogram_by_symbol(bar_table(spark, bars_of("WILD", closes)), "close")
+
+    n_bins = math.ceil(100 * 102 ** (1 / 3) / (2 * 50.5e-6))
+    totals = histogram(1e-6).selectExpr("count(*)", "sum(bin)", "sum(bin_count)")
+    assert tuple(totals.first()) == (n_bins, n_bins * (n_bins - 1) // 2, 102) and n_bins > 4e6
+    with pytest.raises(PySparkException, match="WILD needs"):
+        histogram(1e-10).count()
