@@ -51,22 +51,29 @@ def _prediction() -> Column:
     return (F.col("slope") * F.col("previous") + F.col("intercept")).alias("predicted")
 
 
+def _checksum() -> Column:
+    return F.bit_xor(F.xxhash64("date", "previous", "actual")).alias("checksum")
+
+
 def fit_lines(samples: DataFrame) -> DataFrame:
-    """One line per symbol, in the same row as the price range and last date that it has seen."""
+    """One line per symbol, with the price range, last date and ``checksum`` of its samples."""
     fitted = samples.groupBy("symbol").agg(
         *_line(),
         F.max("date").alias("trained_through"),
         F.min(F.least("previous", "actual")).alias("close_min"),
         F.max(F.greatest("previous", "actual")).alias("close_max"),
+        _checksum(),
     )
-    return fitted.select(LINE_MODELS.names)
+    return fitted.select(*LINE_MODELS.names, "checksum")
 
 
 def refit_stale_lines(samples: DataFrame, models: DataFrame) -> DataFrame:
-    """Fresh lines for the symbols that have no model, or a sample that their model has not seen."""
-    seen = models.select("symbol", F.col("trained_through").alias("seen"))
-    is_stale = F.col("seen").isNull() | (F.col("trained_through") > F.col("seen"))
-    return fit_lines(samples).join(seen, "symbol", "left").where(is_stale).drop("seen")
+    """Fresh lines for just those symbols whose samples are not the ones their model has seen."""
+    current = samples.groupBy("symbol").agg(
+        F.count("*").alias("n_train"), F.max("date").alias("trained_through"), _checksum()
+    )
+    stale = current.join(models, current.columns, "left_anti")
+    return fit_lines(samples.join(stale, "symbol", "left_semi"))
 
 
 def _tests_with_running_lines(samples: DataFrame, test_start: dt.date) -> DataFrame:

@@ -17,8 +17,10 @@ from barloom.operators.selection import (
     filter_universe,
     finite_numbers,
     greatest_per_key,
+    rows_for,
 )
 from barloom.schemas import BAR_VALUES, DAILY_BARS, KEYS
+from barloom.sources.tables import materialize
 
 _SYMBOL_DAY = ["symbol", "day"]
 
@@ -73,8 +75,9 @@ def bars_due(
 
 def new_rows(answers: DataFrame, store: DataFrame) -> DataFrame:
     """The answers for a symbol and ``day`` on which the store has no row at all."""
-    stored = store.select("symbol", utc_day("date").alias("day")).distinct()
-    return answers.join(stored, _SYMBOL_DAY, "left_anti")
+    answers = materialize(answers)
+    stored = rows_for(store, answers, "day").select("symbol", utc_day("date").alias("day"))
+    return answers.join(stored.distinct(), _SYMBOL_DAY, "left_anti")
 
 
 def flag_gap_fillers(answers: DataFrame, store: DataFrame) -> DataFrame:
@@ -84,6 +87,17 @@ def flag_gap_fillers(answers: DataFrame, store: DataFrame) -> DataFrame:
     return joined.withColumn("fills_gap", fills_gap).drop("last_stored")
 
 
+def _latest_closed_bars(feed: DataFrame) -> DataFrame:
+    answers = finished_bars(feed.where(is_finite("close")))
+    return answers.withColumn("date", F.col("day")).select(DAILY_BARS.names)
+
+
+def revised_bars(feed: DataFrame, bars: DataFrame) -> DataFrame:
+    """The bars with the feed's latest finished bars that have a close put in their place."""
+    answers = _latest_closed_bars(feed)
+    return bars.join(answers, list(KEYS), "left_anti").unionByName(answers)
+
+
 def revisions(feed: DataFrame, bars: DataFrame) -> DataFrame:
     """The feed's latest finished bars with a close that differ from ``bars``.
 
@@ -92,8 +106,7 @@ def revisions(feed: DataFrame, bars: DataFrame) -> DataFrame:
     held = bars.select(*KEYS, F.struct(*BAR_VALUES).alias("held"))
     outcome = F.when(F.col("held").isNull(), "inserted").otherwise("updated")
     return (
-        finished_bars(feed.where(is_finite("close")))
-        .withColumn("date", F.col("day"))
+        _latest_closed_bars(feed)
         .join(held, list(KEYS), "left")
         .where(~F.struct(*BAR_VALUES).eqNullSafe(F.col("held")))
         .select(*DAILY_BARS.names, outcome.alias("outcome"))

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from barloom.functions import rolling
 from barloom.operators.indicators import BAND_PERIOD, with_window_indicators
 from barloom.operators.partitioning import spread
+from barloom.operators.ranking import top_rows
+from barloom.operators.selection import day_of, drop_incomplete
 from barloom.operators.smoothing import with_macd
 from barloom.schemas import BAR_VALUES, DAILY_BARS, KEYS, RESUMABLE_PANEL
 
@@ -14,6 +16,25 @@ _CARRIED_AVERAGES = {name: f"carried_{name}" for name in ("ema_12", "ema_26", "m
 _CARRIED = _CARRIED_AVERAGES | {"obv": "carried_obv"}
 
 
+def resume_points(first_changes: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per symbol with a ``first_changed`` day, the day ``resume_from`` before which nothing matters.
+
+    It is that of the twentieth earlier row with a close and a volume, or null if there are fewer.
+    Each task forwards no more than its own twenty rows of a symbol.
+    """
+    settled = drop_incomplete(panel, ("close", "volume")).select(*KEYS).join(first_changes, "symbol")
+    earlier = settled.where(F.col("date") < F.col("first_changed"))
+    latest = top_rows(earlier, [F.desc("date")], BAND_PERIOD, by=["symbol"])
+    points = latest.where(F.col("place") == BAND_PERIOD).select(*KEYS).toDF("symbol", "resume_from")
+    return first_changes.select("symbol").join(points, "symbol", "left")
+
+
+def from_resume_points(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """The raw or panel rows of the symbols in ``points``, from each one's point on."""
+    is_needed = F.coalesce(day_of(rows) >= F.col("resume_from"), F.lit(True))
+    return rows.join(points, "symbol").where(is_needed).select(rows.columns)
+
+
 def changed_panel_rows(bars: DataFrame, panel: DataFrame) -> DataFrame:
     """The rows to upsert so that a resumable ``panel`` equals the panel of ``bars``.
 
@@ -36,6 +57,12 @@ def panel_tail(panel: DataFrame) -> DataFrame:
     return _without_distant_past(panel.withColumn("is_new", F.lit(False))).drop("is_new")
 
 
+def overtaken_bars(tail: DataFrame, bars: DataFrame) -> DataFrame:
+    """The bars that ``extend_panel`` leaves out, with the day their symbol is ``published_to``."""
+    published = tail.groupBy("symbol").agg(F.max("date").alias("published_to"))
+    return bars.join(published, "symbol").where(F.col("date") <= F.col("published_to"))
+
+
 def extend_panel(tail: DataFrame, bars: DataFrame) -> DataFrame:
     """The resumable panel rows of ``bars``, carrying on from the ``panel_tail`` of earlier rows.
 

@@ -77,6 +77,16 @@ def within_days_of(rows: DataFrame, other: DataFrame, day: ColumnOrName) -> Data
     return rows.limit(0) if first is None else filter_period(rows, first, after)
 
 
+def rows_for(rows: DataFrame, wanted: DataFrame, day: str) -> DataFrame:
+    """The rows for which a stored table has the same symbol and ``day``.
+
+    If that table is small, Spark picks the rows out of the scan and shuffles none of the others.
+    """
+    keys = wanted.select(F.col("symbol").alias("wanted_symbol"), F.col(day).alias("wanted_day"))
+    same = (F.col("symbol") == F.col("wanted_symbol")) & (day_of(rows) == F.col("wanted_day"))
+    return within_days_of(rows, wanted, day).join(keys, same, "left_semi")
+
+
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The rows without a null in the named columns, by default in any."""
     return rows.dropna(subset=None if columns is None else list(columns))

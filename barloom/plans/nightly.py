@@ -5,13 +5,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.indicators import indicator_panel, panel_bars
 from barloom.plans.ingest import ingest_daily_bars
+from barloom.plans.panel import refresh_panel
 from barloom.plans.publish import audit_coverage
 from barloom.plans.scoring import forecast_next_close
 from barloom.schemas import BAR_FEED, BAR_STORE, SAVED_NETWORKS, SYMBOLS
 from barloom.sources import storage
 from barloom.sources.ledger import Ledger
+from barloom.sources.panel import read_panel
 from barloom.sources.tables import read_checked, read_table, write_table
 
 STATUS_INDICATORS = ("close", "sma_20", "rsi_14", "macd")
@@ -37,8 +38,9 @@ def nightly_run(
 ) -> DataFrame:
     """Run all nightly stages and return a status row per stored symbol.
 
-    The tables of a run go to ``<output>/<run date>/``. Every finished stage is recorded there in
-    ``stages`` with its row count, and a restart for the same date does only what is left.
+    ``<output>/panel`` is carried on from night to night. The other tables of a run go to
+    ``<output>/<run date>/``. Every finished stage is recorded there in ``stages`` with its row
+    count, and a restart for the same date does only what is left.
     """
     read_checked(spark, constituents, SYMBOLS)
     read_checked(spark, feed, BAR_FEED)
@@ -46,37 +48,32 @@ def nightly_run(
     if storage.exists(spark, store):
         read_checked(spark, store, BAR_STORE)
 
-    folder = f"{output}/{run_date.isoformat()}"
+    folder, panel = f"{output}/{run_date.isoformat()}", f"{output}/panel"
 
     def ingest() -> DataFrame:
         tables = ingest_daily_bars(spark, constituents, feed, store, f"{folder}/ingest", run_date)
         return tables["store"].where("is_new")
 
-    def panel() -> DataFrame:
-        bars = panel_bars(read_table(spark, store, BAR_STORE))
-        return write_table(indicator_panel(bars), f"{folder}/panel")
-
     ledger = Ledger(spark, f"{folder}/stages")
     ledger.run_once("ingest", ingest)
     ledger.run_each_once(
         {
-            "panel": panel,
+            "panel": lambda: refresh_panel(spark, store, panel),
             "coverage": lambda: audit_coverage(spark, store, f"{folder}/coverage"),
             "forecasts": lambda: forecast_next_close(spark, store, networks, f"{folder}/forecasts"),
         }
     )
-    ledger.run_once("status", lambda: write_table(_status(spark, folder), f"{folder}/status"))
-    return spark.read.parquet(f"{folder}/status")
+    status = f"{folder}/status"
+    ledger.run_once("status", lambda: write_table(_status(spark, folder, panel), status))
+    return spark.read.parquet(status)
 
 
-def _status(spark: SparkSession, folder: str) -> DataFrame:
-    ingested, panel, coverage, forecasts = (
-        spark.read.parquet(f"{folder}/{stage}")
-        for stage in ("ingest", "panel", "coverage", "forecasts")
-    )
-    latest = panel.groupBy("symbol").agg(
-        *(F.max_by(name, "date").alias(name) for name in STATUS_INDICATORS)
+def _status(spark: SparkSession, folder: str, panel: str) -> DataFrame:
+    ingested, coverage, forecasts = (
+        spark.read.parquet(f"{folder}/{stage}") for stage in ("ingest", "coverage", "forecasts")
     )
+    newest = [F.max_by(name, "date").alias(name) for name in STATUS_INDICATORS]
+    latest = read_panel(spark, panel).groupBy("symbol").agg(*newest)
     return (
         coverage.join(ingested, "symbol", "left")
         .join(latest, "symbol", "left")

@@ -13,6 +13,9 @@ from barloom.streaming.inbox import arriving_files, await_all, start_available
 
 GRACE_SECONDS = 3_600
 
+# Spark's watermark starts in 1970 and drops all that is older, so event time runs this far ahead.
+_EVENT_TIME_LEAD_DAYS = 800_000
+
 
 def rejection(grace_seconds: int = GRACE_SECONDS) -> Column:
     """Why a trade is left out of the live bars; null if it counts.
@@ -33,11 +36,13 @@ def closed_daily_bars(trades: DataFrame, grace_seconds: int = GRACE_SECONDS) ->
     Redeliveries are dropped by day rather than by instant. So a trade is accepted for as long as
     its day is open, and its id is forgotten when the day closes.
     """
+    lead = _EVENT_TIME_LEAD_DAYS * SECONDS_PER_DAY * 1_000_000
     return (
         trades.where(rejection(grace_seconds).isNull())
-        .withWatermark("traded_at", f"{grace_seconds} seconds")
+        .withColumn("event_time", F.timestamp_micros(F.unix_micros("traded_at") + lead))
+        .withWatermark("event_time", f"{grace_seconds} seconds")
         .select(
-            F.window("traded_at", "1 day").alias("day"),
+            F.window("event_time", "1 day").alias("day"),
             F.unix_micros("traded_at").alias("instant"),
             "trade_id",
             "symbol",
@@ -47,7 +52,7 @@ def closed_daily_bars(trades: DataFrame, grace_seconds: int = GRACE_SECONDS) ->
         .dropDuplicates(["day", "trade_id"])
         .groupBy("symbol", "day")
         .agg(*bar_aggregates(F.struct("instant", "trade_id")))
-        .withColumn("day", utc_day("day.start"))
+        .withColumn("day", F.date_sub(utc_day("day.start"), _EVENT_TIME_LEAD_DAYS))
         .withColumnRenamed("day", "date")
     )
 

@@ -11,10 +11,10 @@ from barloom.operators.metrics import (
     latest_predictions,
     with_actuals,
 )
-from barloom.operators.selection import within_days_of
+from barloom.operators.selection import rows_for
 from barloom.schemas import BAR_STORE, DATE, DOUBLE, FORECAST_LOG, LONG, STRING, struct_of
 from barloom.sources.keyed_table import KeyedTable
-from barloom.sources.tables import read_table
+from barloom.sources.tables import materialize, read_table
 from barloom.streaming.inbox import arriving_files, await_all, start_available
 
 _RUN_SYMBOL = ("run_id", "symbol")
@@ -29,17 +29,22 @@ def stream_forecast_metrics(
     """After each batch, upsert the ``metrics`` of the runs and symbols that it touched.
 
     ``predictions`` keeps the one that counts for every day, so a correction replaces it however
-    late it comes, and a batch that runs twice counts nothing twice.
+    late it comes, and a batch that runs twice counts nothing twice. A batch writes only the
+    predictions that it changes.
     """
     stored = read_table(spark, store, BAR_STORE)
     counted = KeyedTable(spark, f"{output}/predictions", FORECAST_LOG, PREDICTION_KEYS)
     metrics = KeyedTable(spark, f"{output}/metrics", LIVE_METRICS, _RUN_SYMBOL)
 
     def update(arrived: DataFrame, _batch_id: int) -> None:
-        touched = arrived.select(*_RUN_SYMBOL).distinct()
-        earlier = counted.read().join(touched, list(_RUN_SYMBOL), "left_semi")
-        current = counted.upsert(latest_predictions(earlier.unionByName(arrived)))
-        bars = clean_bars(within_days_of(stored, current, "target_date"))
+        latest = materialize(latest_predictions(arrived).select(FORECAST_LOG.names))
+        held = counted.read(among=latest.select(*PREDICTION_KEYS))
+        winners = latest_predictions(held.union(latest)).select(FORECAST_LOG.names)
+        counted.upsert(winners.subtract(held))
+
+        # A batch that runs again changes no winner, but may still owe the metrics.
+        current = materialize(counted.read(among=latest.select(*_RUN_SYMBOL)))
+        bars = clean_bars(rows_for(stored, current, "target_date"))
         counts = (F.count("*").alias("n"), F.max("target_date").alias("last_target"))
         scored = with_actuals(current, bars).groupBy(*_RUN_SYMBOL)
         metrics.upsert(scored.agg(*counts, *error_aggregates()))

@@ -1,16 +1,19 @@
 """Extending each symbol's indicators as new days arrive."""
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.indicators import PANEL_START, panel_bars
-from barloom.operators.panel_updates import extend_panel, panel_tail
+from barloom.operators.panel_updates import extend_panel, overtaken_bars, panel_tail
 from barloom.schemas import BAR_STORE, PANEL, RESUMABLE_PANEL
 from barloom.sources import storage
 from barloom.sources.tables import literal_table, read_table, write_table
 from barloom.streaming.inbox import arriving_files, await_all, start_available
 
+log = logging.getLogger(__name__)
+
 
 def stream_indicators(
     spark: SparkSession,
@@ -21,10 +24,12 @@ def stream_indicators(
 ) -> DataFrame:
     """Append the indicator rows of arriving raw bars to ``panel``, which is returned.
 
-    Days must arrive in order, each within one batch. A batch reads only the ``tail`` of about 20
-    rows per symbol that the batch before left. It writes its own partition of the panel and the
-    other of two tail folders, so a batch that runs twice starts from the same state and leaves
-    the same rows.
+    Days must arrive in order, each within one batch. A bar that comes later than that would change
+    published rows, so it is logged and set aside in ``rejected``.
+
+    A batch reads only the ``tail`` of about 20 rows per symbol that the batch before left. It
+    writes its own partition of the panel and the other of two tail folders, so a batch that runs
+    twice starts from the same state and leaves the same rows.
     """
 
     def read_if_written(name: str) -> DataFrame:
@@ -34,8 +39,11 @@ def stream_indicators(
 
     def extend(raw_bars: DataFrame, batch_id: int) -> None:
         tail = read_if_written(f"tail/{(batch_id - 1) % 2}")
-        rows = extend_panel(tail, panel_bars(raw_bars, start))
-        published = write_table(rows, f"{output}/panel/batch={batch_id}")
+        bars = panel_bars(raw_bars, start)
+        late = write_table(overtaken_bars(tail, bars), f"{output}/rejected/batch={batch_id}")
+        if n_late := late.count():
+            log.warning("%d bars came after a later day and are in %s/rejected", n_late, output)
+        published = write_table(extend_panel(tail, bars), f"{output}/panel/batch={batch_id}")
         write_table(panel_tail(tail.unionByName(published)), f"{output}/tail/{batch_id % 2}")
 
     raw = arriving_files(spark, inbox, BAR_STORE, files_per_batch)

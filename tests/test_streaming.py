@@ -119,3 +119,19 @@ def test_a_correction_replaces_a_prediction_and_a_stale_one_does_not(spark, tmp_
     forget_last_commit(tmp_path)
     assert run(("2020-01-01", 10.0, "2022-01-03"), ("2020-01-02", 99.0, "2022-01-01")) == [(2, 1.0)]
     assert run(("2020-01-01", NAN, "2022-01-04"), ("2020-01-09", 1.0, "2022-01-04")) == [(2, 1.0)]
+
+
+def test_days_before_1970_are_published_too(spark, tmp_path, deliver):
+    days = ("1929-10-29", "1969-12-31", "1970-01-01", "1970-01-05")
+    trades = [(n, "AAA", *[instant(f"{date} 12:00")] * 2, 1.0, 1) for n, date in enumerate(days)]
+    bars = stream_daily_bars(spark, deliver(trades, TRADES), f"{tmp_path}/out")["bars"]
+    assert tuples(bars, "date") == [(day(date),) for date in days[:3]]
+
+
+def test_a_late_day_is_set_aside_and_reported(spark, tmp_path, deliver, caplog):
+    bars = random_walk("AAA", 5)
+    for portion in (bars[:1] + bars[2:4], bars[1:2] + bars[4:]):
+        panel = stream_indicators(spark, deliver(as_stored(portion), BAR_STORE), f"{tmp_path}/out")
+    assert panel.count() == 4 and "1 bars came after a later day" in caplog.text
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected")
+    assert tuples(rejected, "date", "published_to") == [(bars[1][1], bars[3][1])]
