@@ -180,13 +180,20 @@ def make_sequences(
     return drop_incomplete(sequences, ("date", "window_start"))
 
 
-def flat_samples(split_rows: DataFrame, layout: WindowLayout = BAR_WINDOWS) -> DataFrame:
+def flat_samples(
+    split_rows: DataFrame, layout: WindowLayout = BAR_WINDOWS, tests_only: bool = False
+) -> DataFrame:
     """One row per sample with its scaled window as the vector ``inputs``, oldest row first.
 
     Each symbol is min-max scaled by its fitting rows. ``target`` is scaled and ``actual`` is not.
+    With ``tests_only`` no window is built further back than the tests' predecessors.
     """
     series = rolling.daily_series()
     scaled = scale_by_fitting_rows(split_rows.withColumn("actual", F.col(layout.target)), layout)
+    is_wanted = F.col("split") == "test" if tests_only else F.col("split") != "lead_in"
+    if tests_only:
+        needed = F.lead(is_wanted, layout.look_back, True).over(series)
+        scaled = scaled.withColumn("needed", needed).where("needed")
     window = F.collect_list(double_array(layout.features)).over(
         series.rowsBetween(-layout.look_back, -1)
     )
@@ -197,7 +204,7 @@ def flat_samples(split_rows: DataFrame, layout: WindowLayout = BAR_WINDOWS) -> D
         F.col(layout.target).alias("target"),
         "actual",
     )
-    return samples.where(F.col("split") != "lead_in")
+    return samples.where(is_wanted)
 
 
 def scale_by_fitting_rows(split_rows: DataFrame, layout: WindowLayout) -> DataFrame:

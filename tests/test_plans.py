@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.forecasters.linear import Ridge
+from barloom.operators.backtest import BacktestConfig, backtest
 from barloom.operators.bars import valid_trades
 from barloom.operators.partitioning import sorted_blocks
+from barloom.operators.pooled import training_vectors
+from barloom.operators.samples import BAR_WINDOWS
+from barloom.plans.training import split_bars
 from barloom.queries import inputs
 from barloom.queries.catalog import QUERIES
 
@@ -37,12 +42,11 @@ def plan(capsys):
         ("macd_lines", 2),
         ("wilder_indicators", 2),
         ("map_series_isolated", 2),
-        ("rsi_histogram_by_symbol", 2),
+        ("rsi_histogram_by_symbol", 3),
         ("make_sequences", 2),
         ("walk_forward_folds", 2),
         ("holdout_lag1", 2),
         ("walk_forward_lag1", 2),
-        ("walk_forward_ridge", 2),
         ("fill_and_label", 3),
         ("correlation_by_symbol", 3),
         ("approx_describe", 3),
@@ -63,6 +67,18 @@ def test_the_panel_pushes_its_start_down_and_reduces_rows_before_the_first_shuff
     assert (text.count("- Window "), text.count("FlatMapGroupsInArrow")) == (2, 1)
 
 
+def test_a_backtest_shuffles_plain_rows_twice(spark, small_dir, plan):
+    text = plan(backtest(inputs.bars(spark, small_dir), Ridge(), BacktestConfig(BAR_WINDOWS)))
+    assert text.count("- Exchange ") == 2
+    assert not [operator for operator in NEVER if operator in text]
+
+
+def test_pooled_windows_are_built_after_the_last_shuffle(spark, small_dir, plan):
+    rows = split_bars(spark, inputs.path(small_dir, "bar_store"), validation=0.1)
+    text = plan(training_vectors(rows, BAR_WINDOWS, partitions=4))
+    assert text.rindex("collect_list") < text.index("Exchange")
+
+
 def test_a_panel_without_macd_stays_in_the_jvm(spark, small_dir, plan):
     assert "Arrow" not in plan(inputs.panel(spark, small_dir, ["rsi_14", "obv"]))
 
