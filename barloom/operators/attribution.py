@@ -1,5 +1,6 @@
 """Reducing gradients, attention weights and saliency files to a value per feature or step."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -91,9 +92,19 @@ def compare_saliency(run_saliency: DataFrame) -> DataFrame:
 
 
 def side_by_side(rows: DataFrame, by: Sequence[str], label: str, value: str) -> DataFrame:
-    """One row per group, with ``value`` as a map keyed by the few features or model types."""
-    entries = F.sort_array(F.collect_list(F.struct(label, value)))
-    return rows.groupBy(*by).agg(F.map_from_entries(entries).alias(value))
+    """One row per group, with a column of ``value`` for each of the few values of ``label``.
+
+    Columns bear their label, with ``_`` for what a name cannot hold and after one that is taken.
+    Spark refuses more labels than ``spark.sql.pivotMaxValues``.
+    """
+    wide = rows.groupBy(*by).pivot(label).agg(F.max(value))
+    names: dict[str, str] = {}
+    for column in wide.columns:
+        name = re.sub(r"\W", "_", column) or "_"
+        while name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    return wide.toDF(*names.values())
 
 
 def importance_by_symbol(models: DataFrame, names: DataFrame) -> DataFrame:

@@ -78,15 +78,18 @@ def combine_time_saliency(spark: SparkSession, folder: str, output: str) -> Data
 def compare_saliency(spark: SparkSession, folder: str, output: str) -> Tables:
     """Compare mean feature importance between model types, from the saliency files of all runs.
 
-    ``summary`` has one row per model type and set, and ``side_by_side`` one row per feature.
+    ``summary.csv`` has a row per model type and set and a column per feature, and
+    ``side_by_side.csv`` a row per feature and a column per model type.
     """
     by_run = materialize(attribution.saliency_by_run(read_feature_saliency(spark, folder)))
     comparison = attribution.compare_saliency(by_run)
     run = ("model_type", "hyperparam_set", "folder")
     feature = ("feature_rank", "feature", "overall")
     tables = {
-        "summary": attribution.side_by_side(by_run, run, "feature", "saliency"),
+        "summary.csv": lambda: attribution.side_by_side(by_run, run, "feature", "saliency"),
         "comparison": comparison,
-        "side_by_side": attribution.side_by_side(comparison, feature, "model_type", "importance"),
+        "side_by_side.csv": lambda: attribution.side_by_side(
+            comparison, feature, "model_type", "importance"
+        ).orderBy("feature_rank"),
     }
     return write_tables(spark, output, tables)

@@ -1,5 +1,6 @@
 """Tables, files and the shared folder. All file contents, corrupt or not, are made up."""
 
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,9 @@ from pyspark.errors import PySparkException
 from barloom.errors import MissingInputError, OccupiedOutputError, SchemaError
 from barloom.plans.ingest import load_bar_files
 from barloom.plans.publish import export_by_symbol
+from barloom.plans.scoring import compare_saliency
 from barloom.schemas import BAR_STORE, DAILY_BARS, FILE_ARCHIVE, LONG, SYMBOLS, struct_of
-from barloom.sources import storage
+from barloom.sources import storage, task_files
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import literal_table, read_checked, read_csv, read_table, write_table
 from barloom.sources.text_files import read_lines, unpack_files
@@ -96,6 +98,45 @@ def test_large_files_are_split_without_changing_their_lines(spark, tmp_path, set
     assert tuples(read_lines(spark, str(tmp_path), "*.csv", whole_file_bytes=100)) == whole
 
 
+def test_marks_and_line_ends_mean_the_same_at_any_size(spark, tmp_path, setting):
+    last_lines = {"": "z", "\n": "z", "\r\n": "z", "\r": "z\r", "\r\r\n": "z\r", "\n\n": "z"}
+    cases = dict(enumerate(product(["", "\N{BYTE ORDER MARK}"], last_lines), start=10))
+    for number, (mark, ending) in cases.items():
+        (tmp_path / f"{number}.csv").write_bytes(f"{mark}head\r\nfirst line\r\nz{ending}".encode())
+    expected = [
+        (f"{number}.csv", "head", line_no, line)
+        for number, (_, ending) in cases.items()
+        for line_no, line in ((1, "first line"), (2, last_lines[ending]))
+    ]
+    setting("spark.sql.files.maxPartitionBytes", 12)
+    for limit in (1000, 0):
+        assert tuples(read_lines(spark, str(tmp_path), "*.csv", whole_file_bytes=limit)) == expected
+
+
+def test_tasks_reach_s3_with_the_keys_of_the_session(spark, monkeypatch):
+    # These keys are made up for the test.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.access.key", "general")
+    session.conf.set("fs.s3a.bucket.prices.access.key", "of the bucket")
+    session.conf.set("fs.s3a.secret.key", "hush")
+    monkeypatch.setattr(task_files.fs, "S3FileSystem", dict)
+    folder = task_files.task_folder(session, "s3a://prices/daily bars")
+    keys = {"access_key": "of the bucket", "secret_key": "hush"}
+    assert folder.connect() == (keys, "prices/daily bars") and "hush" not in repr(folder)
+
+
+def test_the_saliency_comparison_has_a_column_per_model_type(spark, tmp_path):
+    files = {"lstm_set_1": "1,4", "lstm_set_2": "3,4", "c.n.n_set_1": "8,", "Overall_set_1": "2,5"}
+    for folder, line in files.items():
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "saliency_A.csv").write_text(f"open,close\n{line}\n")
+    summary = compare_saliency(spark, f"{tmp_path}/in", f"{tmp_path}/out")["summary"]
+    assert tuples(summary.where("model_type = 'lstm'"), "open", "close") == [(1, 4), (3, 4)]
+    wide = spark.read.csv(f"{tmp_path}/out/side_by_side.csv", header=True, inferSchema=True)
+    assert wide.columns == ["feature_rank", "feature", "overall", "Overall_", "c_n_n", "lstm"]
+    assert tuples(wide) == [(1, "close", 4.5, 5, None, 4), (2, "open", 4, 2, 8, 2)]
+
+
 def test_unpacked_files_stay_inside_their_folder(spark, tmp_path):
     paths = sorted(["../up.csv", f"{tmp_path}/absolute.csv", "a/../../b.csv"])
     archive = literal_table(spark, [(path, "head\nline") for path in paths], FILE_ARCHIVE)
