@@ -45,6 +45,7 @@ JOBS = (
     ingest.backfill_bars,
     ingest.import_bars,
     ingest.merge_revised_bars,
+    ingest.adjust_bar_history,
     ingest.load_bar_files,
     ingest.bars_from_trades,
     publish.filter_top_symbols,
@@ -57,7 +58,9 @@ JOBS = (
     panel.trades_to_indicators,
     exploration.explore_panel,
     preprocess.preprocess_panel,
+    preprocess.feature_table_forecast,
     training.train_symbol_models,
+    training.validation_history,
     training.evaluate_symbol_models,
     training.forest_forecast,
     training.refresh_model_store,
@@ -65,6 +68,7 @@ JOBS = (
     pooled.pooled_linear_training,
     backtests.walk_forward_forecast,
     backtests.holdout_forecast,
+    backtests.multi_day_forecast,
     backtests.walk_forward_attention,
     backtests.hyperparameter_sweep,
     scoring.score_saved_networks,

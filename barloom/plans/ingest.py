@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.operators import ingest
+from barloom.operators.adjustments import adjust_bars, corporate_actions
 from barloom.operators.bars import clean_bars, daily_bars, normalize_bars
 from barloom.operators.selection import distinct_symbols, finite_numbers
 from barloom.schemas import BAR_FEED, BAR_STORE, DAILY_BARS, KEYS, SYMBOLS, TIMESTAMP, TRADES
@@ -96,6 +97,16 @@ def merge_revised_bars(
     return {"bars": merged, "report": write_table(counts, report)}
 
 
+def adjust_bar_history(spark: SparkSession, store: str, feed: str, output: str) -> DataFrame:
+    """Replace the output with the revised bars, restated for the feed's splits and dividends.
+
+    The store stays unadjusted, so a rerun adjusts nothing twice.
+    """
+    answers = read_table(spark, feed, BAR_FEED)
+    bars = ingest.revised_bars(answers, clean_bars(read_table(spark, store, BAR_STORE)))
+    return write_table(adjust_bars(bars, corporate_actions(answers)), output)
+
+
 def load_bar_files(spark: SparkSession, folder: str, output: str) -> Tables:
     """Load a folder of CSV exports into ``bars``, setting bad lines aside in ``quarantine``."""
     lines = materialize(read_bar_exports(spark, folder))

@@ -14,6 +14,7 @@ from barloom.operators.metrics import METRICS, backtest_metrics, metrics_summary
 from barloom.operators.samples import BAR_WINDOWS, VALIDATION_SHARE, WindowLayout
 from barloom.operators.smoothing import MACD_COLUMNS
 from barloom.plans import backtests, pooled, training
+from barloom.plans.failures import write_with_failures
 from barloom.queries import inputs, sql
 from barloom.schemas import BAR_VALUES, DATE, DOUBLE, INT, KEYS, MODEL_FEATURES, SYMBOLS, struct_of
 from barloom.sources.storage import fresh_folder
@@ -208,6 +209,7 @@ FROM samples GROUP BY symbol
 def walk_forward_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ridge regression on 60-day windows of bars per symbol, refitted every 200 tests."""
     fits = backtest(inputs.bars(spark, data_dir), Ridge(penalty=1.0), _BAR_BACKTEST)
+    fits = write_with_failures(fits, fresh_folder(spark, "ridge-fits"))
     return symbol_models.predictions_of(fits, "fold", "n_train")
 
 
@@ -215,8 +217,21 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss after each epoch of a small linear model per symbol and walk-forward fold."""
     config = replace(_BAR_BACKTEST, layout=WindowLayout(("close",)), rescale_each_fold=True)
     fits = backtest(inputs.bars(spark, data_dir), MiniBatchLinear(), config)
-    losses = symbol_models.training_history(fits, "symbol", "fold")
-    return write_table(losses, fresh_folder(spark, "losses"))
+    folder = fresh_folder(spark, "training-history")
+    fits = write_with_failures(fits, f"{folder}/fits")
+    return write_table(symbol_models.training_history(fits, "symbol", "fold"), f"{folder}/losses")
+
+
+def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's training and validation loss after every one of 50 epochs."""
+    store, folder = inputs.path(data_dir, "bar_store"), fresh_folder(spark, "validation-history")
+    return training.validation_history(spark, store, folder)["losses"]
+
+
+def multi_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of each symbol's next five closes, with fresh models every 200 tests."""
+    panel, folder = inputs.written_panel(spark, data_dir), fresh_folder(spark, "multi-day")
+    return backtests.multi_day_forecast(spark, panel, folder)["predictions"]
 
 
 def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

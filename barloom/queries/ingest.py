@@ -120,6 +120,37 @@ FROM bars b FULL JOIN winners w USING (symbol, date)
 """
 
 
+def adjust_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every symbol's revised bars, restated for the splits and dividends that came after them."""
+    store, feed = inputs.paths(data_dir, "bar_store", "bar_feed")
+    return ingest_jobs.adjust_bar_history(spark, store, feed, fresh_folder(spark, "adjusted-bars"))
+
+
+_LATEST_REPORT = "last({0} ORDER BY fetched_at, {0}) FILTER (isfinite({0}) AND {0} > 0) AS {0}"
+
+ADJUST_BAR_HISTORY_SQL = f"""
+WITH revised AS MATERIALIZED ({MERGE_REVISED_BARS_SQL}),
+actions AS (
+    SELECT symbol, {sql.day("date")} AS day, {sql.each(_LATEST_REPORT, ("stock_splits", "dividends"))}
+    FROM bar_feed WHERE date IS NOT NULL AND (stock_splits > 0 OR dividends > 0) GROUP BY ALL
+),
+factors AS (
+    SELECT a.symbol, day, coalesce(stock_splits, 1) AS split,
+        if(close > dividends, 1 - dividends / close, 1) / split AS factor
+    FROM actions a ASOF LEFT JOIN (FROM revised WHERE close IS NOT NULL) r
+        ON a.symbol = r.symbol AND a.day > r.date
+),
+products AS (
+    SELECT r.symbol, date, coalesce(product(factor), 1) AS price_factor,
+        coalesce(product(split), 1) AS shares
+    FROM revised r LEFT JOIN factors f ON f.symbol = r.symbol AND f.day > r.date GROUP BY ALL
+)
+SELECT symbol, date, {sql.each("{0} * price_factor AS {0}", PRICES)}, volume * shares AS volume,
+    price_factor
+FROM revised JOIN products USING (symbol, date)
+"""
+
+
 def load_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of the archived CSV exports, as one typed table."""
     folder = inputs.unpacked(spark, data_dir, "bar_files")

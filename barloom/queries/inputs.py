@@ -20,6 +20,7 @@ TABLE_SCHEMAS = {
     "bar_files": schemas.FILE_ARCHIVE,
     "bar_store": schemas.BAR_STORE,
     "constituents": schemas.CONSTITUENTS,
+    "exchange_calendar": schemas.EXCHANGE_CALENDAR,
     "forecast_log": schemas.FORECAST_LOG,
     "model_tensors": schemas.MODEL_TENSORS,
     "run_configs": schemas.RUN_CONFIGS,

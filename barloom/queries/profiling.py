@@ -68,6 +68,25 @@ GROUP BY m.symbol, h.date
 """
 
 
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run of the exchange's trading days on which a listed symbol has no bar."""
+    return quality.session_gaps(*inputs.tables(spark, data_dir, "bar_store", "exchange_calendar"))
+
+
+SESSION_GAPS_SQL = f"""
+WITH {sql.STORE},
+sessions AS (SELECT date, row_number() OVER (ORDER BY date) AS session_no FROM exchange_calendar),
+periods AS (SELECT symbol, min(date) AS listed, max(date) AS last_seen FROM store GROUP BY symbol),
+missed AS (
+    SELECT symbol, date, session_no - row_number() OVER {sql.SERIES} AS gap
+    FROM (FROM periods JOIN sessions ON date BETWEEN listed AND last_seen)
+    ANTI JOIN store USING (symbol, date)
+)
+SELECT symbol, min(date) AS first_missing, max(date) AS last_missing, count(*) AS n_days
+FROM missed GROUP BY symbol, gap
+"""
+
+
 def symbol_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored symbol with its first day, last day and number of rows."""
     return quality.symbol_periods(inputs.table(spark, data_dir, "bar_store"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import metrics, saved_networks
 from barloom.plans import scoring
+from barloom.plans.failures import write_with_failures
 from barloom.queries import inputs, sql
 from barloom.sources.storage import fresh_folder
 from barloom.sources.tables import write_table
@@ -11,7 +12,8 @@ from barloom.sources.tables import write_table
 
 def _evaluations(spark: SparkSession, data_dir: str) -> DataFrame:
     networks = inputs.table(spark, data_dir, "saved_models")
-    return saved_networks.evaluate_networks(inputs.bars(spark, data_dir), networks)
+    evaluations = saved_networks.evaluate_networks(inputs.bars(spark, data_dir), networks)
+    return write_with_failures(evaluations, fresh_folder(spark, "network-evaluations"))
 
 
 def _with_hidden_states(window_ends: str) -> str:

@@ -64,6 +64,7 @@ WIDE_DOWNLOADS = struct_of(
 )
 CONSTITUENTS = struct_of(symbol=STRING, company=STRING, sector=STRING, date_added=STRING)
 TOP_LIST = struct_of(list_rank=LONG, stock=STRING, index_weight=STRING, symbol=STRING, note=STRING)
+EXCHANGE_CALENDAR = struct_of(date=DATE, opens_at=TIMESTAMP, closes_at=TIMESTAMP)
 FILE_ARCHIVE = struct_of(file_path=STRING, body=STRING)
 SAVED_NETWORKS = struct_of(
     symbol=STRING,

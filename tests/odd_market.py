@@ -33,6 +33,7 @@ def write_odd_market(folder: Path) -> None:
         "bar_files": _bar_files(),
         "bar_store": _bar_store(),
         "constituents": _constituents(),
+        "exchange_calendar": _exchange_calendar(),
         "forecast_log": _forecast_log(),
         "model_tensors": _model_tensors(),
         "run_configs": _run_configs(),
@@ -94,9 +95,24 @@ def _bar_feed() -> list:
         *as_fetched(bars_of("STRAY", [1.0, 2.0], start="2022-03-01"), 9, "2022-03-14 01:00"),
         *as_fetched(bars_of("", [1.0], start="2022-03-01"), 10, "2022-03-14 01:00"),
         (11, instant("2022-03-16 01:00"), "LATE", *[None] * 8),
+        *(
+            (12, instant(date), symbol, instant(date), *[None] * 5, dividend, split)
+            for symbol in ("HOLE", "NEG", "VOID", "NEVER")
+            for date, dividend, split in (
+                ("2020-01-04", 0.5, 2.0),
+                ("2020-01-04", INF, 0.1),
+                ("2020-01-08", 1.0, None),
+                ("2020-02-03", 1e9, -2.0),
+            )
+        ),
     ]
 
 
+def _exchange_calendar() -> list:
+    days = (day("2020-01-01") + dt.timedelta(days=number) for number in range(700))
+    return [(date, None, None) for date in days if date.weekday() < 5 or date.day == 7]
+
+
 def _constituents() -> list:
     symbols = ("LONG", "LONG", "HOLE", "LATE", "NEW", "NEVER", None, *AWKWARD_SYMBOLS)
     company = 'Ñu "Mills",\nInc.\\'

@@ -11,11 +11,13 @@ from barloom.forecasters.forest import RandomForest
 from barloom.forecasters.linear import MiniBatchLinear, Ridge
 from barloom.operators import symbol_models
 from barloom.operators.backtest import BacktestConfig, backtest
+from barloom.operators.horizons import HorizonConfig, forecasts_of, horizon_backtest
 from barloom.operators.indicators import indicator_panel
 from barloom.operators.samples import WindowLayout
 from barloom.plans import backtests, pooled, scoring, training
 from barloom.plans.backtests import SweepSet
 from barloom.queries import inputs
+from barloom.queries.catalog import QUERIES
 from barloom.schemas import BAR_STORE
 from barloom.sources import storage
 from barloom.sources.tables import write_table
@@ -171,14 +173,79 @@ def test_evaluation_uses_saved_models_only_and_reports_failures(spark, store, tm
     assert tables["saliency"].count() == tables["mean_saliency"].count() == 5
 
 
-def test_forests_do_not_depend_on_partitioning(spark, store, tmp_path, setting):
+def test_forests_do_not_depend_on_partitioning(spark, store, tmp_path, setting, monkeypatch):
     first = training.forest_forecast(spark, store, f"{tmp_path}/first", RandomForest(trees=5))
     setting("spark.sql.shuffle.partitions", 41)
-    second = training.forest_forecast(spark, store, f"{tmp_path}/second", RandomForest(trees=5))
+    monkeypatch.setattr(symbol_models, "ROWS_PER_PART", 50)
+    second = training.forest_forecast(spark, store, f"{tmp_path}/second", RandomForest(5), csv=True)
+    assert spark.read.csv(f"{tmp_path}/second/metrics.csv", header=True).columns[-1] == "r2"
     assert_same_rows(first["predictions"], second["predictions"], tolerance=0)
     assert (first["top_inputs"].count(), first["importance_by_symbol"].count()) == (20, 600)
 
 
+def test_the_pooled_forest_depends_on_neither_cores_nor_shuffle_settings(
+    spark, store, tmp_path, setting, monkeypatch
+):
+    first = pooled.pooled_forest_forecast(spark, store, f"{tmp_path}/first", trees=5, max_depth=2)
+    setting("spark.sql.shuffle.partitions", 3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    second = pooled.pooled_forest_forecast(spark, store, f"{tmp_path}/second", trees=5, max_depth=2)
+    assert_same_rows(first["predictions"], second["predictions"])
+    assert tuples(second["settings"], "partitions", "seed") == [(8, 42)]
+
+
+def test_validation_samples_change_only_the_validation_loss(spark, tmp_path):
+    calm, losses = BARS[:190], {}
+    variants = {"calm": calm, "validation": shocked_from(calm, calm[60 + 93][1])}
+    for name, bars in (variants | {"test": shocked_from(calm, calm[60 + 104][1])}).items():
+        store = write_rows(tmp_path / f"{name}.parquet", as_stored(bars), BAR_STORE)
+        tables = training.validation_history(spark, store, f"{tmp_path}/{name}")
+        losses[name] = frame(tables["losses"], "epoch")
+    assert losses["test"].equals(losses["calm"])
+    assert losses["validation"].train_loss.equals(losses["calm"].train_loss)
+    assert (losses["validation"].validation_loss > losses["calm"].validation_loss).all()
+
+
+def test_no_row_after_its_origin_influences_a_multi_day_forecast(spark):
+    config = HorizonConfig(SHORT_FOLDS.layout, retrain_step=10, horizon=3)
+    first_origin = BARS[151][1]
+    calm, wild = (
+        forecasts_of(horizon_backtest(bar_table(spark, bars), Ridge(), config))
+        .where(F.col("origin") <= first_origin)
+        .drop("actual")
+        for bars in (BARS, shocked_from(BARS, BARS[152][1]))
+    )
+    assert calm.count() == 2 * 3
+    assert_same_rows(calm, wild, tolerance=1e-12)
+
+
+def test_a_multi_day_backtest_reports_skipped_and_failed_symbols(spark, panel, tmp_path):
+    class Choosy(Ridge):
+        def fit(self, windows, targets):
+            if len(targets) < 130:
+                raise ValueError("too few")
+            return super().fit(windows, targets)
+
+    config = HorizonConfig(SHORT_FOLDS.layout, horizon=2)
+    tables = backtests.multi_day_forecast(spark, panel, str(tmp_path), Choosy(), config)
+    assert dict(tuples(tables["skipped"])) == {
+        "BBB": "failed: ValueError: too few",
+        "YOUNG": "no_train_samples",
+    }
+    assert tuples(tables["metrics"], "days_ahead", "n_test") == [(1, 36), (2, 36)]
+    assert tuples(tables["summary"], "days_ahead", "n_symbols") == [(1, 1), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["walk_forward_ridge", "training_history", "saved_model_saliency", "hidden_activation_profile"],
+)
+def test_queries_report_failed_models(spark, odd_dir, monkeypatch, caplog, name):
+    monkeypatch.setattr(symbol_models, "predict_unscaled", lambda *_: 1 / 0)
+    assert QUERIES[name](spark, odd_dir).isEmpty()
+    assert "models failed, such as with ZeroDivisionError" in caplog.text
+
+
 def test_pooled_training_resumes_after_its_last_saved_epoch(spark, store, tmp_path):
     undisturbed = pooled.pooled_linear_training(spark, store, f"{tmp_path}/whole", epochs=9)
     pooled.pooled_linear_training(spark, store, f"{tmp_path}/resumed", epochs=4)
