@@ -1,7 +1,12 @@
 """Encoding Arrow arrays of texts with a file of the tokenizers library."""
 
 import os
+import string
+import unicodedata
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
@@ -9,43 +14,80 @@ from tokenizers import Tokenizer
 from barloom.llm import arrays
 from barloom.llm.vocabulary import WordCache
 
-_PROBE = " It's 12\tsmall  words,\r\nnot one .\n\n\N{COMBINING ACUTE ACCENT}End\x0b\x0c"
-_CHECK_EVERY = 128
+# The cased letters of the Latin, Greek and Cyrillic blocks. No two of them ever compose.
+_LETTERS = [char for char in map(chr, range(0x530)) if unicodedata.category(char) in ("Ll", "Lu")]
+
+_PROBE = " It's 12\tsmall  words,\r\nnot one... e.g. a,b\n\n\N{COMBINING ACUTE ACCENT}End.\x0b\x0c"
+_CHECK_EVERY = 256
 _TEXTS_AT_ONCE = 1024
 
 
 class TextEncoder:
     """Gives the ids of whole texts, without special tokens, padding or truncation.
 
-    If the tokenizer drops white space and never looks across it, each distinct word is encoded
-    only once. Some texts of every batch are then also encoded whole; should one differ, the
-    shortcut is given up.
+    Many tokenizers drop white space and never look across it, nor from a letter to a full stop or
+    comma. Each distinct word is then encoded only once, and one that is all letters goes straight
+    to the library's model, spelled as its normalizer and pre-tokenizer spell each letter.
+
+    A probe decides whether that holds. Some texts of every batch are also encoded whole, and
+    should one differ, the shortcuts are given up.
     """
 
     def __init__(self, description: bytes) -> None:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._library = Tokenizer.from_buffer(description)
-        self._library.no_padding()
-        self._library.no_truncation()
-        self._words: WordCache | None = WordCache(self._encode_whole)
-        self.encode(pa.array([_PROBE]))
+        library = self._library = Tokenizer.from_buffer(description)
+        library.no_padding()
+        library.no_truncation()
+        spellings = {letter: self._pre_tokens(letter) for letter in _LETTERS}
+        self._letters = {letter for letter, parts in spellings.items() if len(parts) == 1}
+        self._spelling = {ord(letter): spellings[letter][0] for letter in self._letters}
+
+        self._words: WordCache | None = WordCache(self._encode_words)
+        added = [token.content for token in library.get_added_tokens_decoder().values()]
+        self.encode(pa.array([" ".join([_PROBE, "".join(sorted(self._letters)), *added])]))
+
+    @property
+    def encodes_by_word(self) -> bool:
+        """Whether the shortcuts are in use."""
+        return self._words is not None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        if self._words:
-            ids = self._words.encode(pc.ascii_split_whitespace(texts))
-            if ids[::_CHECK_EVERY] == self._encode_whole(arrays.to_list(texts[::_CHECK_EVERY])):
+        if self.encodes_by_word:
+            ids = self._words.encode(_cut_into_words(texts))
+            sample = self._encode_whole(arrays.to_list(texts[::_CHECK_EVERY]))
+            if ids[::_CHECK_EVERY] == pa.array(sample, ids.type):
                 return ids
             self._words = None
-        return self._encode_whole(arrays.to_list(texts))
+        return pa.array(self._encode_whole(arrays.to_list(texts)), pa.list_(pa.int32()))
 
-    def _encode_whole(self, texts: list[str]) -> pa.Array:
-        ids = [
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, cutter = self._library.normalizer, self._library.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if cutter is None else [part for part, _ in cutter.pre_tokenize_str(text)]
+
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        tokenize, spelling = self._library.model.tokenize, self._spelling
+        are_plain = list(map(self._letters.issuperset, words))
+        others = iter(self._encode_whole([w for w, plain in zip(words, are_plain) if not plain]))
+        return (
+            [token.id for token in tokenize(word.translate(spelling))] if plain else next(others)
+            for word, plain in zip(words, are_plain)
+        )
+
+    def _encode_whole(self, texts: list[str]) -> list[list[int]]:
+        return [
             encoding.ids
-            for first in range(0, len(texts), _TEXTS_AT_ONCE)
-            for encoding in self._library.encode_batch_fast(
-                texts[first : first + _TEXTS_AT_ONCE], add_special_tokens=False
-            )
+            for some in batched(texts, _TEXTS_AT_ONCE)
+            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False)
         ]
-        return pa.array(ids, pa.list_(pa.int32()))
+
+
+def _cut_into_words(texts: pa.Array) -> pa.Array:
+    """Cut at ASCII white space, and between an ASCII letter and a full stop or comma."""
+    offsets, data = arrays.unpack_bytes(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]
+    offsets, data = offsets + stops.searchsorted(offsets), np.insert(data, stops, ord(" "))
+    return pc.ascii_split_whitespace(arrays.pack_strings(offsets, data))

@@ -28,6 +28,7 @@ from barloom.errors import InputError, OccupiedOutputError
 from barloom.llm import arrays, workers
 from barloom.llm.checksums import masked_crc32c
 from barloom.llm.text_encoder import TextEncoder
+from barloom.llm.vocabulary import CACHED_SLICE_BYTES
 from barloom.schemas import LONG, STRING, struct_of
 from barloom.sources import storage
 from barloom.sources.tables import literal_table, materialize, read_table, write_table
@@ -81,7 +82,7 @@ def write_tokenized(
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("content")
 
     def encoded(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
-        for rows in arrays.slices(arrays.unpack_bytes(texts)[0]):
+        for rows in arrays.slices(arrays.unpack_bytes(texts)[0], CACHED_SLICE_BYTES):
             yield rows, encoder().encode(texts[rows])
 
     return _write(documents.select("doc_id", text), folder, encoded, end_id, file_bytes)

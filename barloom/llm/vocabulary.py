@@ -1,6 +1,7 @@
 """What the tokenizing operators share: vocabulary files, word cutting and a word cache."""
 
 import os
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -12,7 +13,10 @@ from barloom.llm import arrays
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 690_000
+
+# A cache is asked once per distinct word of a slice, so larger slices save it work.
+CACHED_SLICE_BYTES = 6 << 20
 
 
 def vocabulary_path(file_name: str) -> str:
@@ -54,7 +58,7 @@ class WordCache:
     """
 
     def __init__(
-        self, encode_words: Callable[[list[str]], pa.Array], capacity: int = CACHED_WORDS
+        self, encode_words: Callable[[list[str]], Iterable[list[int]]], capacity: int = CACHED_WORDS
     ) -> None:
         self._encode_words, self._capacity = encode_words, capacity
         self._packed_ids: dict[bytes, bytes] = {}
@@ -69,9 +73,7 @@ class WordCache:
             while self._packed_ids and len(self._packed_ids) + len(unseen) > self._capacity:
                 self._packed_ids.popitem()
             encoded = self._encode_words(arrays.to_list(words.dictionary.take(unseen)))
-            offsets, ids = arrays.unpack_lists(encoded)
-            raw, cuts = ids.to_numpy().astype(np.int32).tobytes(), (4 * offsets).tolist()
-            for place, start, end in zip(unseen, cuts, cuts[1:]):
-                packed[place] = self._packed_ids[distinct[place]] = raw[start:end]
+            for place, ids in zip(unseen, encoded, strict=True):
+                packed[place] = self._packed_ids[distinct[place]] = array("i", ids).tobytes()
         offsets, data = arrays.unpack_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
         return arrays.pack_lists(offsets[list_offsets] // 4, data.view(np.int32))

@@ -121,12 +121,13 @@ def test_encoding_word_by_word_changes_no_id():
     encoder, library = TextEncoder(Path(path).read_bytes()), Tokenizer.from_file(path)
 
     @settings(deadline=None, max_examples=300)
-    @given(st.text() | st.text(" \t\x0b\x1c\x85'sA1.Σe\N{COMBINING ACUTE ACCENT}"))
+    @given(st.text() | st.text(" \t\x0b\x1c\x85'sA1.,ΣİŉßJe\N{COMBINING ACUTE ACCENT}"))
     def agrees(text):
         expected = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(pa.array(["", text])).to_pylist() == [[], expected]
 
     agrees()
+    assert encoder.encodes_by_word
 
 
 def test_the_query_describes_what_the_library_gives(spark, small_dir):
