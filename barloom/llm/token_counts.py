@@ -5,8 +5,11 @@ pre-tokens of a batch go into a trie, each node's forward score is computed once
 share its prefix, and the node where a pre-token ends holds its count. No ids are ever built.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,22 +54,49 @@ def unigram_scores(library: SentencePieceProcessor) -> dict[str, float]:
     return {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
 
 
+class _Matches(NamedTuple):
+    """Beginnings of pieces that reach up to a node, with the score and count before each."""
+
+    prefix: np.ndarray
+    score: np.ndarray
+    count: np.ndarray
+
+
+class _Level(NamedTuple):
+    """The trie's nodes at one depth. A node's matches go from the longest to the empty one."""
+
+    score: np.ndarray
+    count: np.ndarray
+    ends_unknown: np.ndarray
+    match_offsets: np.ndarray
+    matches: _Matches
+
+    @classmethod
+    def root(cls) -> _Level:
+        score, zero = np.zeros(1), np.zeros(1, np.int64)
+        return cls(score, zero, np.zeros(1, bool), np.arange(2), _Matches(zero, score, zero))
+
+
 class TrieCounter:
     """Counts the pieces of pre-tokens, working through their trie one level at a time.
 
     With ``byte_fallback`` an unknown character is one token per UTF-8 byte. Without it, a run of
-    unknown characters is one token.
+    unknown characters is one token. Once no more than ``few_paths`` go on, arrays no longer pay,
+    and each is followed to its end on its own.
     """
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool = True) -> None:
-        prefixes = sorted({piece[:end] for piece in scores for end in range(len(piece) + 1)})
-        state_of = {prefix: state for state, prefix in enumerate(prefixes)}
-        edges = [state_of[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) for prefix in prefixes[1:]]
-        self._edge_targets = np.argsort(edges) + 1
-        self._edges = np.sort(edges)
-        self._state_scores = np.array([scores.get(prefix, -np.inf) for prefix in prefixes])
+    def __init__(
+        self, scores: Mapping[str, float], byte_fallback: bool = True, few_paths: int = 16
+    ) -> None:
+        beginnings = sorted({piece[:end] for piece in scores for end in range(len(piece) + 1)})
+        number = {prefix: place for place, prefix in enumerate(beginnings)}
+        edges = [number[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) for prefix in beginnings[1:]]
+        self._edges, self._edge_targets = np.sort(edges), np.argsort(edges) + 1
+        self._prefixes = beginnings
+        self._score_of = {prefix: scores.get(prefix, -math.inf) for prefix in beginnings}
+        self._scores = np.array(list(self._score_of.values()))
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._byte_fallback = byte_fallback
+        self._byte_fallback, self._few_paths = byte_fallback, few_paths
 
     def count(self, words: list[str]) -> np.ndarray:
         """The number of pieces in each word's likeliest cutting."""
@@ -76,25 +106,28 @@ class TrieCounter:
         open_words = np.flatnonzero(np.diff(offsets))
         node = np.zeros(len(open_words), np.int64)
         level, depth = _Level.root(), 0
-        while len(open_words):
+        while len(open_words) > self._few_paths:
             steps = node * _CODE_POINTS + characters[offsets[open_words] + depth]
             edges, node = np.unique(steps, return_inverse=True)
             level, depth = self._next_level(level, *np.divmod(edges, _CODE_POINTS)), depth + 1
             ended = offsets[open_words] + depth == offsets[open_words + 1]
             terminal_counts[open_words[ended]] = level.count[node[ended]]
             open_words, node = open_words[~ended], node[~ended]
+        for word, reached in zip(open_words, node):
+            terminal_counts[word] = self._follow(level, reached, words[word][depth:])
         return terminal_counts
 
-    def _next_level(self, level: "_Level", parent: np.ndarray, character: np.ndarray) -> "_Level":
+    def _next_level(self, level: _Level, parent: np.ndarray, character: np.ndarray) -> _Level:
         """Extend the parents' unfinished pieces by each child's character, and pick the best."""
         inherited = np.diff(level.match_offsets)[parent]
         match = arrays.ranges(level.match_offsets[parent], inherited)
-        node = np.repeat(np.arange(len(parent)), inherited)
-        steps = level.match_state[match] * _CODE_POINTS + character[node]
+        steps = level.matches.prefix[match] * _CODE_POINTS + np.repeat(character, inherited)
         edge = np.searchsorted(self._edges, steps).clip(max=len(self._edges) - 1)
         alive = self._edges[edge] == steps
-        node, match, state = node[alive], match[alive], self._edge_targets[edge[alive]]
-        base_score, base_count = level.match_score[match], level.match_count[match]
+        node, match = np.repeat(np.arange(len(parent)), inherited)[alive], match[alive]
+        matches = _Matches(
+            self._edge_targets[edge[alive]], level.matches.score[match], level.matches.count[match]
+        )
 
         if self._byte_fallback:
             unknown_tokens = 1 + np.searchsorted([0x80, 0x800, 0x10000], character, "right")
@@ -102,37 +135,35 @@ class TrieCounter:
             unknown_tokens = ~level.ends_unknown[parent]
         score = level.score[parent] + self._unknown_score
         count = level.count[parent] + unknown_tokens
-        reached = base_score + self._state_scores[state]
+        reached = matches.score + self._scores[matches.prefix]
         np.maximum.at(score, node, reached)
         best = np.flatnonzero(reached == score[node])
         best = best[np.diff(node[best], prepend=-1) != 0]
-        count[node[best]] = base_count[best] + 1
+        count[node[best]] = matches.count[best] + 1
         ends_unknown = np.ones(len(parent), bool)
         ends_unknown[node[best]] = False
-        return _Level(score, count, ends_unknown, node, state, base_score, base_count)
-
 
-class _Level:
-    """The trie's nodes at one depth: forward scores, counts, and the pieces under way.
-
-    A match is the beginning of a piece that reaches up to a node, with the score and count of
-    what precedes it. Every node gets an empty match after its others, which are longest first.
-    """
-
-    def __init__(self, score, count, ends_unknown, node, state, base_score, base_count) -> None:
-        self.score, self.count, self.ends_unknown = score, count, ends_unknown
-        matches = np.bincount(node, minlength=len(score))
-        ends = np.cumsum(matches)
-        self.match_offsets = arrays.offsets_of(matches + 1)
-        self.match_state = np.insert(state, ends, 0)
-        self.match_score = np.insert(base_score, ends, score)
-        self.match_count = np.insert(base_count, ends, count)
-
-    @classmethod
-    def root(cls) -> "_Level":
-        none = np.zeros(0, np.int64)
-        zero = np.zeros(1, np.int64)
-        return cls(zero.astype(float), zero, zero.astype(bool), none, none, np.zeros(0), none)
+        per_node = np.bincount(node, minlength=len(parent))
+        with_empty = map(np.insert, matches, [np.cumsum(per_node)] * 3, (0, score, count))
+        offsets = arrays.offsets_of(per_node + 1)
+        return _Level(score, count, ends_unknown, offsets, _Matches(*with_empty))
+
+    def _follow(self, level: _Level, node: int, rest: str) -> int:
+        """The count at the end of a path that leaves the level at a node."""
+        own = slice(*level.match_offsets[node : node + 2])
+        numbered = zip(*(column[own].tolist() for column in level.matches))
+        matches = [(self._prefixes[prefix], score, count) for prefix, score, count in numbered]
+        (_, score, count), ends_unknown = matches[-1], level.ends_unknown[node]
+        for character in rest:
+            count += len(character.encode()) if self._byte_fallback else not ends_unknown
+            score, ends_unknown = score + self._unknown_score, True
+            extended = ((prefix + character, *before) for prefix, *before in matches)
+            matches = [match for match in extended if match[0] in self._score_of]
+            for prefix, score_before, count_before in reversed(matches):
+                if (reached := score_before + self._score_of[prefix]) >= score:
+                    score, count, ends_unknown = reached, count_before + 1, False
+            matches.append(("", score, count))
+        return count
 
 
 class _TextCounter:

@@ -57,15 +57,16 @@ def test_the_likeliest_cutting_wins_over_the_greedy_one():
     st.dictionaries(st.text("abé", min_size=1, max_size=4), st.integers(-6, -1), min_size=1),
     st.lists(st.text("abé🦜", max_size=12)),
     st.booleans(),
+    st.integers(0, 3),
 )
-def test_any_vocabulary_with_ties_and_gaps(scores, words, byte_fallback):
+def test_any_vocabulary_with_ties_and_gaps(scores, words, byte_fallback, few_paths):
     unknown = min(scores.values()) - UNKNOWN_PENALTY
     expected = [viterbi_count(word, scores, unknown, byte_fallback) for word in words]
-    assert TrieCounter(scores, byte_fallback).count(words).tolist() == expected
+    assert TrieCounter(scores, byte_fallback, few_paths).count(words).tolist() == expected
 
 
 def test_awkward_repeated_and_very_long_texts(spark, plain_counts):
-    texts = [*AWKWARD_TEXTS, LONG_TEXT, *AWKWARD_TEXTS]
+    texts = [*AWKWARD_TEXTS, LONG_TEXT, "a" * 100_000, *AWKWARD_TEXTS]
     documents = samples.with_clashing(numbered(spark, texts), "n_tokens counts")
     counts = count_tokens("text", vocabulary_path(corpus.PIECE_MODEL))
     found = [tuple(row.values()) for row in column_by_id(documents, counts)]
