@@ -66,8 +66,10 @@ def fit_toxicity(
 
 def _sampled_examples(documents: DataFrame, labels: DataFrame, config: TrainingConfig) -> DataFrame:
     known = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     lot = F.xxhash64(F.lit(config.seed), "doc_id")
+    # Thinning first keeps the final choice, which one task makes, to a few times the bound.
+    known = known.where(F.pmod(lot, max(1, known.count() // (2 * config.max_examples))) == 0)
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.orderBy(lot, "doc_id").limit(config.max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.where(F.col("text") != "").withColumn("text", F.make_valid_utf8("text"))
