@@ -22,14 +22,16 @@ def _edges(low: Column, high: Column, bins: Column) -> list[Column]:
     return [edge(F.col("bin")).alias("lower_edge"), edge(F.col("bin") + 1).alias("upper_edge")]
 
 
-def histogram(rows: DataFrame, column: str, bins: int = 100) -> DataFrame:
+def histogram(
+    rows: DataFrame, column: str, bins: int = 100, extremes: tuple[float, float] | None = None
+) -> DataFrame:
     """The count ``n`` in each bin from a column's minimum to its maximum, empty bins included.
 
-    A constant column spans 0.5 to either side, and one without values gives no rows. ``rows`` is
-    read twice, so it should be a stored table.
+    A constant column spans 0.5 to either side, and one without values gives no rows. Unless its
+    ``extremes`` are given, ``rows`` is read twice and should be a stored table.
     """
     values = rows.select(column).where(F.col(column).isNotNull())
-    minimum, maximum = values.agg(F.min(column), F.max(column)).first()
+    minimum, maximum = extremes or values.agg(F.min(column), F.max(column)).first()
     margin = 0.5 if minimum == maximum else 0.0
     span = (F.lit(minimum) - margin, F.lit(maximum) + margin, F.lit(bins))
 

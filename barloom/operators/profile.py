@@ -28,7 +28,7 @@ def _moments(column: str) -> list[Column]:
 
 
 def quartile_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The exact quartiles per ``column_name``, evaluated now so that several tables can use them."""
+    """The exact quartiles per ``column_name``, evaluated now for all tables that use them."""
     found = exact_quantiles(rows, columns)
     unknown = [None] * len(QUARTILES)
     quartiles = [(name, *(found[name].values if name in found else unknown)) for name in columns]
@@ -98,4 +98,9 @@ def volatility_ranking(panel: DataFrame, column: str = "volatility_20") -> DataF
     means = panel.groupBy("symbol").agg(
         F.count(column).alias("n"), F.avg(column).alias("mean_volatility")
     )
+    return ranked_by_volatility(means)
+
+
+def ranked_by_volatility(means: DataFrame) -> DataFrame:
+    """Add the ``place`` of ``volatility_ranking`` to symbols with their ``mean_volatility``."""
     return with_place(means, [F.round("mean_volatility", 9).asc_nulls_last(), "symbol"])

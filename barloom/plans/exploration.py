@@ -21,8 +21,6 @@ def explore_panel(spark: SparkSession, panel: str, output: str) -> Tables:
     rows = read_panel(spark, panel)
     direct = {
         "summary": lambda: quality.dataset_summary(rows),
-        "volatility_ranking": lambda: profile.volatility_ranking(rows),
-        "return_histogram": lambda: histograms.histogram(rows, "daily_return"),
         "rsi_histograms": lambda: histograms.histogram_by_symbol(rows, "rsi_14"),
         "rolling_series": lambda: rolling_series(rows),
         "price_band_series": lambda: select_features(rows, PRICE_BAND_SERIES),
@@ -48,12 +46,21 @@ def _write_statistics(rows: DataFrame, output: str) -> Tables:
     matrix = correlation.correlation_matrix(rows, columns, overall)
     per_symbol = correlation.column_moments(by_symbol, columns, "symbol")
     moments = correlation.column_moments(overall, columns)
+
+    def of_column(table: DataFrame, name: str) -> DataFrame:
+        return table.where(F.col("column_name") == name).drop("column_name")
+
+    extremes = of_column(moments, "daily_return").select("min", "max").first()
+    mean_volatility = F.col("mean").alias("mean_volatility")
+    volatility = of_column(per_symbol, "volatility_20").select("symbol", "n", mean_volatility)
     tables = {
+        "volatility_ranking": lambda: profile.ranked_by_volatility(volatility),
+        "return_histogram": lambda: histograms.histogram(rows, "daily_return", extremes=extremes),
         "numeric_statistics": profile.description(moments, quartiles),
         "box_statistics": profile.box_stats(rows, KEY_INDICATORS, quartiles),
         "correlations": matrix,
         "top_correlations": correlation.top_correlations(matrix, columns),
         "correlations_by_symbol": correlation.correlation_by_symbol(rows, columns, by_symbol),
-        "close_by_symbol": per_symbol.where(F.col("column_name") == "close").drop("column_name"),
+        "close_by_symbol": of_column(per_symbol, "close"),
     }
     return write_tables(spark, output, tables)
