@@ -115,18 +115,18 @@ def _add_job(commands, job: Callable) -> None:
     command.set_defaults(job=job)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser("barloom", description="Market time series jobs on Spark.")
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
+    """The parser for some jobs, by default those on market time series."""
+    parser = argparse.ArgumentParser("barloom", description="Data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         _add_job(commands, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> int:
     """Run a job. Returns 2 if an input cannot be used."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, rows_to_show = options.pop("job"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("barloom").setLevel(logging.INFO)
