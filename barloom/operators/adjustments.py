@@ -10,7 +10,7 @@ from barloom.schemas import KEYS, PRICES
 
 
 def corporate_actions(feed: DataFrame) -> DataFrame:
-    """Per symbol and day, the latest positive ``split`` and ``dividend``; ties go to the greatest."""
+    """Per symbol and day, the latest positive ``split`` and ``dividend``, the greatest of ties."""
 
     def is_reported(column: str) -> Column:
         return is_finite(column) & (F.col(column) > 0)
@@ -18,7 +18,8 @@ def corporate_actions(feed: DataFrame) -> DataFrame:
     def latest(column: str) -> Column:
         return F.max(F.when(is_reported(column), F.struct("fetched_at", column)))[column]
 
-    reports = feed.dropna(subset="date").where(is_reported("stock_splits") | is_reported("dividends"))
+    dated = feed.dropna(subset="date")
+    reports = dated.where(is_reported("stock_splits") | is_reported("dividends"))
     return reports.groupBy("symbol", utc_day("date").alias("date")).agg(
         latest("stock_splits").alias("split"), latest("dividends").alias("dividend")
     )

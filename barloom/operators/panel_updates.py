@@ -17,13 +17,13 @@ _CARRIED = _CARRIED_AVERAGES | {"obv": "carried_obv"}
 
 
 def resume_points(first_changes: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per symbol with a ``first_changed`` day, the day ``resume_from`` before which nothing matters.
+    """Per symbol with a ``first_changed`` day, the earliest day that matters, ``resume_from``.
 
     It is that of the twentieth earlier row with a close and a volume, or null if there are fewer.
     Each task forwards no more than its own twenty rows of a symbol.
     """
-    settled = drop_incomplete(panel, ("close", "volume")).select(*KEYS).join(first_changes, "symbol")
-    earlier = settled.where(F.col("date") < F.col("first_changed"))
+    settled = drop_incomplete(panel, ("close", "volume")).select(*KEYS)
+    earlier = settled.join(first_changes, "symbol").where(F.col("date") < F.col("first_changed"))
     latest = top_rows(earlier, [F.desc("date")], BAND_PERIOD, by=["symbol"])
     points = latest.where(F.col("place") == BAND_PERIOD).select(*KEYS).toDF("symbol", "resume_from")
     return first_changes.select("symbol").join(points, "symbol", "left")

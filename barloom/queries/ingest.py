@@ -131,7 +131,8 @@ _LATEST_REPORT = "last({0} ORDER BY fetched_at, {0}) FILTER (isfinite({0}) AND {
 ADJUST_BAR_HISTORY_SQL = f"""
 WITH revised AS MATERIALIZED ({MERGE_REVISED_BARS_SQL}),
 actions AS (
-    SELECT symbol, {sql.day("date")} AS day, {sql.each(_LATEST_REPORT, ("stock_splits", "dividends"))}
+    SELECT symbol, {sql.day("date")} AS day,
+        {sql.each(_LATEST_REPORT, ("stock_splits", "dividends"))}
     FROM bar_feed WHERE date IS NOT NULL AND (stock_splits > 0 OR dividends > 0) GROUP BY ALL
 ),
 factors AS (

@@ -64,7 +64,9 @@ def read_csv(
         raise SchemaError(f"{path} has no column named {', '.join(absent)}")
 
     parsed_as = {field.name: _PARSED_AS.get(field.dataType, STRING) for field in schema}
-    in_header_order = StructType([StructField(name, parsed_as.get(name, STRING)) for name in header])
+    in_header_order = StructType(
+        [StructField(name, parsed_as.get(name, STRING)) for name in header]
+    )
     # A schema binds by position, so where there are several files, Spark must check each header.
     options["enforceSchema"] = len(untyped.inputFiles()) == 1
     cells = spark.read.options(**options).csv(path, in_header_order, mode="FAILFAST")

@@ -101,8 +101,9 @@ def test_test_rows_influence_nothing_and_saved_parameters_reproduce_the_table(sp
 
     saved = FeatureParameters(*(calm[name] for name in FeatureParameters._fields))
     again = apply_features(features.fill_and_label(indicator_panel(bar_table(spark, bars))), saved)
-    assert_same_rows(again, calm["features"].drop("hot_index", "hot_name", "width", "symbol_vector"))
-    assert calm["features"].where("symbol = 'BBB'").first().symbol_vector.toArray().tolist() == [0, 1]
+    written = calm["features"]
+    assert_same_rows(again, written.drop("hot_index", "hot_name", "width", "symbol_vector"))
+    assert written.where("symbol = 'BBB'").first().symbol_vector.toArray().tolist() == [0, 1]
     assert set(tuples(calm["shape"], "null_count", "row_count")) == {(0, 360)}
 
 
@@ -120,7 +121,8 @@ def test_the_feature_table_can_be_written_as_csv(preprocess):
 
 def test_the_ridge_equals_least_squares_with_a_column_per_symbol(spark, preprocess, tmp_path):
     starts = {'A"\n': "2020-06-01", "": "2020-11-25", "YOUNG": "2021-02-01"}
-    preprocess([bar for n, one in enumerate(starts) for bar in random_walk(one, 200, starts[one], n)])
+    walks = (random_walk(symbol, 200, starts[symbol], n) for n, symbol in enumerate(starts))
+    preprocess([bar for walk in walks for bar in walk])
     tables = feature_table_forecast(spark, f"{tmp_path}/run/out/features", f"{tmp_path}/ridge")
 
     rows = frame(tables["features"], "symbol", "date")
@@ -139,7 +141,8 @@ def test_the_ridge_equals_least_squares_with_a_column_per_symbol(spark, preproce
     assert tables["metrics"].count() == 3
 
     write_table(tables["features"].where("split = 'test'"), f"{tmp_path}/tests")
-    assert feature_table_forecast(spark, f"{tmp_path}/tests", f"{tmp_path}/none")["predictions"].isEmpty()
+    untrained = feature_table_forecast(spark, f"{tmp_path}/tests", f"{tmp_path}/none")
+    assert untrained["predictions"].isEmpty()
 
 
 def test_scaling_first_clips_the_scaled_return(spark):
