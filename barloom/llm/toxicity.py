@@ -8,19 +8,22 @@ length. So a short passage is found inside a long clean text, and length alone c
 import math
 import unicodedata
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import MapType
 
 from barloom.functions.scalar import ColumnOrName
 from barloom.llm import arrays, segments
 from barloom.llm.workers import once_per_worker
+from barloom.schemas import DOUBLE, STRING, VECTOR, struct_of
+from barloom.sources.tables import literal_table, read_checked, write_table
 
 STEM_LENGTHS = range(4, 9)
 
@@ -30,6 +33,14 @@ _PASSAGE = pa.struct(
 _VERDICT = pa.struct(
     {"score": pa.float64(), "evidence": pa.float64(), "passages": pa.list_(_PASSAGE)}
 )
+_SAVED_MODEL = struct_of(
+    words=MapType(STRING, DOUBLE),
+    stems=MapType(STRING, DOUBLE),
+    neutral=DOUBLE,
+    chance_rate=DOUBLE,
+    max_e_value=DOUBLE,
+    calibration=VECTOR,
+)
 
 
 class Tokens(NamedTuple):
@@ -130,6 +141,17 @@ class ToxicityModel:
         return sum(segments.surprise(log_chances - segment.score) for segment in counted), passages
 
 
+def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> DataFrame:
+    """Write a model as a table of one row."""
+    return write_table(literal_table(spark, [astuple(model)], _SAVED_MODEL), path)
+
+
+def load_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that ``save_model`` wrote."""
+    *parameters, calibration = read_checked(spark, path, _SAVED_MODEL).first()
+    return ToxicityModel(*parameters, tuple(calibration))
+
+
 def toxicity(text: ColumnOrName, model: ToxicityModel) -> Column:
     """A struct that judges a whole text.
 
