@@ -88,13 +88,18 @@ def whole_groups(
     yield from unfinished
 
 
+def sound_text(text: ColumnOrName) -> Column:
+    """The text, with null as empty and U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def map_texts(
     function: Callable[[pa.Array], pa.Array], text: ColumnOrName, result_type: str
 ) -> Column:
     """Apply a function from an array of texts to an array of results, without any shuffle.
 
     It sees a few megabytes of whole texts at a time, so that its working memory does not depend
-    on Spark's batch size. A null text is empty, and bytes that are not UTF-8 become U+FFFD.
+    on Spark's batch size. They have passed through ``sound_text``.
     """
 
     @F.arrow_udf(result_type)
@@ -103,4 +108,4 @@ def map_texts(
             for rows in slices(unpack_bytes(texts)[0]):
                 yield function(texts[rows])
 
-    return by_slice(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    return by_slice(sound_text(text))

@@ -61,8 +61,8 @@ def format_conversations(
     and an empty table gives no rows.
     """
     section = F.greatest(F.floor(F.col("turn") / section_turns), F.lit(0)).alias("section")
-    strings = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
-    rows = turns.select("conv_id", section, "turn", *strings)
+    strings = {name: arrays.sound_text(name) for name in ("role", "text")}
+    rows = turns.select("conv_id", section, "turn", *strings).withColumns(strings)
 
     order = ["turn", "role", "text"]
     size = F.octet_length("role") + F.octet_length("text") + len(template.turn_start)

@@ -191,13 +191,13 @@ def _source_targets(sizes: DataFrame, weights: Weights, config: MixConfig) -> li
 def _shuffled_blocks(documents: DataFrame, config: MixConfig) -> DataFrame:
     """The pieces of documents in every source's blocks. Each epoch has an order of its own."""
     used = documents.where((F.col("size") > 0) & (F.col("quota") > 0))
-    passes = used.withColumn("epoch", F.explode(F.expr("sequence(0L, (quota - 1) div source_size)")))
+    passes = used.withColumn("epoch", F.expr("explode(sequence(0L, (quota - 1) div source_size))"))
     passes = passes.withColumn("lot", F.xxhash64(F.lit(config.seed), "epoch", "doc_id"))
     stretch = F.shiftright("lot", 64 - shuffle_width(documents.sparkSession).bit_length())
-    laid_out = with_offset(passes, ["source_no", "epoch"], stretch, ["lot", "doc_id"], F.col("size"))
+    placed = with_offset(passes, ["source_no", "epoch"], stretch, ["lot", "doc_id"], F.col("size"))
 
     first = F.col("epoch") * F.col("source_size") + F.col("offset")
-    spans = laid_out.withColumns({"first": first, "end": F.least(first + F.col("size"), "quota")})
+    spans = placed.withColumns({"first": first, "end": F.least(first + F.col("size"), "quota")})
     width = config.block_tokens
     blocks = F.explode(F.expr(f"sequence(first div {width}, (end - 1) div {width})"))
     pieces = spans.where(F.col("first") < F.col("end")).withColumn("block", blocks)

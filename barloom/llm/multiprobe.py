@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays, vector_search
-from barloom.llm.vector_search import SHARD_COMPONENTS, Extent, best_rows, inner_products
+from barloom.llm.vector_search import SHARD_COMPONENTS, Extent, Found, best_rows, inner_products
 
 
 @dataclass(frozen=True)
@@ -175,7 +175,7 @@ class HashTables:
         offered[self._rows[arrays.ranges(starts, sizes)]] = True
         return offered
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
         """The best k candidates but the barred rows, and their scores."""
         offered = self.candidates(query)
         offered[barred] = False
@@ -189,7 +189,7 @@ class _FullScan:
     def __init__(self, matrix: np.ndarray) -> None:
         self._matrix = matrix
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
         rows = np.delete(np.arange(len(self._matrix)), barred)
         return best_rows(rows, inner_products(self._matrix, query)[rows], k)
 

@@ -90,7 +90,7 @@ FROM hashed
 
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of pieces, and digests of their ids and of the text they decode to."""
+    """Every document's number of pieces, and digests of their ids and of their decoded text."""
     return corpus.encoded_documents(corpus.table(spark, data_dir, "documents")).drop("ids")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import vector_search
-from barloom.llm.vector_search import SHARD_COMPONENTS, best_rows, inner_products
+from barloom.llm.vector_search import SHARD_COMPONENTS, Found, best_rows, inner_products
 
 # Below this squared length, every inner product of two vectors fits into 64 bits.
 MAX_SQUARED_LENGTH = 9.2e18
@@ -58,7 +58,7 @@ class SortedLists:
         self._lists = np.concatenate([ascending, ascending[:, ::-1]])
         self.rows_scored = 0
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
         """The best k rows but the barred ones, and their scores."""
         n_rows, width = self._matrix.shape
         unseen = np.ones(n_rows, bool)

@@ -20,6 +20,7 @@ from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def write_tokenized(
     encoded once and the ids never pass through Spark.
     """
     encoder = workers.from_file(tokenizer_path, TextEncoder)
-    text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("content")
+    text = arrays.sound_text("text").alias("content")
 
     def encoded(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
         for rows in arrays.slices(arrays.unpack_bytes(texts)[0], CACHED_SLICE_BYTES):
@@ -211,7 +212,7 @@ def _fetch(
     for batch in entries:
         for rows in arrays.slices(arrays.offsets_of(batch["length"].to_numpy())):
             wanted = batch[rows]
-            frames = _read_frames(lambda name: file_system.open_input_file(f"{root}/{name}"), wanted)
+            frames = _read_frames(file_system, root, wanted)
             payloads = [frame[_PAYLOAD_IN_FRAME] for frame in frames]
             for row, (frame, sound) in enumerate(zip(frames, frame_records(payloads))):
                 if frame != sound:
@@ -223,7 +224,7 @@ def _fetch(
             yield pa.record_batch(columns, names=["doc_id", "record_no", "start", "ids"])
 
 
-def _read_frames(open_file: Callable[[str], pa.NativeFile], entries: pa.RecordBatch) -> list[bytes]:
+def _read_frames(file_system: FileSystem, root: str, entries: pa.RecordBatch) -> list[bytes]:
     """The frames in the entries' order. A file is opened once, and neighbours are read together."""
     files = entries["file"].dictionary_encode()
     offset = entries["offset"].to_numpy()
@@ -231,7 +232,7 @@ def _read_frames(open_file: Callable[[str], pa.NativeFile], entries: pa.RecordBa
     frames = [b""] * len(offset)
     for number, name in enumerate(files.dictionary.to_pylist()):
         rows = np.flatnonzero(files.indices.to_numpy() == number)
-        with open_file(f"{name}.records") as file:
+        with file_system.open_input_file(f"{root}/{name}.records") as file:
             for run in np.split(rows, np.flatnonzero(offset[rows[1:]] != end[rows[:-1]]) + 1):
                 base = offset[run[0]]
                 data = file.read_at(end[run[-1]] - base, base)

@@ -10,7 +10,7 @@ from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.scalar import is_finite
@@ -20,11 +20,14 @@ from barloom.operators.ranking import top_rows
 # The components in one shard, or in one block of queries: 16,384 vectors of 64 dimensions.
 SHARD_COMPONENTS = 1 << 20
 
+# Row numbers within a shard, and their scores.
+Found = tuple[np.ndarray, np.ndarray]
+
 
 class ShardIndex(Protocol):
     """An index over the rows of one matrix, which are in the order of their ids."""
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
         """The best k rows but the barred ones, and their scores."""
 
 
@@ -43,7 +46,7 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & is_sound)
 
 
-def squared_length(vector: str = "embedding"):
+def squared_length(vector: str = "embedding") -> Column:
     """The sum of the squared components, as a double."""
     return F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
@@ -69,7 +72,7 @@ def to_matrix(vectors: pa.Table, width: int, dtype: type) -> tuple[np.ndarray, n
     return distinct, matrix[first]
 
 
-def best_rows(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_rows(rows: np.ndarray, scores: np.ndarray, k: int) -> Found:
     """The k highest scores with their rows, highest first and ties to the smaller row."""
     if len(scores) > k:
         contending = scores >= np.partition(scores, -k)[-k]
@@ -97,7 +100,7 @@ def search_shards(
     if k < 1:
         raise ValueError("k must be at least 1")
     width = max(extent.width for extent in extents)
-    n_blocks, n_shards = (math.ceil(extent.rows * width / shard_components) or 1 for extent in extents)
+    n_blocks, n_shards = (math.ceil(one.rows * width / shard_components) or 1 for one in extents)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(n_blocks, math.ceil(cores / n_shards))
 

@@ -85,7 +85,7 @@ def http_payload(block: bytes) -> tuple[int | None, bytes]:
 
 
 def _joined_chunks(body: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header, so a body without chunks stays as it is."""
+    """Some crawlers join the chunks but keep the header, so a body without chunks is kept."""
     stream, chunks = io.BytesIO(body), []
     while size := re.fullmatch(rb"([0-9a-fA-F]{1,8})[ \t]*(;.*)?\r\n", stream.readline()):
         if not int(size[1], 16):

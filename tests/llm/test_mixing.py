@@ -46,8 +46,10 @@ def test_every_beginning_of_the_schedule_is_nearly_in_proportion(spark):
 
 
 def test_blocks_are_full_and_do_not_depend_on_partitioning(spark, setting):
-    rows = [(n, ["hot", "hot", "rare", None][n % 4], n % 37 * (1 + 50 * (n == 8))) for n in range(400)]
-    sizes = with_clashing(table(spark, [*rows, (None, "hot", 9), (900, "hot", None)], SIZES), "slot")
+    sources = ["hot", "hot", "rare", None]
+    rows = [(n, sources[n % 4], 408 if n == 8 else n % 37) for n in range(400)]
+    rows += [(None, "hot", 9), (900, "hot", None)]
+    sizes = with_clashing(table(spark, rows, SIZES), "slot")
     weights, config = {"hot": 1, "rare": 6, None: 1}, MixConfig(1.2, block_tokens=16)
     mix = mix_sources(sizes, weights, config)
     pieces, documents = frame(mix.pieces, "slot", "position"), frame(mix.documents)

@@ -63,8 +63,10 @@ def test_files_can_be_read_from_the_description_alone(spark, tmp_path):
 def test_odd_rows_come_back_in_order_of_their_ids(spark, tmp_path):
     long = list(range(700_000))
     rows = [(5, [1, 2]), (None, [9]), (-3, None), (5, [1, 2]), (2, [70_000, None, 0]), (8, long)]
-    write_token_records(with_clashing(table(spark, rows, SEQUENCES), "content start"), str(tmp_path))
-    assert tuples(read_token_records(spark, str(tmp_path)), "record_no", "doc_id", "start", "ids") == [
+    sequences = with_clashing(table(spark, rows, SEQUENCES), "content start")
+    write_token_records(sequences, str(tmp_path))
+    records = read_token_records(spark, str(tmp_path))
+    assert tuples(records, "record_no", "doc_id", "start", "ids") == [
         (0, None, 0, [9]),
         (1, -3, 1, []),
         (2, 2, 1, [70_000, 0]),
@@ -78,8 +80,8 @@ def test_a_shuffled_read_of_many_files_is_a_repeatable_permutation(spark, tmp_pa
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = [(n, [n] * (n % 7)) for n in range(300)]
-    manifest = write_token_records(table(spark, rows[::-1], SEQUENCES), str(tmp_path), file_bytes=500)
-    assert manifest.count() > 8
+    backwards = table(spark, rows[::-1], SEQUENCES)
+    assert write_token_records(backwards, str(tmp_path), file_bytes=500).count() > 8
     # Made up for the test: what a lost task might leave behind.
     (tmp_path / "part-0000000-00000-lost.records").write_bytes(b"half a rec")
 
@@ -135,6 +137,7 @@ def test_the_query_describes_what_the_library_gives(spark, small_dir):
     encoded = library_ids(corpus.WORD_TOKENIZER, [row["text"] for row in documents])
     expected, start = [], 0
     for row, ids in zip(documents, encoded):
-        expected.append((row["doc_id"], start, len(ids) + 1, zlib.crc32(np.array([*ids, 2], "<u4"))))
-        start += len(ids) + 1
+        written = np.array([*ids, 2], "<u4")
+        expected.append((row["doc_id"], start, len(written), zlib.crc32(written)))
+        start += len(written)
     assert tuples(queries.token_records(spark, small_dir)) == expected

@@ -1,4 +1,4 @@
-"""Toxic passages are found wherever they lie. The insults here are nonsense made up for the test."""
+"""Toxic passages are found wherever they lie. The insults here are made up for the test."""
 
 import math
 import random
@@ -85,7 +85,8 @@ def test_only_toxic_rows_go_and_the_others_keep_their_columns(spark, model):
     kept = drop_toxic(documents.union(documents), model)
     assert kept.columns == documents.columns
     assert tuples(kept, "doc_id") == sorted([(n,) for n in range(1, len(texts))] * 2)
-    assert 0 < samples.column_by_id(numbered(spark, [None]), toxicity("text", model)["score"])[0] < 0.1
+    [of_null] = samples.column_by_id(numbered(spark, [None]), toxicity("text", model))
+    assert 0 < of_null["score"] < 0.1 and of_null["passages"] == []
     assert drop_toxic(numbered(spark, []), model).isEmpty()
 
 
@@ -97,7 +98,7 @@ def test_without_both_classes_nothing_is_toxic(spark, labels):
 
 
 def test_the_query_is_accurate_on_labels_that_it_cannot_have_seen(spark, large_dir, tmp_path):
-    spark.read.parquet(f"{large_dir}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+    corpus.table(spark, large_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     misleading = F.when(corpus.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels = corpus.table(spark, large_dir, "labels")
     labels.withColumn("toxic", misleading).write.parquet(f"{tmp_path}/labels.parquet")

@@ -106,7 +106,7 @@ def test_odd_pages_round_trip(spark, tmp_path, gzip_level):
         (6, "x:/d", LONG_TEXT),
         (6, "x:/d", LONG_TEXT),
     ]
-    pages = with_clashing(table(spark, rows, PAGES), "payload digest salt page original").coalesce(2)
+    pages = with_clashing(table(spark, rows, PAGES), "payload digest salt page").coalesce(2)
     config = ArchiveConfig(min_revisit_bytes=1, gzip_level=gzip_level, file_bytes=600)
     assert write_warc(pages, str(tmp_path), NOON, config) == 7
     schema = (
@@ -135,7 +135,8 @@ def test_conditions_reach_the_source_and_do_not_leak_between_uses(spark, tmp_pat
     left_to_spark = [line for line in capsys.readouterr().out.splitlines() if " Filter " in line]
     assert "record_type" not in left_to_spark[0]
     last = responses.where("target_uri = 'x:/5'").first()
-    assert (last.http_status, last.date, last.headers["page-id"]) == (200, "2024-05-01T12:00:00Z", "5")
+    assert (last.http_status, last.date) == (200, "2024-05-01T12:00:00Z")
+    assert last.headers["page-id"] == "5"
     assert responses.count() == 3
 
 
