@@ -38,8 +38,20 @@ def joins_words(pieces: Iterable[str]) -> bool:
     return any(WORD_MARK in piece.lstrip(WORD_MARK) for piece in pieces)
 
 
-def marked_words(normalized: list[str], whole_texts: bool = False) -> pa.Array:
-    """Cut normalized texts before every run of word marks, or leave each as a single word."""
+def piece_borders(pieces: Iterable[str]) -> np.ndarray:
+    """For two bytes in a row, whether they are of two characters that no piece ever joins."""
+    is_border = np.ones((256, 256), bool)
+    is_border[:, 0x80:0xC0] = False
+    for piece in pieces:
+        encoded = list(piece.encode())
+        is_border[encoded[:-1], encoded[1:]] = False
+    return is_border
+
+
+def marked_words(
+    normalized: list[str], whole_texts: bool = False, borders: np.ndarray | None = None
+) -> pa.Array:
+    """Cut normalized texts at any ``borders`` and, unless ``whole_texts``, before word marks."""
     offsets, data = arrays.unpack_bytes(pa.array(normalized, pa.large_string()))
     first, second, third = WORD_MARK.encode()
     marks = np.flatnonzero(data == first)
@@ -47,6 +59,8 @@ def marked_words(normalized: list[str], whole_texts: bool = False) -> pa.Array:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[marks[np.diff(marks, prepend=-4) != 3]] = not whole_texts
     is_cut[offsets] = True
+    if borders is not None:
+        is_cut[1:-1] |= borders.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     cuts = np.flatnonzero(is_cut)
     return arrays.pack_lists(np.searchsorted(cuts, offsets), arrays.pack_strings(cuts, data))
 
