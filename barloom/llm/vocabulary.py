@@ -14,6 +14,7 @@ from barloom.llm import arrays
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 CACHED_WORDS = 690_000
+_LONGEST_CACHED_WORD = 48
 
 # A cache is asked once per distinct word of a slice, so larger slices save it work.
 CACHED_SLICE_BYTES = 6 << 20
@@ -66,7 +67,7 @@ def marked_words(
 
 
 class WordCache:
-    """Encodes lists of words, and remembers the ids of a bounded number of words.
+    """Encodes lists of words, and remembers the ids of a bounded number of short words.
 
     Frequent words turn up early, so a full cache forgets those that it learned last.
     """
@@ -88,6 +89,8 @@ class WordCache:
                 self._packed_ids.popitem()
             encoded = self._encode_words(arrays.to_list(words.dictionary.take(unseen)))
             for place, ids in zip(unseen, encoded, strict=True):
-                packed[place] = self._packed_ids[distinct[place]] = array("i", ids).tobytes()
+                packed[place] = array("i", ids).tobytes()
+                if len(distinct[place]) <= _LONGEST_CACHED_WORD:
+                    self._packed_ids[distinct[place]] = packed[place]
         offsets, data = arrays.unpack_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
         return arrays.pack_lists(offsets[list_offsets] // 4, data.view(np.int32))

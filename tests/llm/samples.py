@@ -1,6 +1,7 @@
 """Made-up texts and tables for the corpus tests. Nothing here was written by a real person."""
 
 import random
+import struct
 from collections.abc import Iterable, Sequence
 
 import duckdb
@@ -39,6 +40,22 @@ AWKWARD_TEXTS = [
 LONG_TEXT = prose(400_000, seed=99)
 
 
+def piece_model(scores: dict[str, float], merging: bool, byte_fallback: bool) -> bytes:
+    """A SentencePiece model of the given pieces. Without byte pieces it also squeezes spaces."""
+
+    def nested(field: int, content: bytes) -> bytes:
+        return bytes([field << 3 | 2, len(content)]) + content
+
+    def piece(text: str, kind: int, score: float = 0) -> bytes:
+        return nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    pieces = [piece("<unk>", 2), piece("<s>", 3), piece("</s>", 3)]
+    pieces += [piece(text, 1, score) for text, score in scores.items()]
+    pieces += [piece(f"<0x{byte:02X}>", 6) for byte in range(256 * byte_fallback)]
+    kind = nested(2, bytes([0x18, 1 + merging, 0x98, 0x02, byte_fallback]))
+    return b"".join(pieces) + kind + nested(3, bytes([0x20, not byte_fallback]))
+
+
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Rows as a DataFrame with the schema in DDL form."""
     return literal_table(spark, rows, StructType.fromDDL(schema))

@@ -1,5 +1,6 @@
 """Counts from the shared trie equal those of a separate Viterbi pass over every word."""
 
+import random
 import re
 
 import pytest
@@ -65,6 +66,18 @@ def test_any_vocabulary_with_ties_and_gaps(scores, words, byte_fallback, few_pat
     assert TrieCounter(scores, byte_fallback, few_paths).count(words).tolist() == expected
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+def test_counts_under_a_unigram_model_are_those_of_the_library(spark, tmp_path, byte_fallback):
+    draw, letters = random.Random(4), samples.prose(300).replace(" ", WORD_MARK).replace("ñ", "")
+    pieces = {letters[at : at + 1 + at % 4].rstrip(WORD_MARK) or WORD_MARK for at in range(900)}
+    scores = {piece: draw.uniform(-9, -2) for piece in sorted(pieces) if WORD_MARK not in piece[1:]}
+    (tmp_path / "made-up.model").write_bytes(samples.piece_model(scores, False, byte_fallback))
+    texts = [*AWKWARD_TEXTS[1:], *(samples.prose(40, seed) for seed in range(30))]
+    expected = SentencePieceProcessor(model_file=f"{tmp_path}/made-up.model").encode(texts)
+    counts = count_tokens("text", f"{tmp_path}/made-up.model")["n_tokens"]
+    assert column_by_id(numbered(spark, texts), counts) == list(map(len, expected))
+
+
 def test_awkward_repeated_and_very_long_texts(spark, plain_counts):
     texts = [*AWKWARD_TEXTS, LONG_TEXT, "a" * 100_000, *AWKWARD_TEXTS]
     documents = samples.with_clashing(numbered(spark, texts), "n_tokens counts")
