@@ -127,7 +127,7 @@ class HashFamily:
         return np.append(query / np.linalg.norm(query), 0.0)
 
     def keys(self, lifted_rows: np.ndarray) -> np.ndarray:
-        """The bucket of each row in each table. No two tables share a key."""
+        """The bucket of each row in each table, as a key that also tells the tables apart."""
         return self._key(np.floor(self._positions(lifted_rows)))
 
     def probe_keys(self, lifted_query: np.ndarray) -> np.ndarray:

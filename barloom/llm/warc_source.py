@@ -63,6 +63,8 @@ def read_warc(
     ``WARC-``: ``ip_address`` is WARC-IP-Address. An absent or unreadable header is null. The
     payload is the body of an HTTP message, or else the whole block. A folder without archives
     gives no rows, and a damaged archive is an error that names it.
+
+    This switches on the session's filter push-down for Python sources. Only ``where`` is pushed.
     """
     storage.require(spark, path)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
@@ -81,7 +83,10 @@ def read_warc(
 
 
 class WarcSource(datasource.DataSource):
-    """The format ``warc``. Options: ``path``, ``partitionBytes`` and ``minPartitions``."""
+    """The format ``warc``. Options: ``path``, ``partitionBytes`` and ``minPartitions``.
+
+    Prefer ``read_warc``. A table that is loaded directly keeps the conditions of its last query.
+    """
 
     @classmethod
     def name(cls) -> str:

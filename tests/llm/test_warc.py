@@ -131,9 +131,8 @@ def test_conditions_reach_the_source_and_do_not_leak_between_uses(spark, tmp_pat
     rows = [(n, f"x:/{n}", "same" if n < 4 else f"page {n}") for n in range(6)]
     write_warc(table(spark, rows, PAGES).coalesce(1), str(tmp_path), NOON)
     responses = read_warc(spark, str(tmp_path), where="record_type = 'response'")
-    responses.explain()
-    left_to_spark = [line for line in capsys.readouterr().out.splitlines() if " Filter " in line]
-    assert "record_type" not in left_to_spark[0]
+    responses.explain("formatted")
+    assert "EqualTo(record_type,response)" in capsys.readouterr().out
     last = responses.where("target_uri = 'x:/5'").first()
     assert (last.http_status, last.date) == (200, "2024-05-01T12:00:00Z")
     assert last.headers["page-id"] == "5"
