@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom import schemas
 from barloom.operators.bars import clean_bars
 from barloom.operators.indicators import indicator_panel, panel_bars
-from barloom.sources.storage import fresh_folder, scratch_folder
+from barloom.sources.storage import scratch_folder
 from barloom.sources.tables import read_table, write_table
 from barloom.sources.text_files import unpack_files
 
@@ -73,7 +73,7 @@ def written_panel(spark: SparkSession, data_dir: str) -> str:
 
 def store_copy(spark: SparkSession, data_dir: str) -> str:
     """The path of a copy of the bar store, for the jobs that append to it."""
-    target = fresh_folder(spark, "store")
+    target = f"{scratch_folder(spark)}/store"
     write_table(table(spark, data_dir, "bar_store"), target)
     return target
 

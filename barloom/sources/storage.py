@@ -74,7 +74,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share for checkpoints and intermediate tables.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a local session that names none gets
-    a temporary folder.
+    a temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -82,6 +82,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="barloom-")
+        _remove_on_exit(spark, folder)
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -102,7 +103,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder inside the shared one, which is removed when the application ends."""
     folder = fresh_folder(spark, "scratch")
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    make_folder(spark, folder)
+    _remove_on_exit(spark, folder)
     return folder
+
+
+def _remove_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
