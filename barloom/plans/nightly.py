@@ -13,7 +13,7 @@ from barloom.schemas import BAR_FEED, BAR_STORE, SAVED_NETWORKS, SYMBOLS
 from barloom.sources import storage
 from barloom.sources.ledger import Ledger
 from barloom.sources.panel import read_panel
-from barloom.sources.tables import read_checked, read_table, write_table
+from barloom.sources.tables import read_checked, write_table
 
 STATUS_INDICATORS = ("close", "sma_20", "rsi_14", "macd")
 STATUS_COLUMNS = (

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.errors import MissingInputError, OccupiedOutputError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,6 +43,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def first_line(spark: SparkSession, uri: str) -> str:
+    """The first line of a text file, compressed or not, that is not blank; else empty."""
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    location, settings = hadoop.fs.Path(java.net.URI(uri)), spark._jsc.hadoopConfiguration()
+    stream = location.getFileSystem(settings).open(location)
+    if codec := hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location):
+        stream = codec.createInputStream(stream)
+    with closing(java.io.BufferedReader(java.io.InputStreamReader(stream, "UTF-8"))) as reader:
+        lines = (line.removeprefix(BYTE_ORDER_MARK) for line in iter(reader.readLine, None))
+        return next(filter(str.strip, lines), "")
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Raise ``OccupiedOutputError`` unless the path is free or holds only what Spark writes.
 

@@ -4,6 +4,7 @@ A path that ends in ``.csv`` is a CSV file or a folder of CSV parts. Any other p
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from csv import reader as csv_rows
 from functools import partial
 
 import pyarrow as pa
@@ -58,8 +59,8 @@ def read_csv(
     """
     storage.require(spark, path)
     options = {**CSV_READ_OPTIONS, **_NON_FINITE, "multiLine": multi_line}
-    untyped = spark.read.options(**options).csv(path)
-    header = [name.lower() for name in untyped.columns]
+    files = spark.read.text(path).inputFiles()
+    header = _column_names(spark, files)
     if absent := [name for name in schema.names if name not in header]:
         raise SchemaError(f"{path} has no column named {', '.join(absent)}")
 
@@ -68,11 +69,18 @@ def read_csv(
         [StructField(name, parsed_as.get(name, STRING)) for name in header]
     )
     # A schema binds by position, so where there are several files, Spark must check each header.
-    options["enforceSchema"] = len(untyped.inputFiles()) == 1
+    options["enforceSchema"] = len(files) == 1
     cells = spark.read.options(**options).csv(path, in_header_order, mode="FAILFAST")
     return cells.select([_declared_value(field, path).alias(field.name) for field in schema])
 
 
+def _column_names(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """The first header in lower case, read without a job. Blank and doubled names get numbers."""
+    line = next(filter(None, (storage.first_line(spark, file) for file in sorted(files))), "")
+    names = next(csv_rows([line.lower()]))
+    return [name if name and names.count(name) == 1 else f"_c{n}" for n, name in enumerate(names)]
+
+
 def _declared_value(field: StructField, path: str) -> Column:
     cell = F.col(field.name)
     if field.dataType == DATE:

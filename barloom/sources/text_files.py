@@ -14,8 +14,6 @@ from barloom.sources.task_files import task_folder
 
 WHOLE_FILE_BYTES = 8 << 20
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 # Characters that file systems refuse, and name beginnings that Spark hides or that leave a folder.
 _UNSAFE_IN_PATH = re.compile(r"[^A-Za-z0-9_./-]|(?:^|(?<=/))[_./]|/\Z")
 
@@ -89,7 +87,7 @@ def _relative_path(folder_uri: str) -> Column:
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    text = F.regexp_replace("value", f"^{_BYTE_ORDER_MARK}", "")
+    text = F.regexp_replace("value", f"^{storage.BYTE_ORDER_MARK}", "")
     lines = files.select("file_path", F.split(text, r"\r?\n").alias("lines"))
     # Anything that may be null here makes Spark add a filter that splits the file once more.
     headed = lines.withColumn("header", F.coalesce(F.get("lines", 0), F.lit("")))
@@ -111,7 +109,7 @@ def _lines_of_split_files(lines: DataFrame) -> DataFrame:
     # The line reader hides any byte-order mark, and whether the last line had its LF. One byte too
     # many, with or without the mark's, shows that it had none, so that a CR there ends no line.
     surplus = F.sum("bytes").over(whole_file) - F.col("file_size")
-    is_cut = surplus.isin(1, 1 - len(_BYTE_ORDER_MARK.encode()))
+    is_cut = surplus.isin(1, 1 - len(storage.BYTE_ORDER_MARK.encode()))
     blocks = blocks.select(
         "file_path",
         "block",

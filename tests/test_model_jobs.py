@@ -114,6 +114,16 @@ def test_a_backtest_with_the_users_estimator_writes_all_its_tables(spark, panel,
     assert by_step == pytest.approx({0: 0, 1: 0, 2: 1 / 2})
 
 
+def test_a_backtest_writes_the_same_results_as_csv(spark, panel, tmp_path):
+    as_parquet, as_csv = (
+        backtests.holdout_forecast(spark, panel, str(tmp_path), Ridge(), SHORT_FOLDS, csv)
+        for csv in (False, True)
+    )
+    for name in ("metrics", "predictions", "losses"):
+        assert (tmp_path / f"{name}.csv").is_dir()
+        assert_same_rows(as_csv[name], as_parquet[name])
+
+
 def test_a_restarted_sweep_keeps_finished_sets_and_adds_none_twice(
     spark, panel, tmp_path, monkeypatch
 ):

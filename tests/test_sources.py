@@ -1,5 +1,6 @@
 """Tables, files and the shared folder. All file contents, corrupt or not, are made up."""
 
+import gzip
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,13 +13,13 @@ from barloom.errors import MissingInputError, OccupiedOutputError, SchemaError
 from barloom.plans.ingest import load_bar_files
 from barloom.plans.publish import export_by_symbol
 from barloom.plans.scoring import compare_saliency
-from barloom.schemas import BAR_STORE, DAILY_BARS, FILE_ARCHIVE, LONG, SYMBOLS, struct_of
+from barloom.schemas import BAR_STORE, DAILY_BARS, DOUBLE, FILE_ARCHIVE, LONG, SYMBOLS, struct_of
 from barloom.sources import storage, task_files
 from barloom.sources.keyed_table import KeyedTable
 from barloom.sources.tables import literal_table, read_checked, read_csv, read_table, write_table
 from barloom.sources.text_files import read_lines, unpack_files
 from barloom.sources.universe import read_universe
-from tests.builders import Stop, as_stored, bars_of, day, instant, stop, tuples, write_rows
+from tests.builders import INF, Stop, as_stored, bars_of, day, instant, stop, tuples, write_rows
 from tests.comparison import assert_same_rows
 from tests.odd_market import AWKWARD_SYMBOLS
 
@@ -57,6 +58,19 @@ def test_a_csv_file_may_have_unnamed_columns(spark, tmp_path):
         assert table.count() == 1 and tuples(table) == [("7", 1)]
 
 
+def test_a_compressed_csv_with_a_mark_and_non_finite_numbers(spark, tmp_path):
+    folder, schema = tmp_path / "a b.csv", struct_of(SYMBOLS, close=DOUBLE)
+    folder.mkdir()
+    (folder / "a.csv").touch()
+    text = '\N{BYTE ORDER MARK}Symbol,"Close"\r\nA,-inf\r\nB, 1e2\r\nC,Infinity\r\nD,\r\n'
+    (folder / "b.csv.gz").write_bytes(gzip.compress(text.encode()))
+    expected = [("A", -INF), ("B", 100), ("C", INF), ("D", None)]
+    assert tuples(read_table(spark, str(folder), schema)) == expected
+    (folder / "c.csv").write_text("symbol,close\nE,dear\n")
+    with pytest.raises(Py4JJavaError, match="dear"):
+        read_table(spark, str(folder), schema).collect()
+
+
 def test_csv_parts_must_share_their_header(spark, tmp_path):
     folder = tmp_path / "counts.csv"
     folder.mkdir()
