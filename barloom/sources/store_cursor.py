@@ -30,8 +30,12 @@ def unseen_rows(
     )
     listing = listing.toDF(*_FILES.names)
     seen = KeyedTable(spark, f"{table}/_store_files", _FILES, ("path",))
-    if not (names := [file.name for file in listing.subtract(seen.read()).collect()]):
+    stored = read_table(spark, store, BAR_STORE)
+    if not seen.exists():
+        yield stored
+    elif names := [file.name for file in listing.subtract(seen.read()).collect()]:
+        yield stored.where(F.col("_metadata.file_name").isin(names))
+    else:
         yield None
         return
-    yield read_table(spark, store, BAR_STORE).where(F.col("_metadata.file_name").isin(names))
     seen.replace(listing)

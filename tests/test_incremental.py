@@ -85,6 +85,14 @@ def test_backfills_and_revisions_refit_just_their_symbols(
     assert_same_rows(models.drop("fit_round"), refresh(1, "afresh").drop("fit_round"))
 
 
+def test_a_rewritten_csv_store_counts_as_new(spark, tmp_path):
+    store = tmp_path / "bars.csv"
+    for n_days in (3, 5):
+        lines = [",".join(map(str, bar)) for bar in HISTORY["A"][:n_days]]
+        store.write_text("\n".join(["symbol,date,open,high,low,close,volume", *lines]))
+        assert panel.refresh_panel(spark, str(store), f"{tmp_path}/panel").count() == n_days
+
+
 def test_an_old_bar_does_not_make_ingest_shuffle_the_store(
     spark, store, add_file, shuffled_rows, tmp_path
 ):
