@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from barloom.concurrency import run_concurrently
 from barloom.errors import SchemaError
@@ -117,6 +117,9 @@ def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     for field in table.schema:
         if field.dataType in (DOUBLE, LONG):
             writer.option(f"parquet.enable.dictionary#{field.name}", False)
+        elif field.dataType == BinaryType():
+            # A saved model can take megabytes, so a hundred rows would overfill a row group.
+            writer.option("parquet.page.size.row.check.min", 1)
     writer.parquet(path)
     return reader.parquet(path).select(table.columns)
 
