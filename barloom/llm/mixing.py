@@ -28,6 +28,7 @@ MAX_SOURCES = 1_000_000
 
 _GOLDEN_FRACTION = (math.sqrt(5) - 1) / 2
 _SOURCES = struct_of(source=STRING, source_no=INT, source_size=LONG, target=DOUBLE, quota=LONG)
+_PIECE_COLUMNS = ("slot", "position", "doc_id", "source", "size", "epoch", "start", "length")
 
 # Weights by source name, or a function from the names, by code point and null last, to weights.
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
@@ -51,7 +52,7 @@ class Mix(NamedTuple):
     """A planned mix.
 
     ``pieces`` is the mix itself: the block in ``slot`` holds, from ``position`` on, ``length``
-    tokens of ``doc_id`` of ``source_no``, beginning at its token ``start``, in pass ``epoch``.
+    of the ``size`` tokens of ``doc_id`` of ``source``, from its token ``start``, in ``epoch``.
     ``documents`` has every document's ``doc_id``, ``source``, ``source_no``, ``size``,
     ``source_size``, ``target`` and the tokens ``taken`` from it, repeats counted.
     """
@@ -144,11 +145,9 @@ def mix_sources(sizes: DataFrame, weights: Weights, config: MixConfig = MixConfi
     block_counts = [-(-quota // config.block_tokens) for *_, quota in sources]
     schedule = source_schedule(sizes.sparkSession, block_counts)
     pieces = schedule.join(_shuffled_blocks(documents, config), ["source_no", "block"])
-    pieces = pieces.select("slot", "position", "source_no", "doc_id", "epoch", "start", "length")
-
     taken = pieces.groupBy("source_no", "doc_id").agg(F.sum("length").alias("taken"))
     documents = join_null_safe(documents.drop("quota"), taken, ["source_no", "doc_id"], "left")
-    return Mix(pieces, documents.fillna(0, "taken"))
+    return Mix(pieces.select(*_PIECE_COLUMNS), documents.fillna(0, "taken"))
 
 
 def mix_documents(
@@ -156,6 +155,7 @@ def mix_documents(
 ) -> DataFrame:
     """Every row, with all its columns, as often as a mix by words takes it.
 
+    Each partition is in the order of the schedule, so sources alternate and repeats lie apart.
     Texts stay whole: the one document per source that the target cuts counts if half of it is
     taken. Null and empty texts hold no words and go. Rows that share id and source are taken
     together, and rows without an id are told apart by their texts.
@@ -163,12 +163,14 @@ def mix_documents(
     identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_id")
     source = F.col("source").cast("string")
     sizes = documents.select(identity, source, word_count("text").alias("size"))
-    planned = mix_sources(sizes, weights, config).documents
-    copies = F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
-    chosen = planned.select("doc_id", "source", copies).where(F.col("copies") > 0)
+    pieces = mix_sources(sizes, weights, config).pieces
+    uses = pieces.groupBy("doc_id", "source", "epoch", "size").agg(
+        F.sum("length").alias("taken"), F.min("slot").alias("slot")
+    )
+    chosen = uses.where(2 * F.col("taken") >= F.col("size"))
     rows = documents.select(identity, source, F.struct("*").alias("row"))
-    rows = join_null_safe(rows, chosen, ["doc_id", "source"])
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    mixed = join_null_safe(rows, chosen, ["doc_id", "source"])
+    return mixed.sortWithinPartitions("slot").select("row.*")
 
 
 def _source_targets(sizes: DataFrame, weights: Weights, config: MixConfig) -> list[tuple]:
