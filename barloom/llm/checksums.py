@@ -5,6 +5,8 @@ of words that are folded side by side, and the groups' remainders are folded aga
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import xor
 
 import numpy as np
 
@@ -61,5 +63,5 @@ def masked_crc32c(messages: Sequence[bytes]) -> np.ndarray:
 
 
 def _shifted(table: np.ndarray, words: np.ndarray) -> np.ndarray:
-    first, second, third, fourth = np.ascontiguousarray(words).view(np.uint8).reshape(-1, 4).T
-    return table[0][first] ^ table[1][second] ^ table[2][third] ^ table[3][fourth]
+    columns = np.ascontiguousarray(words).view(np.uint8).reshape(-1, 4).T
+    return reduce(xor, map(np.take, table, columns))

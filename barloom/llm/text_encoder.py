@@ -25,9 +25,9 @@ _TEXTS_AT_ONCE = 1024
 class TextEncoder:
     """Gives the ids of whole texts, without special tokens, padding or truncation.
 
-    Many tokenizers drop white space and never look across it, nor from a letter to a full stop or
-    comma. Each distinct word is then encoded only once, and one that is all letters goes straight
-    to the library's model, spelled as its normalizer and pre-tokenizer spell each letter.
+    Many tokenizers drop white space and never look across it, nor from a letter to punctuation.
+    Each distinct word is then encoded only once, and one that is all letters goes straight to the
+    library's model, spelled as its normalizer and pre-tokenizer spell each letter.
 
     A probe decides whether that holds. Some texts of every batch are also encoded whole, and
     should one differ, the shortcuts are given up.
@@ -43,9 +43,14 @@ class TextEncoder:
         self._letters = {letter for letter, parts in spellings.items() if len(parts) == 1}
         self._spelling = {ord(letter): spellings[letter][0] for letter in self._letters}
 
-        self._words: WordCache | None = WordCache(self._encode_words)
         added = [token.content for token in library.get_added_tokens_decoder().values()]
-        self.encode(pa.array([" ".join([_PROBE, "".join(sorted(self._letters)), *added])]))
+        stops = [stop for stop in string.punctuation if stop not in "".join(added)]
+        self._is_stop = np.isin(np.arange(256), list(map(ord, stops)))
+
+        self._words: WordCache | None = WordCache(self._encode_words)
+        trials = [f"{letter}a{letter}." for letter in self._letters]
+        trials += [f"a{stop}s a{stop}{stop}" for stop in stops]
+        self.encode(pa.array([" ".join([_PROBE, *trials, *added])]))
 
     @property
     def encodes_by_word(self) -> bool:
@@ -55,13 +60,23 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         if self.encodes_by_word:
-            ids = self._words.encode(_cut_into_words(texts))
+            ids = self._words.encode(self._cut_into_words(texts))
             sample = self._encode_whole(arrays.to_list(texts[::_CHECK_EVERY]))
             if ids[::_CHECK_EVERY] == pa.array(sample, ids.type):
                 return ids
             self._words = None
         return pa.array(self._encode_whole(arrays.to_list(texts)), pa.list_(pa.int32()))
 
+    def _cut_into_words(self, texts: pa.Array) -> pa.Array:
+        """Cut at ASCII white space, and between a letter and ASCII punctuation."""
+        offsets, data = arrays.unpack_bytes(texts)
+        stops = np.flatnonzero(self._is_stop[data[1:]]) + 1
+        lead, last = data[stops - 2].astype(int), data[stops - 1]
+        of_two_bytes = np.where(lead >> 5 == 0b110, (lead & 0x1F) << 6 | last & 0x3F, 0)
+        stops = stops[np.isin(np.where(last < 0x80, last, of_two_bytes), list(self._spelling))]
+        offsets, data = offsets + stops.searchsorted(offsets), np.insert(data, stops, ord(" "))
+        return pc.ascii_split_whitespace(arrays.pack_strings(offsets, data))
+
     def _pre_tokens(self, text: str) -> list[str]:
         normalizer, cutter = self._library.normalizer, self._library.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
@@ -82,12 +97,3 @@ class TextEncoder:
             for some in batched(texts, _TEXTS_AT_ONCE)
             for encoding in self._library.encode_batch_fast(some, add_special_tokens=False)
         ]
-
-
-def _cut_into_words(texts: pa.Array) -> pa.Array:
-    """Cut at ASCII white space, and between an ASCII letter and a full stop or comma."""
-    offsets, data = arrays.unpack_bytes(texts)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    stops = stops[np.isin(data[stops - 1], list(string.ascii_letters.encode()))]
-    offsets, data = offsets + stops.searchsorted(offsets), np.insert(data, stops, ord(" "))
-    return pc.ascii_split_whitespace(arrays.pack_strings(offsets, data))

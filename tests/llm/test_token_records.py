@@ -121,9 +121,10 @@ def test_texts_get_the_ids_of_the_library(spark, tmp_path, file_name):
 def test_encoding_word_by_word_changes_no_id():
     path = vocabulary_path(corpus.WORD_TOKENIZER)
     encoder, library = TextEncoder(Path(path).read_bytes()), Tokenizer.from_file(path)
+    tricky = [*" \t\x0b\x1c\x85'sA1.=_ΣİŉßJe\u0301\u030c\u0338", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
-    @settings(deadline=None, max_examples=300)
-    @given(st.text() | st.text(" \t\x0b\x1c\x85'sA1.,ΣİŉßJe\N{COMBINING ACUTE ACCENT}"))
+    @settings(deadline=None, max_examples=1000)
+    @given(st.text() | st.lists(st.sampled_from(tricky)).map("".join))
     def agrees(text):
         expected = library.encode(text, add_special_tokens=False).ids
         assert encoder.encode(pa.array(["", text])).to_pylist() == [[], expected]
