@@ -117,7 +117,7 @@ def _token_model(examples: DataFrame, config: TrainingConfig) -> ToxicityModel:
 
     words = significant(word_counts, n_tried)
     # These sums count a document once per word, so they only propose the stems to count properly.
-    if stems := significant(_summed_by_stem(word_counts), n_tried):
+    if stems := _without_needless(significant(_summed_by_stem(word_counts), n_tried)):
         stem_of = partial(_stem_unless_known, known=terms(words), stems=terms(stems))
         stems = significant(_term_counts(examples, stem_of), len(stems))
 
@@ -140,6 +140,16 @@ def _summed_by_stem(word_counts: DataFrame) -> DataFrame:
     return long_enough.withColumn("term", F.explode(beginnings)).groupBy("term").agg(*_totals())
 
 
+def _without_needless(stems: list[Row]) -> list[Row]:
+    """A stem must be purer than those that begin it, since they also cover forms not yet seen."""
+    purity = {row.term: row.toxic / (row.clean + 1) for row in stems}
+    return [
+        row
+        for row in stems
+        if all(purity[row.term] > purity.get(row.term[:end], 0) for end in range(len(row.term)))
+    ]
+
+
 def _stem_unless_known(words: pa.Array, known: pa.Array, stems: pa.Array) -> pa.Array:
     return pc.if_else(pc.is_in(words, known), None, stems.take(stem_numbers(words, stems)))
 
