@@ -6,13 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.scalar import ColumnOrName
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several adjoining runs starts, followed by where the last one ends."""
@@ -100,7 +102,13 @@ def map_texts(
 
     It sees a few megabytes of whole texts at a time, so that its working memory does not depend
     on Spark's batch size. They have passed through ``sound_text``.
+
+    A batch is held several times over on its way to Python, all of it outside the JVM's heap. So a
+    session that has not chosen a size for its batches is given one of two slices.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
     @F.arrow_udf(result_type)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
