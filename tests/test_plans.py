@@ -11,7 +11,7 @@ from barloom.operators.backtest import BacktestConfig, backtest
 from barloom.operators.bars import valid_trades
 from barloom.operators.partitioning import sorted_blocks
 from barloom.operators.pooled import training_vectors
-from barloom.operators.samples import BAR_WINDOWS
+from barloom.operators.samples import BAR_WINDOWS, flat_samples
 from barloom.plans.training import split_bars
 from barloom.queries import inputs
 from barloom.queries.catalog import QUERIES
@@ -75,8 +75,12 @@ def test_a_backtest_shuffles_plain_rows_twice(spark, small_dir, plan):
 
 def test_pooled_windows_are_built_after_the_last_shuffle(spark, small_dir, plan):
     rows = split_bars(spark, inputs.path(small_dir, "bar_store"), validation=0.1)
-    text = plan(training_vectors(rows, BAR_WINDOWS, partitions=4))
+    vectors = training_vectors(rows, BAR_WINDOWS, partitions=4)
+    text = plan(vectors)
     assert text.rindex("collect_list") < text.index("Exchange")
+    expected = flat_samples(rows).where("split = 'train'").select("inputs", "target").collect()
+    found = [(vector.toArray().tolist(), target) for vector, target in vectors.collect()]
+    assert sorted(found) == sorted(map(tuple, expected))
 
 
 def test_a_panel_without_macd_stays_in_the_jvm(spark, small_dir, plan):
