@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays, vector_search
-from barloom.llm.vector_search import SHARD_COMPONENTS, Extent, Found, best_rows, inner_products
+from barloom.llm.vector_search import (
+    NO_FLOOR,
+    SHARD_COMPONENTS,
+    Extent,
+    Found,
+    best_rows,
+    inner_products,
+)
 
 
 @dataclass(frozen=True)
@@ -49,8 +56,8 @@ def approximate_neighbours(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The result has
     ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` in double precision. Ties go
     to the smaller id, and with ``exclude_own`` no query finds its own id. Every row is indexed and
-    no bucket is capped. Where the probes offer fewer than k rows of a shard, all of it is scored,
-    so a query has k results whenever there are that many.
+    no bucket is capped. While a query lacks k results, a shard whose probes offer fewer is scored
+    whole, so a query has k results whenever there are that many.
 
     A row takes no part if its id or vector is null, if the vector is zero or empty, or if a
     component is null or not finite. Short vectors count as padded with zeros. Rows that share an
@@ -175,13 +182,13 @@ class HashTables:
         offered[self._rows[arrays.ranges(starts, sizes)]] = True
         return offered
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray, floor: float) -> Found:
         """The best k candidates but the barred rows, and their scores."""
         offered = self.candidates(query)
         offered[barred] = False
         rows = np.flatnonzero(offered)
-        if len(rows) < k:
-            return _FullScan(self._matrix).search(query, k, barred)
+        if len(rows) < k and floor == NO_FLOOR:
+            return _FullScan(self._matrix).search(query, k, barred, floor)
         return best_rows(rows, inner_products(self._matrix.take(rows, axis=0), query), k)
 
 
@@ -189,7 +196,7 @@ class _FullScan:
     def __init__(self, matrix: np.ndarray) -> None:
         self._matrix = matrix
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray, floor: float) -> Found:
         rows = np.delete(np.arange(len(self._matrix)), barred)
         return best_rows(rows, inner_products(self._matrix, query)[rows], k)
 

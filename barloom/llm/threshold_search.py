@@ -2,7 +2,8 @@
 
 Each dimension has a list of the rows in order of that component. A query walks all lists from
 their best ends and scores every row that it meets. No unseen row can score more than the
-components at the current depth would, so the walk stops once that bound is below the k-th score.
+components at the current depth would, so the walk stops once that bound is below the k-th score,
+whether that was found in this shard or in those searched before it.
 """
 
 import numpy as np
@@ -58,8 +59,8 @@ class SortedLists:
         self._lists = np.concatenate([ascending, ascending[:, ::-1]])
         self.rows_scored = 0
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
-        """The best k rows but the barred ones, and their scores."""
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray, floor: float) -> Found:
+        """The best k rows but the barred ones, with scores. Any below the floor may be missed."""
         n_rows, width = self._matrix.shape
         unseen = np.ones(n_rows, bool)
         unseen[barred] = False
@@ -85,6 +86,6 @@ class SortedLists:
             # The bound mixes components of different rows, so it may not fit into 64 bits.
             bound = self._matrix[walked[:, -1], dimensions].astype(object) @ weights.astype(object)
             # An unseen row that only equals the k-th score could still win by its id.
-            if len(rows) == k and bound < int(scores[-1]):
+            if bound < floor or (len(rows) == k and bound < int(scores[-1])):
                 break
         return rows, scores

@@ -1,24 +1,34 @@
 """Searching a table of vectors that is cut into shards, each indexed inside a task.
 
 Shards go by a hash of the id, so a crowd of equal vectors is spread evenly. Every block of queries
-visits every shard, and only the best k of each visit are merged.
+visits every shard, in waves of growing size. After a wave, each query's best k are written to the
+shared folder, and its k-th score is the floor for the next wave: an index need not look below it,
+and nothing below it is sent on. So a wave adds a few times k rows per query to the merge, however
+many shards it has.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from barloom.functions.scalar import is_finite
 from barloom.llm import arrays
 from barloom.operators.ranking import top_rows
+from barloom.sources.tables import materialize
 
 # The components in one shard, or in one block of queries: 16,384 vectors of 64 dimensions.
 SHARD_COMPONENTS = 1 << 20
+WAVE_GROWTH = 4
+
+# The floor of a query that has fewer than k results so far.
+NO_FLOOR = -math.inf
+
+_HIT = ["query_id", "vec_id", "score"]
 
 # Row numbers within a shard, and their scores.
 Found = tuple[np.ndarray, np.ndarray]
@@ -27,8 +37,8 @@ Found = tuple[np.ndarray, np.ndarray]
 class ShardIndex(Protocol):
     """An index over the rows of one matrix, which are in the order of their ids."""
 
-    def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> Found:
-        """The best k rows but the barred ones, and their scores."""
+    def search(self, query: np.ndarray, k: int, barred: np.ndarray, floor: float) -> Found:
+        """The best k rows but the barred ones, with scores. Any below the floor may be missed."""
 
 
 class Extent(NamedTuple):
@@ -102,30 +112,59 @@ def search_shards(
     width = max(extent.width for extent in extents)
     n_blocks, n_shards = (math.ceil(one.rows * width / shard_components) or 1 for one in extents)
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(n_blocks, math.ceil(cores / n_shards))
+    score_type = "long" if np.issubdtype(dtype, np.integer) else "double"
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         ids, matrix = to_matrix(shard, width, dtype)
         index = build_index(matrix)
+        floors = dict(zip(block["vec_id"].to_pylist(), block["floor"].to_pylist()))
         columns = [[ids[:0]], [ids[:0]], [np.zeros(0, dtype)]]
         for query_id, query in zip(*to_matrix(block, width, dtype)):
             own = np.arange(ids.searchsorted(query_id), ids.searchsorted(query_id, "right"))
-            rows, scores = index.search(query, k, own if exclude_own else own[:0])
+            floor = NO_FLOOR if floors[query_id] is None else floors[query_id]
+            rows, scores = index.search(query, k, own if exclude_own else own[:0], floor)
             for column, found in zip(columns, (np.full(len(rows), query_id), ids[rows], scores)):
-                column.append(found)
-        return pa.table(list(map(np.concatenate, columns)), names=["query_id", "vec_id", "score"])
-
-    def in_cells(rows: DataFrame, n_own: int, own_step: int, n_other: int, other_step: int):
-        first = F.pmod(F.xxhash64("vec_id"), n_own).cast("int") * own_step
-        cells = F.sequence(first, first + (n_other - 1) * other_step, F.lit(other_step))
-        placed = rows.withColumn("cell", F.explode(cells))
-        return placed.repartitionById(n_blocks * n_shards, "cell").groupBy("cell")
-
-    blocks = in_cells(queries, n_blocks, n_shards, n_shards, 1)
-    shards = in_cells(vectors, n_shards, 1, n_blocks, n_shards)
-    score_type = "long" if np.issubdtype(dtype, np.integer) else "double"
-    found = blocks.cogroup(shards).applyInArrow(
-        search, f"query_id long, vec_id long, score {score_type}"
-    )
-    merged = top_rows(found, [F.desc("score"), "vec_id"], k, ["query_id"])
-    return merged.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+                column.append(found[scores >= floor])
+        return pa.table(list(map(np.concatenate, columns)), names=_HIT)
+
+    def visit(asking: DataFrame, wave: range) -> DataFrame:
+        blocks = max(n_blocks, math.ceil(cores / len(wave)))
+        cells = _cells(asking, blocks, vectors, n_shards, wave)
+        return cells.applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
+
+    def ranked(hits: DataFrame) -> DataFrame:
+        return top_rows(hits, [F.desc("score"), "vec_id"], k, ["query_id"])
+
+    first, *later = waves(n_shards)
+    best = ranked(visit(queries.withColumn("floor", F.lit(None).cast(score_type)), first))
+    for wave in later:
+        best = materialize(best)
+        floors = best.where(F.col("place") == k).select("query_id", "score").toDF("vec_id", "floor")
+        best = ranked(best.select(_HIT).union(visit(queries.join(floors, "vec_id", "left"), wave)))
+    return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def waves(n_shards: int) -> Iterator[range]:
+    """The shards of each wave. Every wave multiplies the number searched so far."""
+    start, end = 0, WAVE_GROWTH
+    while start < n_shards:
+        yield range(start, min(end, n_shards))
+        start, end = end, end * WAVE_GROWTH
+
+
+def _cells(
+    queries: DataFrame, n_blocks: int, vectors: DataFrame, n_shards: int, wave: range
+) -> PandasCogroupedOps:
+    """Bring each block of queries together with each shard of a wave, in a task of their own."""
+    n_cells = n_blocks * len(wave)
+    block, shard = (F.pmod(F.xxhash64("vec_id"), n).cast("int") for n in (n_blocks, n_shards))
+
+    def dealt(rows: DataFrame, cells: Column) -> GroupedData:
+        # Queries are often rows of the same table; fresh columns keep the two sides apart.
+        placed = rows.toDF(*rows.columns).withColumn("cell", F.explode(cells))
+        return placed.repartitionById(n_cells, "cell").groupBy("cell")
+
+    across = F.sequence(block * len(wave), (block + 1) * len(wave) - 1)
+    down = F.sequence(shard - wave.start, F.lit(n_cells - 1), F.lit(len(wave)))
+    in_wave = vectors.where(shard.between(wave[0], wave[-1]))
+    return dealt(queries, across).cogroup(dealt(in_wave, down))
