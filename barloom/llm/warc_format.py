@@ -4,7 +4,8 @@ import io
 import re
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -53,15 +54,15 @@ def gzip_member(record: bytes, level: int) -> bytes:
     return head + deflated + tail
 
 
-def read_records(file: BinaryIO) -> Iterator[Record]:
-    """The records of a seekable archive, plain or gzipped.
+def read_records(file: BinaryIO, start: int = 0, end: int | None = None) -> Iterator[Record]:
+    """The records of a seekable archive, plain or gzipped, between two borders of records.
 
     A block that is not read is stepped over. Only a gzip member that does not state its length
     has to be inflated for that. The offset of a gzipped record is that of its member.
     """
-    size = file.seek(0, io.SEEK_END)
-    offset = file.seek(0)
-    while offset < size:
+    end = file.seek(0, io.SEEK_END) if end is None else end
+    offset = file.seek(start)
+    while offset < end:
         head = file.read(_GZIP_HEAD_BYTES)
         file.seek(offset)
         if head.startswith(_GZIP_WITH_EXTRA[:2]):
@@ -71,10 +72,35 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
             yield Record(offset, headers, block.read)
             file.seek(block.unread + 2 * len(_LINE_END), io.SEEK_CUR)
         offset = file.tell()
-    if offset > size:
+    if offset > end:
         raise MalformedArchiveError("the last record is cut short")
 
 
+def borders_path(archive: str) -> str:
+    """Where the list of some record borders lies, at which an archive may be split.
+
+    Borders cannot be found by searching, because a payload may itself hold an archive. The list is
+    of ascending little-endian int64 offsets, from 0 to the archive's size.
+    """
+    return f"{archive}.borders"
+
+
+def borders_bytes(offsets: Sequence[int]) -> bytes:
+    """A list of borders as it is stored."""
+    return struct.pack(f"<{len(offsets)}q", *offsets)
+
+
+def snap_to_borders(stored: bytes, size: int, start: int, end: int) -> tuple[int, int]:
+    """Move both ends of a byte range on to the next border, so that ranges still adjoin.
+
+    A list that does not fit the archive's size is ignored, which gives all to the first range.
+    """
+    borders = struct.unpack_from(f"<{len(stored) // 8}q", stored)
+    if borders[:1] + borders[-1:] != (0, size):
+        borders = (0, size)
+    return borders[bisect_left(borders, start)], borders[bisect_left(borders, end)]
+
+
 def http_payload(block: bytes) -> tuple[int | None, bytes]:
     """The status code, if any, and the body of an HTTP message, with its chunks joined."""
     head, *rest = re.split(rb"\r?\n\r?\n", block, maxsplit=1)

@@ -28,11 +28,15 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 @dataclass(frozen=True)
 class ArchiveConfig:
-    """Payloads under ``min_revisit_bytes`` are always written out. Level 0 gives plain files."""
+    """Payloads under ``min_revisit_bytes`` are always written out. Level 0 gives plain files.
+
+    A record border is listed about every ``split_bytes``, so that several tasks can read one file.
+    """
 
     min_revisit_bytes: int = 0
     gzip_level: int = 3
     file_bytes: int = 1 << 30
+    split_bytes: int = 1 << 20
 
 
 def payload_digest(payload: bytes) -> str:
@@ -104,15 +108,30 @@ def _write_partition(
     with ExitStack() as publish_together:
         for number, first in enumerate(records):
             path = f"{root}/part-{partition:07}-{number:05}{suffix}"
-            stream, size = publish_together.enter_context(whole_file(file_system, path)), 0
-            for count, record in enumerate(chain([first], records), 1):
-                size += stream.write(record)
-                if size >= config.file_bytes:
-                    break
-            stream.close()
+            archive, listing = (
+                publish_together.enter_context(whole_file(file_system, name))
+                for name in (path, warc_format.borders_path(path))
+            )
+            with archive, listing:
+                count, borders = _fill(archive, chain([first], records), config)
+                listing.write(warc_format.borders_bytes(borders))
             yield pa.record_batch({"records": [count]})
 
 
+def _fill(
+    archive: pa.NativeFile, records: Iterator[bytes], config: ArchiveConfig
+) -> tuple[int, list[int]]:
+    """Write records until the file is full, and return their number and the borders to list."""
+    count, size, borders = 0, 0, [0]
+    for record in records:
+        if size - borders[-1] >= config.split_bytes:
+            borders.append(size)
+        count, size = count + 1, size + archive.write(record)
+        if size >= config.file_bytes:
+            break
+    return count, [*borders, size]
+
+
 def _record(date: str, page: dict, payload: bytes, original: dict | None) -> bytes:
     digest = payload_digest(payload)
 

@@ -1,16 +1,20 @@
 """A Spark data source for folders of WARC archives.
 
-Files are packed into partitions by size. Conditions on the record type or any other header are
-tested as soon as a record's headers are parsed, and the payload of a record that fails them, or
-that no column needs, is neither read nor decoded.
+Small files are packed into partitions by size, and a large one is split between tasks if its
+record borders are listed beside it. Conditions on the record type or any other header are tested
+as soon as a record's headers are parsed, and the payload of a record that fails them, or that no
+column needs, is neither read nor decoded.
 """
 
 import io
 import json
+import math
 import operator
 import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,6 +54,18 @@ _COMPARISONS = {
 _NULL_TESTS = (datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
 
 
+class Split(NamedTuple):
+    """The bytes of an archive that one task reads, before they are moved on to record borders."""
+
+    path: str
+    start: int
+    end: int
+
+    @property
+    def size(self) -> int:
+        return self.end - self.start
+
+
 def read_warc(
     spark: SparkSession,
     path: str,
@@ -122,28 +138,27 @@ class WarcReader(datasource.DataSourceReader):
         return [condition for condition in filters if not self._is_on_header(condition)]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        """Whole files, largest first, packed up to the partition size or a fair share of a core."""
-        file_system, root = self._place.connect()
-        files = [file_system.get_file_info(root)]
-        if not files[0].is_file:
-            files = [
-                file
-                for file in file_system.get_file_info(fs.FileSelector(root, recursive=True))
-                if file.is_file and file.path.endswith(_ARCHIVE_SUFFIXES)
-                if not re.search(r"(^|/)[._]", file.path.removeprefix(root))
-            ]
-        limit = min(self._partition_bytes, sum(file.size for file in files) / self._min_partitions)
+        """Splits, largest first, packed up to the partition size or a fair share of a core."""
+        files, present = self._listing()
+        fair_share = sum(file.size for file in files) // self._min_partitions + 1
+        limit = min(self._partition_bytes, fair_share)
+        splits = []
+        for file in files:
+            divisible = warc_format.borders_path(file.path) in present and file.size > limit
+            n_splits = math.ceil(file.size / limit) if divisible else 1
+            cuts = (file.size * number // n_splits for number in range(n_splits + 1))
+            splits += [Split(file.path, *span) for span in pairwise(cuts)]
         packs, filled = [[]], 0
-        for file in sorted(files, key=lambda file: (-file.size, file.path)):
-            if packs[-1] and filled + file.size > limit:
+        for split in sorted(splits, key=lambda split: (-split.size, split)):
+            if packs[-1] and filled + split.size > limit:
                 packs.append([])
                 filled = 0
-            packs[-1].append(file.path)
-            filled += file.size
-        return [datasource.InputPartition(paths) for paths in packs]
+            packs[-1].append(split)
+            filled += split.size
+        return [datasource.InputPartition(pack) for pack in packs]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
-        """The wanted records of some files, in batches of bounded size."""
+        """The wanted records of some splits, in batches of bounded size."""
         schema = to_arrow_schema(self._schema)
         rows, size = [], 0
         for row in self._rows(partition.value):
@@ -155,12 +170,30 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, paths: list[str]) -> Iterator[dict]:
+    def _listing(self) -> tuple[list[fs.FileInfo], set[str]]:
+        """The archives to read, and the paths of all files that were seen with them."""
+        file_system, root = self._place.connect()
+        if (single := file_system.get_file_info(root)).is_file:
+            archives, seen = [single], [file_system.get_file_info(warc_format.borders_path(root))]
+        else:
+            seen = file_system.get_file_info(fs.FileSelector(root, recursive=True))
+            archives = [
+                file
+                for file in seen
+                if file.is_file and file.path.endswith(_ARCHIVE_SUFFIXES)
+                if not re.search(r"(^|/)[._]", file.path.removeprefix(root))
+            ]
+        return archives, {file.path for file in seen if file.is_file}
+
+    def _rows(self, splits: list[Split]) -> Iterator[dict]:
         file_system, _ = self._place.connect()
-        for path in paths:
+        for path, start, end in splits:
             with io.BufferedReader(file_system.open_input_file(path), 1 << 20) as file:
+                if end - start < (size := file.seek(0, io.SEEK_END)):
+                    with file_system.open_input_stream(warc_format.borders_path(path)) as borders:
+                        start, end = warc_format.snap_to_borders(borders.read(), size, start, end)
                 try:
-                    for record in warc_format.read_records(file):
+                    for record in warc_format.read_records(file, start, end):
                         if all(self._holds(test, record.headers) for test in self._conditions):
                             yield self._row(path, record)
                 except (MalformedArchiveError, zlib.error) as error:

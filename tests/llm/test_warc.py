@@ -7,6 +7,7 @@ import random
 
 import pytest
 from pyspark.sql import datasource
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barloom.errors import OccupiedOutputError
@@ -90,7 +91,7 @@ def test_files_are_packed_by_size_and_hidden_ones_left_out(spark, tmp_path):
     for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     reader = WarcReader(TaskFolder(tmp_path.as_uri()), StructType.fromDDL("offset long"), 80)
-    packs = [[path.rpartition("/")[2] for path in part.value] for part in reader.partitions()]
+    packs = [[one.path.rpartition("/")[2] for one in part.value] for part in reader.partitions()]
     assert packs == [["a.warc"], ["b.warc.gz", "c.warc"], ["d.warc"]]
     assert reader.pushFilters([datasource.IsNull(("offset",))])
 
@@ -127,6 +128,33 @@ def test_odd_pages_round_trip(spark, tmp_path, gzip_level):
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
+@pytest.mark.parametrize("gzip_level", [0, 3])
+def test_tasks_share_one_large_archive_even_if_its_pages_hold_records(spark, tmp_path, gzip_level):
+    nested = record_bytes({"Page-ID": -1}, b"inner").decode()
+    rows = [(n, "x:/", LONG_TEXT[:150_000] if n == 77 else f"{n}\r\n{nested}") for n in range(200)]
+    config = ArchiveConfig(gzip_level=gzip_level, split_bytes=2000)
+    write_warc(table(spark, rows, PAGES).coalesce(1), str(tmp_path), NOON, config)
+    [borders] = tmp_path.glob("*.borders")
+    expected = [(page_id, html.encode()) for page_id, _, html in rows]
+
+    def tasks_with_records(path) -> int:
+        records = read_warc(spark, str(path), "page_id long, payload binary")
+        found = tuples(records.withColumn("task", F.spark_partition_id()))
+        assert [row[:2] for row in found] == expected
+        return len({row[2] for row in found})
+
+    assert tasks_with_records(tmp_path) == tasks_with_records(borders.with_suffix("")) > 1
+    borders.write_bytes(warc_format.borders_bytes([0, 5, 70_000]))
+    assert tasks_with_records(tmp_path) == 1
+
+
+def test_a_border_inside_a_record_is_an_error():
+    archive = io.BytesIO(record_bytes({}, b"first") + record_bytes({}, b"second"))
+    for span in ((0, 7), (7, None)):
+        with pytest.raises(MalformedArchiveError):
+            list(warc_format.read_records(archive, *span))
+
+
 def test_conditions_reach_the_source_and_do_not_leak_between_uses(spark, tmp_path, capsys):
     rows = [(n, f"x:/{n}", "same" if n < 4 else f"page {n}") for n in range(6)]
     write_warc(table(spark, rows, PAGES).coalesce(1), str(tmp_path), NOON)
