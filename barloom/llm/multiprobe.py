@@ -17,14 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays, vector_search
-from barloom.llm.vector_search import (
-    NO_FLOOR,
-    SHARD_COMPONENTS,
-    Extent,
-    Found,
-    best_rows,
-    inner_products,
-)
+from barloom.llm.vector_search import NO_FLOOR, SHARD_COMPONENTS, Extent, Found, Reranker
 
 
 @dataclass(frozen=True)
@@ -167,19 +160,21 @@ class HashTables:
     """The buckets of one shard in all tables, as one sorted array of keys."""
 
     def __init__(self, family: HashFamily, matrix: np.ndarray) -> None:
-        self._family, self._matrix = family, matrix
+        self._family, self._n_rows, self._reranker = family, len(matrix), Reranker(matrix)
         chunks = np.array_split(matrix, len(matrix) // 4096 + 1)
         keys = np.concatenate([family.keys(family.lift_rows(rows)) for rows in chunks]).ravel()
         order = np.argsort(keys)
-        self._keys, self._rows = keys[order], order // family.config.tables
+        self._keys, self._sizes = np.unique(keys[order], return_counts=True)
+        self._starts, self._rows = arrays.offsets_of(self._sizes), order // family.config.tables
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
         """For every row, whether it lies in a probed bucket."""
         keys = np.sort(self._family.probe_keys(self._family.lift_query(query)))
-        starts = self._keys.searchsorted(keys)
-        sizes = self._keys.searchsorted(keys, "right") - starts
-        offered = np.zeros(len(self._matrix), bool)
-        offered[self._rows[arrays.ranges(starts, sizes)]] = True
+        places = self._keys.searchsorted(keys)
+        places = places[places < len(self._keys)]
+        buckets = places[self._keys[places] == keys[: len(places)]]
+        offered = np.zeros(self._n_rows, bool)
+        offered[self._rows.take(arrays.ranges(self._starts[buckets], self._sizes[buckets]))] = True
         return offered
 
     def search(self, query: np.ndarray, k: int, barred: np.ndarray, floor: float) -> Found:
@@ -188,17 +183,16 @@ class HashTables:
         offered[barred] = False
         rows = np.flatnonzero(offered)
         if len(rows) < k and floor == NO_FLOOR:
-            return _FullScan(self._matrix).search(query, k, barred, floor)
-        return best_rows(rows, inner_products(self._matrix.take(rows, axis=0), query), k)
+            rows = np.delete(np.arange(self._n_rows), barred)
+        return self._reranker.best(rows, query, k)
 
 
 class _FullScan:
     def __init__(self, matrix: np.ndarray) -> None:
-        self._matrix = matrix
+        self._rows, self._reranker = np.arange(len(matrix)), Reranker(matrix)
 
     def search(self, query: np.ndarray, k: int, barred: np.ndarray, floor: float) -> Found:
-        rows = np.delete(np.arange(len(self._matrix)), barred)
-        return best_rows(rows, inner_products(self._matrix, query)[rows], k)
+        return self._reranker.best(np.delete(self._rows, barred), query, k)
 
 
 def fit_hash_family(

@@ -6,12 +6,14 @@ components at the current depth would, so the walk stops once that bound is belo
 whether that was found in this shard or in those searched before it.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import vector_search
-from barloom.llm.vector_search import SHARD_COMPONENTS, Found, best_rows, inner_products
+from barloom.llm.vector_search import SHARD_COMPONENTS, Found, Reranker
 
 # Below this squared length, every inner product of two vectors fits into 64 bits.
 MAX_SQUARED_LENGTH = 9.2e18
@@ -53,8 +55,8 @@ class SortedLists:
     """The rows of an integer matrix, sorted along every dimension."""
 
     def __init__(self, matrix: np.ndarray) -> None:
-        self._matrix = matrix
-        ascending = np.argsort(matrix.T, axis=1, kind="stable")
+        self._matrix, self._reranker = matrix, Reranker(matrix)
+        ascending = np.argsort(np.ascontiguousarray(matrix.T), axis=1)
         # The lists to walk for a negative weight, followed by those for a positive one.
         self._lists = np.concatenate([ascending, ascending[:, ::-1]])
         self.rows_scored = 0
@@ -69,22 +71,20 @@ class SortedLists:
             rows = np.flatnonzero(unseen)[:k]
             return rows, np.zeros_like(rows)
 
-        weights = query[dimensions]
-        lists = dimensions + width * (weights > 0)
+        weights = query[dimensions].tolist()
+        lists = dimensions + width * (query[dimensions] > 0)
         rows = scores = np.zeros(0, np.int64)
         depth = 0
         while unseen.any():
             walked = self._lists[lists, depth : 2 * depth + k]
             depth += walked.shape[1]
-            met = np.zeros(n_rows, bool)
-            met[walked] = True
-            new = np.flatnonzero(met & unseen)
-            unseen[new] = False
+            was_unseen = unseen.copy()
+            unseen[walked.ravel()] = False
+            new = np.flatnonzero(was_unseen ^ unseen)
             self.rows_scored += len(new)
-            new_scores = inner_products(self._matrix[new], query)
-            rows, scores = best_rows(np.append(rows, new), np.append(scores, new_scores), k)
+            rows, scores = self._reranker.best(np.concatenate([rows, new]), query, k)
             # The bound mixes components of different rows, so it may not fit into 64 bits.
-            bound = self._matrix[walked[:, -1], dimensions].astype(object) @ weights.astype(object)
+            bound = math.sumprod(self._matrix[walked[:, -1], dimensions].tolist(), weights)
             # An unseen row that only equals the k-th score could still win by its id.
             if bound < floor or (len(rows) == k and bound < int(scores[-1])):
                 break

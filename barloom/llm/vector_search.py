@@ -21,14 +21,15 @@ from barloom.llm import arrays
 from barloom.operators.ranking import top_rows
 from barloom.sources.tables import materialize
 
-# The components in one shard, or in one block of queries: 16,384 vectors of 64 dimensions.
-SHARD_COMPONENTS = 1 << 20
+# The components in a full shard, or block of queries: 65,536 vectors of 64 dimensions.
+SHARD_COMPONENTS = 1 << 22
 WAVE_GROWTH = 4
 
 # The floor of a query that has fewer than k results so far.
 NO_FLOOR = -math.inf
 
 _HIT = ["query_id", "vec_id", "score"]
+_ROWS_IN_CACHE = 1024
 
 # Row numbers within a shard, and their scores.
 Found = tuple[np.ndarray, np.ndarray]
@@ -91,9 +92,32 @@ def best_rows(rows: np.ndarray, scores: np.ndarray, k: int) -> Found:
     return rows[order], scores[order]
 
 
-def inner_products(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Unlike a BLAS product, this gives equal rows equal scores wherever they lie."""
-    return np.einsum("ij,j->i", matrix, query)
+class Reranker:
+    """Finds the best of some rows of a matrix by their exact inner products.
+
+    Single precision, which moves half the bytes, first rules out the rows that fall short of the
+    k-th by more than rounding could explain. The result is that of scoring every row exactly.
+    """
+
+    def __init__(self, matrix: np.ndarray) -> None:
+        self._matrix, self._rough = matrix, _rough(matrix)
+        # No component exceeds 1, so two products are off by less than this times the query's sum.
+        self._rounding = 2 * (matrix.shape[1] + 4) * np.finfo(np.float32).eps
+
+    def best(self, rows: np.ndarray, query: np.ndarray, k: int) -> Found:
+        """The best k of the rows, highest first and ties to the smaller row, with their scores."""
+        if len(rows) > k:
+            direction = _rough(query)
+            parts = (rows[first:][:_ROWS_IN_CACHE] for first in range(0, len(rows), _ROWS_IN_CACHE))
+            rough = np.concatenate([self._rough.take(part, axis=0) @ direction for part in parts])
+            slack = self._rounding * np.abs(direction).sum()
+            rows = rows[rough >= np.partition(rough, -k)[-k] - slack]
+        # Unlike a BLAS product, this gives equal rows equal scores wherever they lie.
+        return best_rows(rows, np.einsum("ij,j->i", self._matrix.take(rows, axis=0), query), k)
+
+
+def _rough(values: np.ndarray) -> np.ndarray:
+    return (values / (np.abs(values).max(initial=0) or 1)).astype(np.float32)
 
 
 def search_shards(
@@ -111,6 +135,8 @@ def search_shards(
         raise ValueError("k must be at least 1")
     width = max(extent.width for extent in extents)
     n_blocks, n_shards = (math.ceil(one.rows * width / shard_components) or 1 for one in extents)
+    # A full first wave keeps the cores busy with fewer copies of a small table.
+    n_shards = max(n_shards, WAVE_GROWTH)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     score_type = "long" if np.issubdtype(dtype, np.integer) else "double"
 
