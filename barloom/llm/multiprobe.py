@@ -69,6 +69,23 @@ def approximate_neighbours(
     )
 
 
+def measure_recall(
+    found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int, exclude_own: bool = True
+) -> float:
+    """The share of the queries' true k neighbours that a result of the index holds.
+
+    The truth is found by brute force over all vectors, so on a large table pass a sample of the
+    queries. Rows take part as in ``approximate_neighbours``; with nothing to find, recall is 1.
+    """
+    tables = [_usable(rows) for rows in (queries, vectors)]
+    extents = tuple(map(vector_search.extent_of, tables))
+    truth = vector_search.search_shards(*tables, extents, _FullScan, k, exclude_own)
+    pair = ["query_id", "vec_id"]
+    hits = found.select(pair).distinct().withColumn("hit", F.lit(True))
+    n_hits, n_true = truth.join(hits, pair, "left").agg(F.count("hit"), F.count("*")).first()
+    return n_hits / n_true if n_true else 1.0
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     length = vector_search.squared_length()
     return vector_search.finite_vectors(rows).where((length > 0) & (length < math.inf))
