@@ -36,6 +36,7 @@ from barloom.sources.tables import literal_table, materialize, read_table, write
 from barloom.sources.task_files import TaskFolder, task_folder
 
 FILE_BYTES = 1 << 30
+SPLIT_TOKENS = 1 << 25
 
 _FILES = struct_of(file=STRING, n_records=LONG, n_tokens=LONG)
 MANIFEST = struct_of(_FILES, first_record=LONG, first_token=LONG)
@@ -90,15 +91,22 @@ def write_tokenized(
 
 
 def read_token_records(
-    spark: SparkSession, folder: str, shuffle_seed: int | None = None, packed: bool = False
+    spark: SparkSession,
+    folder: str,
+    shuffle_seed: int | None = None,
+    packed: bool = False,
+    split_tokens: int = SPLIT_TOKENS,
 ) -> DataFrame:
     """Every record's ``doc_id``, ``record_no``, ``start`` (the tokens before it) and ``ids``.
 
     Both checksums are verified. With ``shuffle_seed`` the rows come in a repeatable random order:
     only the index is shuffled, and each record is then fetched from its offset. ``packed`` gives
-    the ids as little-endian 32-bit integers in a binary column instead of an array.
+    the ids as little-endian 32-bit integers in a binary column instead of an array. A file with
+    more than ``split_tokens`` tokens is shared between tasks by means of its index.
     """
     files = read_table(spark, f"{folder}/_manifest", MANIFEST)
+    files = files.withColumn("n_splits", F.floor(F.col("n_tokens") / (split_tokens + 1)) + 1)
+    files = files.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("n_splits") - 1)))
     files = files.repartition(max(files.count(), 1))
     place = task_folder(spark, folder)
     entries, fetch = partial(_index_entries, place), partial(_fetch, place, packed)
@@ -202,7 +210,8 @@ def _index_entries(place: TaskFolder, files: Iterator[pa.RecordBatch]) -> Iterat
             "record_no": file["first_record"] + np.arange(len(offset)),
             "start": file["first_token"] + arrays.offsets_of(n_tokens)[:-1],
         }
-        yield pa.record_batch(entries)
+        split = offset * file["n_splits"] // length.sum()
+        yield pa.record_batch(entries).filter(split == file["split"])
 
 
 def _fetch(
