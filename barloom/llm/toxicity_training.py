@@ -117,8 +117,10 @@ def _token_model(examples: DataFrame, config: TrainingConfig) -> ToxicityModel:
 
     words = significant(word_counts, n_tried)
     # These sums count a document once per word, so they only propose the stems to count properly.
-    if stems := _without_needless(significant(_summed_by_stem(word_counts), n_tried)):
-        stem_of = partial(_stem_unless_known, known=terms(words), stems=terms(stems))
+    if stems := significant(_summed_by_stem(word_counts), n_tried):
+        needed = terms(_without_needless(stems))
+        stem_of = partial(_stem_unless_known, known=terms(words), stems=needed)
+        # The needed stems are the purest of all proposed, so all of those count as tried.
         stems = significant(_term_counts(examples, stem_of), len(stems))
 
     counts = np.array([(row.toxic, row.clean) for row in words + stems], float).reshape(-1, 2)
