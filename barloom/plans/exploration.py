@@ -8,7 +8,7 @@ from barloom.operators import correlation, histograms, profile, quality
 from barloom.operators.indicators import rolling_series
 from barloom.operators.selection import select_features
 from barloom.schemas import PANEL_NUMBERS
-from barloom.sources.panel import read_panel
+from barloom.sources.panel import read_bucketed_panel
 from barloom.sources.tables import Tables, evaluated, materialize, write_tables
 
 KEY_INDICATORS = ("rsi_14", "macd", "atr_14")
@@ -18,7 +18,7 @@ MACD_SERIES = ("close", "macd", "macd_signal", "macd_hist")
 
 def explore_panel(spark: SparkSession, panel: str, output: str) -> Tables:
     """Profile a written panel. Every run replaces all tables of the report."""
-    rows = read_panel(spark, panel)
+    rows = read_bucketed_panel(spark, panel)
     direct = {
         "summary": lambda: quality.dataset_summary(rows),
         "rsi_histograms": lambda: histograms.histogram_by_symbol(rows, "rsi_14"),
@@ -28,21 +28,21 @@ def explore_panel(spark: SparkSession, panel: str, output: str) -> Tables:
     }
     halves = {
         "derived": lambda: _write_statistics(rows, output),
-        "direct": lambda: write_tables(spark, output, direct),
+        "direct": lambda: write_tables(spark, output, direct, compact=True),
     }
     written = run_concurrently(spark, halves)
     return written["derived"] | written["direct"]
 
 
 def _write_statistics(rows: DataFrame, output: str) -> Tables:
-    """The tables that follow from one search for the quartiles and one pass for the moments."""
+    """The tables that follow from one search for the quartiles and two passes for the moments."""
     spark, columns = rows.sparkSession, PANEL_NUMBERS
     passes = {
         "quartiles": lambda: profile.quartile_table(rows, columns),
-        "moments": lambda: materialize(correlation.symbol_moments(rows, columns)),
+        "by_symbol": lambda: materialize(correlation.symbol_moments(rows, columns)),
+        "overall": lambda: evaluated(correlation.pair_moments(rows, columns)),
     }
-    quartiles, by_symbol = run_concurrently(spark, passes).values()
-    overall = evaluated(correlation.merged_moments(by_symbol))
+    quartiles, by_symbol, overall = run_concurrently(spark, passes).values()
     matrix = correlation.correlation_matrix(rows, columns, overall)
     per_symbol = correlation.column_moments(by_symbol, columns, "symbol")
     moments = correlation.column_moments(overall, columns)
