@@ -63,7 +63,7 @@ def overtaken_bars(tail: DataFrame, bars: DataFrame) -> DataFrame:
     return bars.join(published, "symbol").where(F.col("date") <= F.col("published_to"))
 
 
-def extend_panel(tail: DataFrame, bars: DataFrame) -> DataFrame:
+def extend_panel(tail: DataFrame, bars: DataFrame, tasks: int | None = None) -> DataFrame:
     """The resumable panel rows of ``bars``, carrying on from the ``panel_tail`` of earlier rows.
 
     A bar that is not later than its symbol's tail would change published rows, and is left to
@@ -76,7 +76,7 @@ def extend_panel(tail: DataFrame, bars: DataFrame) -> DataFrame:
     is_new, day = F.col("is_new"), F.col("date")
     last_settled = F.max(F.when(~is_new, day)).over(rolling.whole(rolling.daily_series()))
     is_overtaken = F.coalesce(is_new & (day <= last_settled), F.lit(False))
-    checked = spread(both, "symbol").withColumn("is_overtaken", is_overtaken)
+    checked = spread(both, "symbol", tasks=tasks).withColumn("is_overtaken", is_overtaken)
     return _carry_on(checked.where(~F.col("is_overtaken")).drop("is_overtaken"))
 
 

@@ -4,11 +4,15 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.operators.indicators import PANEL_START, panel_bars
 from barloom.operators.panel_updates import extend_panel, overtaken_bars, panel_tail
+from barloom.operators.partitioning import bucket_count
+from barloom.operators.selection import day_of
 from barloom.schemas import BAR_STORE, PANEL, RESUMABLE_PANEL
 from barloom.sources import storage
+from barloom.sources.buckets import write_buckets
 from barloom.sources.tables import literal_table, read_table, write_table
 from barloom.streaming.inbox import arriving_files, await_all, start_available
 
@@ -39,12 +43,17 @@ def stream_indicators(
 
     def extend(raw_bars: DataFrame, batch_id: int) -> None:
         tail = read_if_written(f"tail/{(batch_id - 1) % 2}")
-        bars = panel_bars(raw_bars, start)
-        late = write_table(overtaken_bars(tail, bars), f"{output}/rejected/batch={batch_id}")
+        last_day = tail.agg(F.max(F.unix_date("date"))).first()[0]
+        suspects = panel_bars(raw_bars.where(F.unix_date(day_of(raw_bars)) <= last_day), start)
+        late = write_table(overtaken_bars(tail, suspects), f"{output}/rejected/batch={batch_id}")
         if n_late := late.count():
             log.warning("%d bars came after a later day and are in %s/rejected", n_late, output)
-        published = write_table(extend_panel(tail, bars), f"{output}/panel/batch={batch_id}")
-        write_table(panel_tail(tail.unionByName(published)), f"{output}/tail/{batch_id % 2}")
+        buckets = bucket_count(raw_bars)
+        extension = extend_panel(tail, panel_bars(raw_bars, start), buckets)
+        published = write_buckets(extension, f"{output}/panel/batch={batch_id}", buckets)
+        # The batch is cut to its own tail within its buckets, so only tails are shuffled.
+        latest = tail.unionByName(panel_tail(published))
+        write_table(panel_tail(latest), f"{output}/tail/{batch_id % 2}")
 
     raw = arriving_files(spark, inbox, BAR_STORE, files_per_batch)
     await_all(start_available(raw.writeStream.foreachBatch(extend), f"{output}/checkpoint"))
