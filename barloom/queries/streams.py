@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import utc_day
-from barloom.operators.partitioning import task_count
 from barloom.queries import inputs, sql
 from barloom.schemas import DAILY_BARS, KEYS
 from barloom.sources.storage import fresh_folder, scratch_folder
@@ -54,7 +53,7 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, output = scratch_folder(spark), fresh_folder(spark, "live-bars")
 
     def run() -> DataFrame:
-        tasks = task_count(trades)
+        tasks = daily_bars.state_partitions_for(trades)
         return daily_bars.stream_daily_bars(spark, inbox, output, state_partitions=tasks)["bars"]
 
     return replay(trades, inbox, arrival=F.unix_seconds("reported_at"), run=run)

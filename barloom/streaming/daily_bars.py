@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barloom.functions.dates import SECONDS_PER_DAY, utc_day, utc_midnight
 from barloom.operators.bars import bar_aggregates, is_valid_trade
+from barloom.operators.partitioning import task_count
 from barloom.schemas import TRADES
 from barloom.session import temporary_settings
 from barloom.sources.tables import Tables
@@ -16,6 +17,18 @@ GRACE_SECONDS = 3_600
 # Spark's watermark starts in 1970 and drops all that is older, so event time runs this far ahead.
 _EVENT_TIME_LEAD_DAYS = 800_000
 
+_STATE_PARTITIONS_PER_CORE = 4
+
+
+def state_partitions_for(tape: DataFrame) -> int:
+    """How many state partitions suit a stored tape: a few per core, however long it is.
+
+    Every task of a stateful step reports a metric for every partition, so the size of a batch's
+    task results grows with the square of their number.
+    """
+    cores = tape.sparkSession.sparkContext.defaultParallelism
+    return min(task_count(tape), _STATE_PARTITIONS_PER_CORE * cores)
+
 
 def rejection(grace_seconds: int = GRACE_SECONDS) -> Column:
     """Why a trade is left out of the live bars; null if it counts.
