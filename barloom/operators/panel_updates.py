@@ -1,6 +1,6 @@
 """Carrying an indicator panel on from its own rows, instead of recomputing the history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import rolling
@@ -35,19 +35,29 @@ def from_resume_points(rows: DataFrame, points: DataFrame) -> DataFrame:
     return rows.join(points, "symbol").where(is_needed).select(rows.columns)
 
 
-def changed_panel_rows(bars: DataFrame, panel: DataFrame) -> DataFrame:
+def changed_panel_rows(bars: DataFrame, panel: DataFrame, tasks: int | None = None) -> DataFrame:
     """The rows to upsert so that a resumable ``panel`` equals the panel of ``bars``.
 
     These are each symbol's rows from its first new or revised bar on, and only these are computed.
+    A panel that is read from as many buckets as there are ``tasks`` is not shuffled.
     """
-    held = panel.select(*KEYS, F.struct(*BAR_VALUES).alias("held"), *_CARRIED)
+    carried = [F.col(name).alias(renamed) for name, renamed in _CARRIED.items()]
+    held = panel.select(*KEYS, F.struct(F.struct(*BAR_VALUES).alias("bar"), *carried).alias("held"))
+    both = spread(bars, "symbol", tasks=tasks).unionByName(held, allowMissingColumns=True)
+    # In this order a day's bar comes right after the panel's row for that day.
+    is_bar = F.col("held").isNull()
+    order = Window.partitionBy("symbol").orderBy("date", is_bar)
+    same_day = F.when(F.lag("date").over(order) == F.col("date"), F.lag("held").over(order))
+    differs = ~F.struct(*BAR_VALUES).eqNullSafe(F.col("bar"))
     compared = (
-        bars.join(held.withColumnsRenamed(_CARRIED), list(KEYS), "left")
-        .withColumn("differs", ~F.struct(*BAR_VALUES).eqNullSafe(F.col("held")))
-        .drop("held")
+        both.withColumn("same_day", same_day)
+        .where(is_bar)
+        .select(*bars.columns, "same_day.*")
+        .withColumn("differs", differs)
+        .drop("bar")
     )
     follows_a_change = F.max("differs").over(rolling.so_far(rolling.daily_series()))
-    marked = spread(compared, "symbol").withColumn("is_new", follows_a_change)
+    marked = compared.withColumn("is_new", follows_a_change)
     still_valid = {name: F.when(~F.col("is_new"), F.col(name)) for name in _CARRIED.values()}
     return _carry_on(_without_distant_past(marked).withColumns(still_valid))
 

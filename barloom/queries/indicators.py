@@ -4,12 +4,11 @@ import logging
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barloom.errors import NoDataError
 from barloom.functions import rolling
 from barloom.operators import indicators, ticks, wilder
-from barloom.operators.selection import melt
+from barloom.operators.selection import mark_days, melt
 from barloom.operators.series import map_series
 from barloom.operators.smoothing import with_macd
 from barloom.plans import panel as panel_jobs
@@ -41,9 +40,7 @@ def refresh_indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     store, table = inputs.store_copy(spark, data_dir), fresh_folder(spark, "panel")
     panel_jobs.refresh_panel(spark, store, table)
     added = backfill_bars(spark, inputs.path(data_dir, "bar_feed"), store)
-    refreshed = panel_jobs.refresh_panel(spark, store, table)
-    marks = added.select(*KEYS, F.lit(True).alias("is_new"))
-    return refreshed.join(marks, list(KEYS), "left").fillna(False, "is_new")
+    return mark_days(panel_jobs.refresh_panel(spark, store, table), added, "is_new")
 
 
 REFRESH_INDICATOR_PANEL_SQL = f"""
