Fill the panel fewer times in preprocess_features

Symptom: preprocess_features read, sorted and forward-filled the whole panel seven times, then read its own feature table again to count nulls.
Evidence: On the large input it read 25,960,888 rows for a panel of 2,615,767. The emptiness test, the symbol list and two winsorizing passes each filled all 25 numbers to use at most three.
Fix: Those passes share one five-column copy, kept on the executors' disks until fitting ends, and the nulls are counted while the feature table is written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2640 -> 3028 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 29.40 -> 17.48 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 12785 -> 11682 s, shuffle 10.69 -> 10.69 GB, spill 0.00 -> 0.00 GB, read 177.46 -> 105.53 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2759 -> 2447 s, shuffle 1.72 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 29.40 -> 17.48 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,11 +3,13 @@
 A path that ends in ``.csv`` is a CSV file or a folder of CSV parts. Any other path is Parquet.
 """
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from csv import reader as csv_rows
 from functools import partial
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -160,6 +162,15 @@ def materialize(table: DataFrame) -> DataFrame:
     return write_table(table, f"{storage.scratch_folder(table.sparkSession)}/table")
 
 
+@contextmanager
+def kept_on_disk(table: DataFrame) -> Iterator[DataFrame]:
+    """A table that is computed once for the ``with`` block and held on the executors' disks."""
+    try:
+        yield table.persist(StorageLevel.DISK_ONLY)
+    finally:
+        table.unpersist()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as fitted parameters, as a local relation that costs no task to read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
