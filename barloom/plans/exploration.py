Share one pass over all columns in exploration_report

Symptom: exploration_report scanned the panel twelve times, and four of those scans read every number: moments per symbol, overall moments, null counts and row hashes.
Evidence: On the small input it read 3,692,080 rows for a panel of 261,639, and shuffled a hash of every row to look for repeats.
Fix: The pass for the moments per symbol also counts the summary's totals, and the overall moments are merged from its result. Whole rows are compared only if that pass finds a symbol with a day twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2054 -> 1880 s, shuffle 2.24 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 15.20 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9815 -> 8211 s, shuffle 13.64 -> 11.85 GB, spill 0.00 -> 0.00 GB, read 141.47 -> 91.74 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 2139 -> 1794 s, shuffle 2.24 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 23.44 -> 15.20 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,6 +1,6 @@
 """The exploratory report: a summary of the panel and the numbers behind every chart."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.concurrency import run_concurrently
@@ -20,7 +20,6 @@ def explore_panel(spark: SparkSession, panel: str, output: str) -> Tables:
     """Profile a written panel. Every run replaces all tables of the report."""
     rows = read_bucketed_panel(spark, panel)
     direct = {
-        "summary": lambda: quality.dataset_summary(rows),
         "rsi_histograms": lambda: histograms.histogram_by_symbol(rows, "rsi_14"),
         "rolling_series": lambda: rolling_series(rows),
         "price_band_series": lambda: select_features(rows, PRICE_BAND_SERIES),
@@ -35,14 +34,18 @@ def explore_panel(spark: SparkSession, panel: str, output: str) -> Tables:
 
 
 def _write_statistics(rows: DataFrame, output: str) -> Tables:
-    """The tables that follow from one search for the quartiles and two passes for the moments."""
-    spark, columns = rows.sparkSession, PANEL_NUMBERS
+    """The tables that follow from one search for the quartiles and one pass for the moments.
+
+    That pass reads every column, so it also counts the totals of the summary.
+    """
+    spark, columns, counted = rows.sparkSession, PANEL_NUMBERS, Observation()
+    summarized = quality.summarizing(rows, counted)
     passes = {
         "quartiles": lambda: profile.quartile_table(rows, columns),
-        "by_symbol": lambda: materialize(correlation.symbol_moments(rows, columns)),
-        "overall": lambda: evaluated(correlation.pair_moments(rows, columns)),
+        "by_symbol": lambda: materialize(correlation.symbol_moments(summarized, columns)),
     }
-    quartiles, by_symbol, overall = run_concurrently(spark, passes).values()
+    quartiles, by_symbol = run_concurrently(spark, passes).values()
+    overall = evaluated(correlation.pair_moments(rows, columns, by_symbol))
     matrix = correlation.correlation_matrix(rows, columns, overall)
     per_symbol = correlation.column_moments(by_symbol, columns, "symbol")
     moments = correlation.column_moments(overall, columns)
@@ -54,6 +57,7 @@ def _write_statistics(rows: DataFrame, output: str) -> Tables:
     mean_volatility = F.col("mean").alias("mean_volatility")
     volatility = of_column(per_symbol, "volatility_20").select("symbol", "n", mean_volatility)
     tables = {
+        "summary": lambda: quality.dataset_summary(rows, counted),
         "volatility_ranking": lambda: profile.ranked_by_volatility(volatility),
         "return_histogram": lambda: histograms.histogram(rows, "daily_return", extremes=extremes),
         "numeric_statistics": profile.description(moments, quartiles),

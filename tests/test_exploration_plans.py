@@ -1,7 +1,18 @@
 """The report's tables per symbol are computed where the panel's rows lie."""
 
+import pytest
+from pyspark.sql import functions as F
+
+from barloom.operators.correlation import correlation_matrix
+from barloom.operators.indicators import indicator_panel
+from barloom.operators.quality import dataset_summary
 from barloom.plans.exploration import explore_panel
+from barloom.plans.panel import write_panel
 from barloom.queries import inputs
+from barloom.schemas import BAR_STORE, PANEL_NUMBERS
+from barloom.sources.tables import literal_table, materialize, write_table
+from tests.builders import as_stored, bar_table, random_walk, tuples
+from tests.comparison import assert_same_rows
 
 
 def test_moments_and_rolling_series_need_no_shuffle(spark, small_dir, tmp_path, written_plans):
@@ -9,3 +20,26 @@ def test_moments_and_rolling_series_need_no_shuffle(spark, small_dir, tmp_path,
     (moments,) = (plan for plan in written_plans.values() if "reduce_symbol" in plan)
     assert "Exchange" not in moments
     assert "Exchange" not in written_plans[f"{tmp_path}/rolling_series"]
+
+
+def test_the_summary_and_the_overall_moments_need_no_pass_of_their_own(spark, rows_read, tmp_path):
+    store = literal_table(spark, as_stored(random_walk("A", 5_000)), BAR_STORE)
+    write_panel(store, f"{tmp_path}/panel")
+    read = rows_read(lambda: explore_panel(spark, f"{tmp_path}/panel", f"{tmp_path}/report"))
+    assert read < 10 * 5_000
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_odd_rows_are_summarized_like_in_separate_passes(spark, tmp_path, is_empty):
+    bars = random_walk("A", 40) + random_walk(None, 30, seed=1) + random_walk("", 3, seed=2)
+    rows = materialize(indicator_panel(bar_table(spark, bars)))
+    short = rows.where("symbol = ''")
+    repeated = rows.where("symbol IS NULL").union(short.withColumn("volume", F.lit(1)))
+    odd = rows.union(repeated).union(short.withColumn("date", F.lit(None).cast("date")))
+    panel = write_table(odd.limit(0) if is_empty else odd, f"{tmp_path}/panel")
+
+    report = explore_panel(spark, f"{tmp_path}/panel", f"{tmp_path}/report")
+    assert tuples(report["summary"]) == tuples(dataset_summary(panel))
+    totals = tuples(report["summary"], "row_count", "symbol_count", "duplicate_rows")
+    assert set(totals) == {(0, 0, 0) if is_empty else (109, 2, 30)}
+    assert_same_rows(report["correlations"], correlation_matrix(panel, PANEL_NUMBERS))
