@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions import rolling
+from barloom.operators.bars import COMPLETENESS
 from barloom.operators.indicators import BAND_PERIOD, with_window_indicators
 from barloom.operators.partitioning import spread
 from barloom.operators.ranking import top_rows
 from barloom.operators.selection import day_of, drop_incomplete
 from barloom.operators.smoothing import with_macd
-from barloom.schemas import BAR_VALUES, DAILY_BARS, KEYS, RESUMABLE_PANEL
+from barloom.schemas import DAILY_BARS, KEYS, RESUMABLE_PANEL
 
 # The results that depend on a symbol's whole past, and their names on settled rows.
 _CARRIED_AVERAGES = {name: f"carried_{name}" for name in ("ema_12", "ema_26", "macd_signal")}
@@ -35,27 +36,34 @@ def from_resume_points(rows: DataFrame, points: DataFrame) -> DataFrame:
     return rows.join(points, "symbol").where(is_needed).select(rows.columns)
 
 
-def changed_panel_rows(bars: DataFrame, panel: DataFrame, tasks: int | None = None) -> DataFrame:
+def changed_panel_rows(
+    bars: DataFrame, panel: DataFrame, tasks: int | None = None, additions: bool = False
+) -> DataFrame:
     """The rows to upsert so that a resumable ``panel`` equals the panel of ``bars``.
 
     These are each symbol's rows from its first new or revised bar on, and only these are computed.
     A panel that is read from as many buckets as there are ``tasks`` is not shuffled.
+
+    If the bars are only ``additions``, the panel's own bars count as well, and of two for one day
+    the more complete wins.
     """
+    bar = F.struct(*COMPLETENESS)
     carried = [F.col(name).alias(renamed) for name, renamed in _CARRIED.items()]
-    held = panel.select(*KEYS, F.struct(F.struct(*BAR_VALUES).alias("bar"), *carried).alias("held"))
+    held = panel.select(*KEYS, F.struct(bar.alias("bar"), *carried).alias("held"))
     both = spread(bars, "symbol", tasks=tasks).unionByName(held, allowMissingColumns=True)
     # In this order a day's bar comes right after the panel's row for that day.
     is_bar = F.col("held").isNull()
     order = Window.partitionBy("symbol").orderBy("date", is_bar)
     same_day = F.when(F.lag("date").over(order) == F.col("date"), F.lag("held").over(order))
-    differs = ~F.struct(*BAR_VALUES).eqNullSafe(F.col("bar"))
-    compared = (
-        both.withColumn("same_day", same_day)
-        .where(is_bar)
-        .select(*bars.columns, "same_day.*")
-        .withColumn("differs", differs)
-        .drop("bar")
+    ends_day = ~F.lead("date").over(order).eqNullSafe(F.col("date"))
+    counts, winner = (ends_day, F.greatest(bar, "held.bar")) if additions else (is_bar, bar)
+    days = (
+        both.withColumns({"held": F.coalesce("held", same_day), "counts": counts})
+        .where("counts")
+        .withColumn("winner", winner)
     )
+    differs = ~F.col("winner").eqNullSafe(F.col("held.bar"))
+    compared = days.select(*KEYS, "winner.*", "held.*", differs.alias("differs")).drop("bar")
     follows_a_change = F.max("differs").over(rolling.so_far(rolling.daily_series()))
     marked = compared.withColumn("is_new", follows_a_change)
     still_valid = {name: F.when(~F.col("is_new"), F.col(name)) for name in _CARRIED.values()}

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,17 @@ from barloom.sources.tables import read_table
 _FILES = struct_of(name=STRING, path=STRING, length=LONG, modified=TIMESTAMP, settings=STRING)
 
 
+class Unseen(NamedTuple):
+    """The rows of new files, and whether all files seen before are still there as they were."""
+
+    rows: DataFrame
+    only_added: bool
+
+
 @contextmanager
 def unseen_rows(
     spark: SparkSession, store: str, table: str, settings: str
-) -> Iterator[DataFrame | None]:
+) -> Iterator[Unseen | None]:
     """The rows of the store's files that are new to ``table``, or None if there are none.
 
     A rewritten file is new, and so is every file when the ``settings`` differ from the last run's.
@@ -32,10 +40,20 @@ def unseen_rows(
     seen = KeyedTable(spark, f"{table}/_store_files", _FILES, ("path",))
     stored = read_table(spark, store, BAR_STORE)
     if not seen.exists():
-        yield stored
-    elif names := [file.name for file in listing.subtract(seen.read()).collect()]:
-        yield stored.where(F.col("_metadata.file_name").isin(names))
+        yield Unseen(stored, only_added=False)
     else:
-        yield None
-        return
+        names, gone = _new_and_gone(listing, seen.read())
+        if not names:
+            yield None
+            return
+        yield Unseen(stored.where(F.col("_metadata.file_name").isin(names)), only_added=not gone)
     seen.replace(listing)
+
+
+def _new_and_gone(listing: DataFrame, seen: DataFrame) -> tuple[list[str], list[str]]:
+    """The names of the files that are only listed, and of those that were only seen."""
+    both = listing.withColumn("change", F.lit(1)).union(seen.withColumn("change", F.lit(-1)))
+    changes = both.groupBy(_FILES.names).agg(F.sum("change").alias("change"))
+    files = changes.where(F.col("change") != 0).select("name", "change").collect()
+    new = [name for name, change in files if change > 0]
+    return new, [name for name, change in files if change < 0]

@@ -65,6 +65,39 @@ def test_a_panel_refresh_shuffles_only_what_follows_a_change(
     assert_same_rows(refresh(), panel.build_panel(spark, store, f"{tmp_path}/whole")["panel"], 0)
 
 
+def test_a_panel_refresh_reads_only_the_new_files_of_the_store(
+    spark, store, add_file, rows_read, tmp_path
+):
+    for _ in range(9):
+        add_file("store", as_stored(HISTORY["C"] + HISTORY["D"]))
+    panel.refresh_panel(spark, store, f"{tmp_path}/panel")
+    add_file("store", as_stored(HISTORY["A"][-3:]))
+    assert rows_read(lambda: panel.refresh_panel(spark, store, f"{tmp_path}/panel")) < 9 * DAYS
+
+
+def test_odd_additions_and_a_rewritten_file_end_like_a_rebuild(spark, add_file, tmp_path):
+    def assert_refreshed():
+        refreshed = panel.refresh_panel(spark, store, f"{tmp_path}/panel")
+        rebuilt = panel.build_panel(spark, store, f"{tmp_path}/whole")["panel"]
+        assert_same_rows(refreshed, rebuilt, 0)
+
+    def blank(bar: tuple) -> tuple:
+        return (*bar[:2], None, None, None, None, None)
+
+    a, b = HISTORY["A"][:80], HISTORY["B"][:80]
+    first = a[:40] + a[42:70] + b[:60] + [blank(b[60])] + b[61:] + random_walk(None, 3)
+    store = add_file("store", as_stored(first))
+    panel.refresh_panel(spark, store, f"{tmp_path}/panel")
+
+    lesser, greater = (*a[30][:2], 9.0, 9.0, 9.0, 9.0, 1), (*b[70][:2], 9.0, 9.0, 9.0, None, 10**9)
+    added = [lesser, blank(a[35]), blank(a[40]), a[41], a[41], a[50], *a[70:], b[60], greater]
+    add_file("store", as_stored(added + random_walk("A", 2, "1999-01-04")))
+    assert_refreshed()
+
+    write_rows(tmp_path / "store" / "1.parquet", as_stored([*added[:-1], b[65]]), BAR_STORE)
+    assert_refreshed()
+
+
 def test_backfills_and_revisions_refit_just_their_symbols(
     spark, store, add_file, shuffled_rows, tmp_path
 ):
